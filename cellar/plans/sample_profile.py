@@ -17,7 +17,6 @@ from cellar.functions.samples import (
     all_present,
     clean_wine_type,
     complete_features,
-    is_fractional,
     latest_per_sample,
     missing,
     present,
@@ -722,7 +721,3 @@ def training_holdout_schema_check(spark: SparkSession, tables_dir: str) -> DataF
             status = "conflict"
         rows.append((c, a, b, status))
     return spark.createDataFrame(rows, "column_name string, train_type string, holdout_type string, status string")
-
-
-def fractional_columns(df: DataFrame) -> list[str]:
-    return [f.name for f in df.schema.fields if is_fractional(f.dataType)]

@@ -434,12 +434,11 @@ def _monthly_sql() -> str:
         f'"{c}" IS NOT NULL' + ("" if c in ("free_sulfur_dioxide", "total_sulfur_dioxide") else f' AND NOT isnan("{c}")')
         for c in FEATURES
     )
-    src = (
-        "(SELECT *, CAST(date_trunc('month', timezone('UTC', measured_at)) AS DATE) AS measured_month FROM wine_samples "
-        f"QUALIFY row_number() OVER (PARTITION BY sample_id ORDER BY loaded_at DESC) = 1) cur WHERE {cond}"
+    current = (
+        "(SELECT *, CAST(date_trunc('month', timezone('UTC', measured_at)) AS DATE) AS measured_month "
+        "FROM wine_samples QUALIFY row_number() OVER (PARTITION BY sample_id ORDER BY loaded_at DESC) = 1)"
     )
-    src = src.replace(f") cur WHERE {cond}", ")")
-    src = f"(SELECT * FROM {src} WHERE {cond})"
+    src = f"(SELECT * FROM {current} WHERE {cond})"
     return f"WITH {_margin_sql(9002, src, 'sample_id, measured_month, quality')}\nSELECT * FROM s"
 
 
@@ -465,11 +464,8 @@ def score_new_exports(
 
 
 def _new_exports_sql() -> str:
-    ingest = xp.INGEST_LAB_EXPORTS_SQL.strip()
-    src = f"(SELECT * FROM ({ingest.replace('WITH ', 'WITH ', 1)}) WHERE role = 'scoring')"
-    return f"WITH {_margin_sql(9002, 'ing', 'file_path, line_no')}\nSELECT * FROM s".replace(
-        "FROM ing, m", f"FROM {src} ing, m"
-    )
+    src = f"(SELECT * FROM ({xp.INGEST_LAB_EXPORTS_SQL.strip()}) WHERE role = 'scoring')"
+    return f"WITH {_margin_sql(9002, src, 'file_path, line_no')}\nSELECT * FROM s"
 
 
 SCORE_NEW_EXPORTS_SQL = _new_exports_sql()

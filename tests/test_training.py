@@ -1,9 +1,7 @@
 import math
 
 import pytest
-from pyspark.sql import functions as F
-
-from cellar.functions.metrics import majority_f1_value, weighted_f1_value
+from cellar.functions.metrics import majority_f1_value
 from cellar.plans import training as tr
 
 
@@ -57,7 +55,6 @@ def test_random_forest_and_importance(spark, sf001):
 
 def test_compare_classifiers_beat_majority(spark, sf001, graded):
     rows = tr.compare_classifiers(spark, sf001).collect()
-    split = graded.transform(lambda d: d)
     from cellar.operators.split import with_split
 
     test = with_split(graded, ["sample_id"]).where("NOT is_train")
@@ -67,7 +64,6 @@ def test_compare_classifiers_beat_majority(spark, sf001, graded):
     assert rows[0].n_train + rows[0].n_test == graded.count()
     for r in rows:
         assert r.test_f1 > floor, (r.classifier, r.test_f1, floor)
-    del split
 
 
 def test_cross_validate(spark, sf001, graded):
