@@ -16,13 +16,8 @@ job function returns the final table read back from its sink.
 
 from __future__ import annotations
 
-import datetime as dt
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from cellar.functions import metrics
 from cellar.functions import scoring as sc
@@ -213,58 +208,39 @@ def streaming_windowed_f1(
 
 # ----------------------------------------------- current-sample grade counts
 
-_EPOCH = dt.date(1970, 1, 1)
-
-
-def _track_current(key: tuple, rows: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Keep a sample's newest delivery; emit -1/+1 moves between (day, grade) groups."""
-    best = state.get if state.exists else None
-    start = best
-    for pdf in rows:
-        if pdf.empty:
-            continue
-        i = pdf["_loaded"].idxmax()
-        cand = (int(pdf.at[i, "_loaded"]), int(pdf.at[i, "_day"]),
-                None if pd.isna(pdf.at[i, "quality"]) else int(pdf.at[i, "quality"]))
-        if best is None or cand[0] > best[0]:
-            best = cand
-    if best is None or (start is not None and best[0] == start[0]):
-        return
-    state.update(best)
-    out = []
-    if start is not None:
-        out.append((_EPOCH + dt.timedelta(days=start[1]), start[2], -1))
-    out.append((_EPOCH + dt.timedelta(days=best[1]), best[2], 1))
-    yield pd.DataFrame(out, columns=["day", "quality", "delta"]).astype({"quality": "Int32", "delta": "int64"})
-
-
-def grade_count_moves(stream: DataFrame, target: str, checkpoint: str) -> None:
-    """Per-sample state of the current delivery, emitted as count changes."""
-    prepared = stream.select(
-        "sample_id",
-        F.unix_micros("loaded_at").alias("_loaded"),
-        F.unix_date(utc_date("measured_at")).alias("_day"),
-        F.col(GRADE).alias("quality"),
-    )
-    moves = prepared.groupBy("sample_id").applyInPandasWithState(
-        _track_current,
-        outputStructType="day date, quality int, delta long",
-        stateStructType="loaded long, day int, quality int",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
+
+def current_version_updates(stream: DataFrame, target: str, checkpoint: str) -> None:
+    """Per-sample state of the newest delivery, emitted whenever it changes.
+
+    A streaming aggregation keeps, per sample_id, the (measurement day,
+    grade) of the delivery with the greatest load time seen so far.  In
+    update mode each micro-batch emits only the samples whose current row it
+    touched; a correction arriving later replaces the sample's row.
+    """
+    current = stream.groupBy("sample_id").agg(
+        F.max("loaded_at").alias("loaded_at"),
+        F.max_by(F.struct(utc_date("measured_at").alias("day"), F.col(GRADE).alias("quality")), "loaded_at").alias("cur"),
     )
-    _run(moves.writeStream.format("parquet").outputMode("append").option("path", target), checkpoint)
+    rows = current.select("sample_id", "loaded_at", "cur.day", "cur.quality")
+    _run(rows.writeStream.outputMode("update").foreachBatch(_batch_writer(target)), checkpoint)
 
 
 def streaming_grade_counts(
     spark: SparkSession, tables_dir: str, target: str | None = None, checkpoint: str | None = None
 ) -> DataFrame:
-    """Current samples per measurement day and grade, maintained from the delivery stream."""
+    """Current samples per measurement day and grade, maintained from the delivery stream.
+
+    The sink holds each sample's successive current rows; the newest one per
+    sample (highest batch id) is its current row, so a correction moves the
+    sample between (day, grade) groups and emptied groups disappear.
+    """
     tgt, ckpt = _folders(spark, "streaming_grade_counts", target, checkpoint)
-    grade_count_moves(read_stream(spark, table_path(tables_dir, WINE_SAMPLES)), tgt, ckpt)
-    moves = spark.read.parquet(tgt)
-    counts = moves.groupBy("day", "quality").agg(F.sum("delta").alias("n_samples"))
-    return counts.where("n_samples > 0")
+    current_version_updates(read_stream(spark, table_path(tables_dir, WINE_SAMPLES)), tgt, ckpt)
+    updates = spark.read.parquet(tgt)
+    newest = updates.groupBy("sample_id").agg(
+        F.max_by(F.struct("day", "quality"), F.struct("batch_id", "loaded_at")).alias("cur")
+    )
+    return newest.groupBy("cur.day", "cur.quality").agg(F.count(F.lit(1)).alias("n_samples"))
 
 
 # -------------------------------------------------- watermark and lateness
