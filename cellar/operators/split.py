@@ -37,3 +37,13 @@ def nested_subset(keys: list[str], fraction: float, seed: int = 42) -> Column:
     """True for about ``fraction`` of the keys; a smaller fraction's rows are
     always inside a larger one's."""
     return uniform(keys, "subset", seed) < F.lit(fraction)
+
+
+def random_split(df: DataFrame, seed: int = 42, train_fraction: float = 0.7) -> tuple[DataFrame, DataFrame]:
+    """Seeded random split for tables without a key.
+
+    Unlike the keyed helpers above, the result depends on how the rows are
+    partitioned and ordered; prefer ``with_split`` whenever rows have a key.
+    """
+    train, test = df.randomSplit([train_fraction, 1.0 - train_fraction], seed=seed)
+    return train, test
