@@ -78,6 +78,27 @@ def logistic_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mdl.logistic_coefficients(spark, model.stages[-1])
 
 
+def feature_pipeline_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fit the assemble-scale-classify chain once and return its fitted stages.
+
+    One row per class index with the classifier's intercept and coefficients
+    and the scaler's fitted deviations, i.e. everything needed to score with
+    the stored-model scorer (``x_j / feature_std[j]``, softmax of margins).
+    """
+    rows = graded_samples(spark, tables_dir)
+    _require(rows, "graded samples")
+    model = feature_pipeline(mdl.logistic()).fit(rows)
+    std = [float(x) for x in model.stages[1].std.toArray()]
+    coef = mdl.logistic_coefficients(spark, model.stages[-1])
+    return coef.select(
+        "class_index",
+        "intercept",
+        "coefficients",
+        F.array(*[F.lit(v) for v in std]).alias("feature_std"),
+        F.array(*[F.lit(c) for c in FEATURES]).alias("feature_names"),
+    )
+
+
 def decision_tree(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Nodes of a depth-5 Gini tree fitted on scaled features of all graded samples."""
     rows = graded_samples(spark, tables_dir)

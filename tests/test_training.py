@@ -113,3 +113,20 @@ def test_train_quality_model(spark, sf001, scratch):
     (r,) = tr.train_quality_model(spark, sf001, model_path=f"{scratch}/q", num_folds=3).collect()
     assert r.n_train + r.n_test == r.n_rows - r.n_dropped
     assert 0.68 <= r.n_train / (r.n_train + r.n_test) <= 0.72
+
+
+def test_feature_pipeline_fit_scores_like_stored_models(spark, sf001, graded):
+    from cellar.functions import scoring as sc
+
+    rows = tr.feature_pipeline_fit(spark, sf001).orderBy("class_index").collect()
+    params = sc.LogisticParams(
+        model_id=0,
+        feature_names=list(rows[0].feature_names),
+        feature_std=list(rows[0].feature_std),
+        intercepts=[r.intercept for r in rows],
+        coefficients=[list(r.coefficients) for r in rows],
+    )
+    scored = sc.score_logistic(graded, params, ["sample_id", "label"])
+    from cellar.functions.metrics import majority_f1_value, weighted_f1_value
+
+    assert weighted_f1_value(scored) > majority_f1_value(graded)
