@@ -81,3 +81,79 @@ def test_grade_counts_restart(spark, sf001, split_deliveries, scratch):
     second.write.mode("append").parquet(folder)
     out = st.streaming_grade_counts(spark, tables, **kw)
     assert_matches(out, sf001, st.STREAMING_GRADE_COUNTS_SQL)
+
+
+def _two_loads(spark, tables_dir, name, time_col, cut, folder):
+    src = read_table(spark, tables_dir, name)
+    first = src.where(F.col(time_col) < F.lit(cut))
+    second = src.where(F.col(time_col) >= F.lit(cut))
+    return first, second
+
+
+def _tables_with(folder_by_name):
+    """A tables folder whose named tables are symlinks to the given folders."""
+    import os
+    import tempfile
+
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for name, folder in folder_by_name.items():
+        os.symlink(folder, os.path.join(base, f"{name}.parquet"))
+    return base
+
+
+def test_windowed_f1_and_missing_profile_restart(spark, sf001, scratch):
+    cut = dt.datetime(2025, 3, 1, tzinfo=dt.timezone.utc)
+    scored_dir, samples_dir = f"{scratch}/scored", f"{scratch}/samples"
+    s1, s2 = _two_loads(spark, sf001, "scored_samples", "scored_at", cut, scored_dir)
+    w1, w2 = _two_loads(spark, sf001, "wine_samples", "loaded_at", cut, samples_dir)
+    s1.write.parquet(scored_dir)
+    w1.write.parquet(samples_dir)
+    tables = _tables_with({"scored_samples": scored_dir, "wine_samples": samples_dir})
+    f1 = dict(target=f"{scratch}/f1", checkpoint=f"{scratch}/f1_ckpt")
+    mp = dict(target=f"{scratch}/mp", checkpoint=f"{scratch}/mp_ckpt")
+    st.streaming_windowed_f1(spark, tables, **f1)
+    st.streaming_missing_profile(spark, tables, **mp)
+    s2.write.mode("append").parquet(scored_dir)
+    w2.write.mode("append").parquet(samples_dir)
+    assert_matches(st.streaming_windowed_f1(spark, tables, **f1), sf001, st.STREAMING_WINDOWED_F1_SQL)
+    assert_matches(st.streaming_missing_profile(spark, tables, **mp), sf001, sp.MISSING_PROFILE_SQL)
+
+
+def test_score_samples_restart_is_exactly_once(spark, sf001, scratch):
+    cut = dt.datetime(2025, 3, 1, tzinfo=dt.timezone.utc)
+    samples_dir = f"{scratch}/samples"
+    w1, w2 = _two_loads(spark, sf001, "wine_samples", "loaded_at", cut, samples_dir)
+    w1.write.parquet(samples_dir)
+    # The stored model tables stay where they are; only the deliveries stream.
+    import os
+
+    tables = _tables_with({"wine_samples": samples_dir})
+    for t in ("model_registry", "logit_coefficients"):
+        os.symlink(os.path.join(sf001, f"{t}.parquet"), os.path.join(tables, f"{t}.parquet"))
+    kw = dict(target=f"{scratch}/sc", checkpoint=f"{scratch}/sc_ckpt")
+    st.streaming_score_samples(spark, tables, **kw)
+    w2.write.mode("append").parquet(samples_dir)
+    out = st.streaming_score_samples(spark, tables, **kw)
+    assert_matches(out, sf001, st.STREAMING_SCORE_SAMPLES_SQL, tol=1e-7)
+
+
+def test_late_rows_are_dropped_and_reported(spark, sf001, scratch):
+    """Deliveries of old measurements arriving after newer ones fall behind the watermark."""
+    src = read_table(spark, sf001, "wine_samples")
+    cut = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
+    folder = f"{scratch}/late"
+    src.where(F.col("loaded_at") < F.lit(cut)).write.parquet(folder)
+    tables = _tables_with({"wine_samples": folder})
+    kw = dict(target=f"{scratch}/lt", checkpoint=f"{scratch}/lt_ckpt")
+    st.streaming_late_measurements(spark, tables, **kw)
+    src.where(F.col("loaded_at") >= F.lit(cut)).write.mode("append").parquet(folder)
+    rows = st.streaming_late_measurements(spark, tables, **kw).collect()
+    per_day = {
+        r.day: r.n
+        for r in src.dropDuplicates(["sample_id", "loaded_at"])
+        .groupBy(st.utc_date("measured_at").alias("day"))
+        .agg(F.count(F.lit(1)).alias("n"))
+        .collect()
+    }
+    assert all(r.n_counted > 0 and r.n_counted + r.n_dropped == per_day[r.day] for r in rows)
+    assert sum(r.n_dropped for r in rows) > 0
