@@ -21,12 +21,20 @@ from pyspark.sql import functions as F
 
 
 def confusion_counts(
-    df: DataFrame, keys: list[str], label: str = "label", prediction: str = "prediction"
+    df: DataFrame,
+    keys: list[str],
+    label: str = "label",
+    prediction: str = "prediction",
+    keep_unlabelled: bool = False,
 ) -> DataFrame:
-    """Rows with a label, counted by (keys, label, prediction) as INT classes."""
+    """Rows counted by (keys, label, prediction) as INT classes.
+
+    Unlabelled rows are left out unless ``keep_unlabelled``, in which case
+    they form cells with a NULL label (``class_counts`` ignores those).
+    """
+    rows = df if keep_unlabelled else df.where(F.col(label).isNotNull())
     return (
-        df.where(F.col(label).isNotNull())
-        .groupBy(
+        rows.groupBy(
             *keys,
             F.col(label).cast("int").alias("label"),
             F.col(prediction).cast("int").alias("prediction"),
@@ -56,7 +64,8 @@ def class_counts(confusion: DataFrame, keys: list[str]) -> DataFrame:
             F.lit(0).cast("bigint").alias("tp"),
         ),
     )
-    cells = confusion.select(*keys, F.explode(both).alias("c")).select(*keys, "c.*")
+    labelled = confusion.where(F.col("label").isNotNull())
+    cells = labelled.select(*keys, F.explode(both).alias("c")).select(*keys, "c.*")
     return cells.groupBy(*keys, "class").agg(
         F.sum("support").alias("support"),
         F.sum("predicted").alias("predicted"),
