@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from cellar.functions import metrics
 from cellar.functions import scoring as sc
 from cellar.functions.samples import FEATURES, complete_features, latest_per_sample, utc_month
-from cellar.functions.sizing import collect_bounded
+from cellar.functions.sizing import broadcast_if_small, collect_bounded
 from cellar.plans import exports as xp
 from cellar.session import work_dir
 from cellar.sources.storage import try_read, write_table
@@ -223,7 +223,7 @@ def tree_leaf_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Readable root-to-leaf rules of every stored tree with the leaf's grade."""
     leaves = _tree_paths(spark, tables_dir)
     names = read_table(spark, tables_dir, MODEL_REGISTRY).select("model_id", "feature_names")
-    j = leaves.join(F.broadcast(names), "model_id", "left")
+    j = leaves.join(broadcast_if_small(names), "model_id", "left")
     cond = F.transform(
         "path",
         lambda s: F.concat(
