@@ -50,3 +50,37 @@ def test_bootstrap_interval_brackets_point(spark, sf001):
     for r in rows:
         assert r.n_replicates == 50
         assert r.f1_lower <= r.weighted_f1 + 0.02 and r.weighted_f1 - 0.02 <= r.f1_upper
+
+
+def _f1_brute(cells):
+    """Weighted F1 from (label, prediction, weight) triples, by the definition."""
+    n, m, tp = {}, {}, {}
+    total = 0
+    for lab, pred, w in cells:
+        n[lab] = n.get(lab, 0) + w
+        m[pred] = m.get(pred, 0) + w
+        if lab == pred:
+            tp[lab] = tp.get(lab, 0) + w
+        total += w
+    return sum(n[c] * 2 * tp.get(c, 0) / (n[c] + m.get(c, 0)) for c in n) / total
+
+
+def test_bootstrap_matches_brute_force(spark, sf001):
+    import numpy as np
+    from pyspark.sql import functions as F
+
+    scored = mq._scored(spark, sf001).where(F.col("label").isNotNull())
+    weights = mq.bootstrap_weights(scored, 20).collect()
+    by_rep = {}
+    for r in weights:
+        by_rep.setdefault((r.model_id, r.replicate), []).append((r.label, r.prediction, r.w))
+    per_model = {}
+    for (model, _), cells in by_rep.items():
+        per_model.setdefault(model, []).append(_f1_brute(cells))
+    got = {r.model_id: r for r in mq.bootstrap_f1_interval(spark, sf001, replicates=20).collect()}
+    for model, f1s in per_model.items():
+        assert len(f1s) == 20
+        assert abs(got[model].f1_lower - np.percentile(f1s, 2.5)) < 1e-9
+        assert abs(got[model].f1_upper - np.percentile(f1s, 97.5)) < 1e-9
+    mean_w = np.mean([r.w for r in weights]) * len(weights) / (scored.count() * 20)
+    assert abs(mean_w - 1.0) < 0.05

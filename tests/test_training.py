@@ -21,6 +21,13 @@ def test_split_is_stable_and_near_70(spark, sf001, graded):
     assert abs(share - 0.7) <= max(0.01, 3 * math.sqrt(0.21 / n))
     other = {r.sample_id: r.is_train for r in tr.train_test_split(spark, sf001, seed=7).collect()}
     assert other != ra
+    grades = {r.sample_id: r.label for r in graded.select("sample_id", "label").collect()}
+    per_grade = {}
+    for sid, g in grades.items():
+        per_grade.setdefault(g, []).append(ra[sid])
+    for g, flags in per_grade.items():
+        if len(flags) >= 1000:
+            assert abs(sum(flags) / len(flags) - 0.7) <= 0.05, g
 
 
 def test_logistic_regression(spark, sf001, graded):
@@ -72,6 +79,8 @@ def test_cross_validate(spark, sf001, graded):
     assert [r.fold for r in rows] == list(range(10))
     assert sum(r.n_eval for r in rows) == n
     assert all(r.n_fit + r.n_eval == n and 0 <= r.f1 <= 1 for r in rows)
+    if n >= 5000:
+        assert all(abs(r.n_eval / n - 0.1) <= 0.02 for r in rows)
 
 
 def test_param_grid(spark, sf001):
