@@ -76,7 +76,7 @@ def validate_samples(spark: SparkSession, tables_dir: str, out_dir: str | None =
         "status", F.when(F.size("reasons") > 0, F.lit("quarantine")).otherwise(F.lit("clean"))
     )
     write_table(checked, out, partition_by=["status"])
-    quarantine = spark.read.parquet(out).where(F.col("status") == "quarantine")
+    quarantine = spark.read.schema(checked.schema).parquet(out).where(F.col("status") == "quarantine")
     return quarantine.select("sample_id", "loaded_at", "n_copies", "reasons")
 
 

@@ -385,9 +385,22 @@ def ingest_exports(csv_lines: DataFrame, out_dir: str, role: str | None = None)
     return out_dir
 
 
+INGESTED_SCHEMA = (
+    "file_path string, line_no int, role string, "
+    + ", ".join(f"{c} double" for c in FEATURES)
+    + ", label int, text string, reason string, outcome string"
+)
+
+
+def read_ingested(spark: SparkSession, out_dir: str, outcome: str | None = None) -> DataFrame:
+    """An ingestion's output, also when it holds no rows (e.g. no matching files)."""
+    t = spark.read.schema(INGESTED_SCHEMA).parquet(out_dir)
+    return t if outcome is None else t.where(F.col("outcome") == outcome)
+
+
 def ingest_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     """Per-file counts of good, bad and skipped lines of an ingestion."""
-    t = spark.read.parquet(out_dir)
+    t = read_ingested(spark, out_dir)
     return t.groupBy("file_path").agg(
         *[F.count_if(F.col("outcome") == o).alias(f"n_{o}") for o in ("good", "bad", "skipped")]
     )
@@ -396,7 +409,7 @@ def ingest_counts(spark: SparkSession, out_dir: str) -> DataFrame:
 def ingest_lab_exports(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Typed good rows of every export file; bad lines are quarantined."""
     out = ingest_exports(read_table(spark, tables_dir, CSV_LINES), out_dir or work_dir(spark, "ingest_lab_exports"))
-    good = spark.read.parquet(out).where(F.col("outcome") == "good")
+    good = read_ingested(spark, out, "good")
     return good.select(*INGEST_COLUMNS)
 
 

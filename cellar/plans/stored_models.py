@@ -425,7 +425,7 @@ def score_and_write_monthly(
         .partitionBy("measured_month")
         .parquet(out)
     )
-    back = spark.read.parquet(out)
+    back = spark.read.schema(scored.schema).parquet(out)
     return back.select("sample_id", "measured_month", "quality", "prediction", "probability")
 
 
@@ -455,11 +455,11 @@ def score_new_exports(
     """
     out = out_dir or work_dir(spark, "score_new_exports")
     parsed = xp.ingest_exports(read_table(spark, tables_dir, CSV_LINES), f"{out}/parsed", role="scoring")
-    good = spark.read.parquet(parsed).where(F.col("outcome") == "good")
+    good = xp.read_ingested(spark, parsed, "good")
     (params,) = sc.logistic_params(spark, tables_dir, [model_id])
     scored = sc.score_logistic(good, params, ["file_path", "line_no"])
     write_table(scored, f"{out}/predictions", partition_by=["file_path"])
-    back = spark.read.parquet(f"{out}/predictions")
+    back = spark.read.schema(scored.schema).parquet(f"{out}/predictions")
     return back.select("file_path", F.col("line_no").cast("int"), "prediction", "probability")
 
 

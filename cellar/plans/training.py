@@ -255,7 +255,7 @@ def train_quality_model(
     """
     run = work_dir(spark, "train_quality_model")
     parsed = xp.ingest_exports(read_table(spark, tables_dir, CSV_LINES), f"{run}/parsed", role="training")
-    good = spark.read.parquet(parsed).where(F.col("outcome") == "good").select(*xp.INGEST_COLUMNS)
+    good = xp.read_ingested(spark, parsed, "good").select(*xp.INGEST_COLUMNS)
     n_rows = good.count()
     if not n_rows:
         raise ValueError("the training exports have no good rows")
