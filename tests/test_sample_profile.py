@@ -26,3 +26,36 @@ CASES = [
 def test_matches_sql(spark, sf001, odd, job, sql):
     assert_matches(job(spark, sf001), sf001, sql, tol=1e-7)
     assert_matches(job(spark, odd), odd, sql, tol=1e-7)
+
+
+def test_holdout_overlap_found(spark, sf001, scratch):
+    """Holdout rows copied from training measurements are all found."""
+    import os
+
+    from pyspark.sql import functions as F
+
+    from cellar.functions.samples import FEATURES
+    from cellar.sources.tables import read_table
+
+    samples = read_table(spark, sf001, "wine_samples")
+    holdout = read_table(spark, sf001, "holdout_samples")
+    copied = (
+        sp.current_samples(spark, sf001)
+        .where(F.col("quality").isNotNull())
+        .orderBy("sample_id")
+        .limit(25)
+        .select(
+            (F.col("sample_id") + 10_000_000).alias("holdout_id"),
+            F.lit("2025-Q1").alias("holdout_set"),
+            *[F.col(c).cast("double").alias(c) for c in FEATURES],
+            ((F.col("quality") + F.col("sample_id") % 2)).cast("int").alias("quality"),
+        )
+        .where(" AND ".join(f"{c} IS NOT NULL AND NOT isnan({c})" for c in FEATURES))
+    )
+    tables = os.path.join(scratch, "tables")
+    samples.write.parquet(os.path.join(tables, "wine_samples.parquet"))
+    holdout.unionByName(copied).write.parquet(os.path.join(tables, "holdout_samples.parquet"))
+    n = assert_matches(sp.holdout_training_overlap(spark, tables), tables, sp.HOLDOUT_TRAINING_OVERLAP_SQL)
+    assert n >= copied.count()
+    rows = sp.holdout_training_overlap(spark, tables).collect()
+    assert any(r.n_same_grade > 0 for r in rows) and any(r.n_other_grade > 0 for r in rows)
