@@ -71,22 +71,41 @@ def _folders(spark: SparkSession, job: str, target: str | None, checkpoint: str
 # ------------------------------------------------------------ ingestion
 
 
-def ingest_deliveries(stream: DataFrame, target: str, checkpoint: str) -> None:
+def distinct_deliveries(stream: DataFrame, state_horizon: str | None = None) -> DataFrame:
+    """Deliveries not seen before, by (sample_id, loaded_at).
+
+    By default every key ever seen stays in the checkpointed state, which is
+    exact whatever the arrival order.  ``state_horizon`` (e.g. ``"2 days"``)
+    bounds the state with a watermark on ``loaded_at``: keys older than the
+    horizon are forgotten, and deliveries that old arriving later are dropped.
+    Load times are delivery times, so the stream arrives nearly in that order.
+    """
+    if state_horizon is None:
+        return stream.dropDuplicates(DELIVERY_KEY)
+    return stream.withWatermark("loaded_at", state_horizon).dropDuplicates(DELIVERY_KEY)
+
+
+def ingest_deliveries(stream: DataFrame, target: str, checkpoint: str, state_horizon: str | None = None) -> None:
     """Append each delivery not seen before; repeats are dropped by key.
 
     Deduplication state lives in the checkpoint (partitioned by key across
     tasks), so a restart neither forgets seen deliveries nor writes twice.
     """
-    writer = stream.dropDuplicates(DELIVERY_KEY).writeStream.format("parquet").outputMode("append")
+    fresh = distinct_deliveries(stream, state_horizon)
+    writer = fresh.writeStream.format("parquet").outputMode("append")
     _run(writer.option("path", target), checkpoint)
 
 
 def incremental_sample_ingest(
-    spark: SparkSession, tables_dir: str, target: str | None = None, checkpoint: str | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    target: str | None = None,
+    checkpoint: str | None = None,
+    state_horizon: str | None = None,
 ) -> DataFrame:
     """Stream deliveries into a curated table, each distinct delivery once."""
     tgt, ckpt = _folders(spark, "incremental_sample_ingest", target, checkpoint)
-    ingest_deliveries(read_stream(spark, table_path(tables_dir, WINE_SAMPLES)), tgt, ckpt)
+    ingest_deliveries(read_stream(spark, table_path(tables_dir, WINE_SAMPLES)), tgt, ckpt, state_horizon)
     return spark.read.parquet(tgt)
 
 

@@ -157,3 +157,11 @@ def test_late_rows_are_dropped_and_reported(spark, sf001, scratch):
     }
     assert all(r.n_counted > 0 and r.n_counted + r.n_dropped == per_day[r.day] for r in rows)
     assert sum(r.n_dropped for r in rows) > 0
+
+
+def test_ingest_with_bounded_state(spark, sf001, scratch):
+    out = st.incremental_sample_ingest(
+        spark, sf001, target=f"{scratch}/t", checkpoint=f"{scratch}/c", state_horizon="2 days"
+    )
+    # One micro-batch: the watermark never passes any row, so nothing is lost.
+    assert_matches(out, sf001, st.INCREMENTAL_SAMPLE_INGEST_SQL)
