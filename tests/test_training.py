@@ -139,3 +139,24 @@ def test_feature_pipeline_fit_scores_like_stored_models(spark, sf001, graded):
     from cellar.functions.metrics import majority_f1_value, weighted_f1_value
 
     assert weighted_f1_value(scored) > majority_f1_value(graded)
+
+
+def test_feature_importance_matches_node_gains(spark, sf001, scratch):
+    """Importance = per-tree normalised sum of gain x rows over a feature's splits."""
+    import numpy as np
+
+    from cellar.operators.features import feature_pipeline
+
+    rows = tr.graded_samples(spark, sf001)
+    forest = feature_pipeline(tr.mdl.random_forest()).fit(rows).stages[-1]
+    forest.write().save(f"{scratch}/forest")
+    nodes = spark.read.parquet(f"{scratch}/forest/data").select("treeID", "nodeData.*").collect()
+    per_tree = {}
+    for n in nodes:
+        if n.leftChild < 0:
+            continue
+        imp = per_tree.setdefault(n.treeID, np.zeros(11))
+        imp[n.split.featureIndex] += n.gain * sum(n.impurityStats)
+    total = sum(v / v.sum() for v in per_tree.values() if v.sum() > 0)
+    expected = total / total.sum()
+    assert np.allclose(forest.featureImportances.toArray(), expected, atol=1e-9)
