@@ -84,3 +84,15 @@ def test_bootstrap_matches_brute_force(spark, sf001):
         assert abs(got[model].f1_upper - np.percentile(f1s, 97.5)) < 1e-9
     mean_w = np.mean([r.w for r in weights]) * len(weights) / (scored.count() * 20)
     assert abs(mean_w - 1.0) < 0.05
+
+
+def test_day_and_month_buckets_ignore_session_time_zone(spark, sf001):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert_matches(mq.f1_by_month(spark, sf001), sf001, mq.F1_BY_MONTH_SQL)
+        assert_matches(
+            mq.prediction_distribution_by_day(spark, sf001), sf001, mq.PREDICTION_DISTRIBUTION_BY_DAY_SQL
+        )
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
