@@ -91,12 +91,12 @@ def score_holdout_with_stored_model(spark: SparkSession, tables_dir: str) -> Dat
     return summary.select("model_id", "n_rows", "n_correct", "accuracy", "weighted_f1")
 
 
-def _holdout_f1_sql() -> str:
+def _holdout_f1_sql(source: str = "holdout_samples", label: str = "quality") -> str:
     parts = []
     for mid in (9001, 9002):
         parts.append(
-            f"""SELECT {mid} AS model_id, * FROM (WITH {_margin_sql(mid, 'holdout_samples', 'holdout_id, quality')}
-               SELECT quality AS l, CAST(prediction AS INTEGER) AS p FROM s)"""
+            f"""SELECT {mid} AS model_id, * FROM (WITH {_margin_sql(mid, source, label)}
+               SELECT {label} AS l, CAST(prediction AS INTEGER) AS p FROM s WHERE {label} IS NOT NULL)"""
         )
     rows = " UNION ALL ".join(f"({p})" for p in parts)
     return f"""
@@ -116,6 +116,34 @@ FROM cls GROUP BY model_id
 SCORE_HOLDOUT_WITH_STORED_MODEL_SQL = _holdout_f1_sql()
 
 
+def score_validation_exports(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Accuracy and weighted F1 of every stored logistic model on the raw validation exports.
+
+    The validation files are parsed like any export (header cleaning, bad
+    lines quarantined), graded good lines are scored by all stored logistic
+    models in one pass, and the scores are summarised per model.  Without
+    graded validation lines the result is empty.
+    """
+    out = out_dir or work_dir(spark, "score_validation_exports")
+    parsed = xp.ingest_exports(read_table(spark, tables_dir, CSV_LINES), f"{out}/parsed", role="validation")
+    good = xp.read_ingested(spark, parsed, "good").where(F.col("label").isNotNull())
+    models = sc.logistic_params(spark, tables_dir)
+    preds = F.array(
+        *[
+            F.struct(F.lit(p.model_id).cast("bigint").alias("model_id"), sc.argmax(sc.logistic_margins(p)).alias("prediction"))
+            for p in models
+        ]
+    )
+    per_model = good.select("label", F.explode(preds).alias("s")).select("s.model_id", "label", "s.prediction")
+    summary = metrics.weighted_f1_by(per_model, ["model_id"])
+    return summary.select("model_id", "n_rows", "n_correct", "accuracy", "weighted_f1")
+
+
+SCORE_VALIDATION_EXPORTS_SQL = _holdout_f1_sql(
+    f"(SELECT * FROM ({xp.INGEST_LAB_EXPORTS_SQL.strip()}) WHERE role = 'validation')", "label"
+)
+
+
 # ---------------------------------------------------------------- trees
 
 

@@ -73,3 +73,12 @@ def test_monthly_rerun_replaces_only_its_months(spark, sf0001, scratch):
     months = spark.read.parquet(out).select("measured_month").distinct().count()
     assert months > 1
     assert spark.read.parquet(out).where(F.col("prediction").isNull()).count() == 0
+
+
+def test_score_validation_exports(spark, sf001):
+    import os
+
+    # The small tables hold only a header-only validation export: empty result.
+    assert sm.score_validation_exports(spark, sf001).count() == 0
+    big = os.path.join(os.path.dirname(sf001), "sf0.1")
+    assert assert_matches(sm.score_validation_exports(spark, big), big, sm.SCORE_VALIDATION_EXPORTS_SQL, tol=1e-7) == 2
