@@ -68,15 +68,12 @@ s AS (
 BATCH_SCORE_SQL = f"WITH {_margin_sql(9001, 'holdout_samples', 'holdout_id, quality')}\nSELECT * FROM s"
 
 
-def score_holdout_with_stored_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Accuracy and weighted F1 of every stored logistic model on the validation set.
+def _all_logistic_predictions(spark: SparkSession, tables_dir: str, rows: DataFrame, keep: list[str]) -> DataFrame:
+    """Every stored logistic model's prediction for every row, in one pass.
 
-    All models score each row in one pass: per-model predictions are packed
-    into an array and exploded, then counted into one confusion table.
+    Per-model predictions are packed into an array and exploded, giving one
+    row per (row, model) with ``model_id`` and ``prediction``.
     """
-    holdout = _holdout(spark, tables_dir)
-    if holdout.isEmpty():
-        raise ValueError("holdout_samples has no rows")
     models = sc.logistic_params(spark, tables_dir)
     preds = F.array(
         *[
@@ -84,13 +81,34 @@ def score_holdout_with_stored_model(spark: SparkSession, tables_dir: str) -> Dat
             for p in models
         ]
     )
-    per_model = holdout.select(F.col("quality").alias("label"), F.explode(preds).alias("s")).select(
-        "s.model_id", "label", "s.prediction"
-    )
-    summary = metrics.weighted_f1_by(per_model, ["model_id"])
+    return rows.select(*keep, F.explode(preds).alias("s")).select("s.model_id", *keep, "s.prediction")
+
+
+def score_holdout_with_stored_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accuracy and weighted F1 of every stored logistic model on the validation set."""
+    holdout = _holdout(spark, tables_dir)
+    if holdout.isEmpty():
+        raise ValueError("holdout_samples has no rows")
+    rows = holdout.withColumn("label", F.col("quality"))
+    summary = metrics.weighted_f1_by(_all_logistic_predictions(spark, tables_dir, rows, ["label"]), ["model_id"])
     return summary.select("model_id", "n_rows", "n_correct", "accuracy", "weighted_f1")
 
 
+def holdout_f1_by_set(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accuracy and weighted F1 of every stored logistic model per validation set (quarter).
+
+    Shows whether a model holds up on the newer curated sets as well as on
+    the older ones.
+    """
+    holdout = _holdout(spark, tables_dir)
+    if holdout.isEmpty():
+        raise ValueError("holdout_samples has no rows")
+    rows = holdout.withColumn("label", F.col("quality"))
+    scored = _all_logistic_predictions(spark, tables_dir, rows, ["holdout_set", "label"])
+    summary = metrics.weighted_f1_by(scored, ["model_id", "holdout_set"])
+    return summary.select("model_id", "holdout_set", "n_rows", "n_correct", "accuracy", "weighted_f1")
+
+
 def _holdout_f1_sql(source: str = "holdout_samples", label: str = "quality") -> str:
     parts = []
     for mid in (9001, 9002):
@@ -116,6 +134,31 @@ FROM cls GROUP BY model_id
 SCORE_HOLDOUT_WITH_STORED_MODEL_SQL = _holdout_f1_sql()
 
 
+def _holdout_by_set_sql() -> str:
+    parts = []
+    for mid in (9001, 9002):
+        parts.append(
+            f"""SELECT {mid} AS model_id, * FROM (WITH {_margin_sql(mid, 'holdout_samples', 'holdout_set, quality')}
+               SELECT holdout_set, quality AS l, CAST(prediction AS INTEGER) AS p FROM s)"""
+        )
+    rows = " UNION ALL ".join(f"({p})" for p in parts)
+    return f"""
+WITH sc AS ({rows}),
+cm AS (SELECT model_id, holdout_set, l, p, count(*) AS n FROM sc GROUP BY ALL),
+cls AS (
+  SELECT model_id, holdout_set, c, sum(nc) AS nc, sum(mc) AS mc, sum(tp) AS tp FROM (
+    SELECT model_id, holdout_set, l AS c, n AS nc, 0 AS mc, CASE WHEN l = p THEN n ELSE 0 END AS tp FROM cm
+    UNION ALL SELECT model_id, holdout_set, p, 0, n, 0 FROM cm) GROUP BY ALL)
+SELECT CAST(model_id AS BIGINT) AS model_id, holdout_set, CAST(sum(nc) AS BIGINT) AS n_rows,
+       CAST(sum(tp) AS BIGINT) AS n_correct, sum(tp) / sum(nc) AS accuracy,
+       sum(CASE WHEN nc > 0 THEN nc * 2.0 * tp / (nc + mc) END) / sum(nc) AS weighted_f1
+FROM cls GROUP BY model_id, holdout_set
+"""
+
+
+HOLDOUT_F1_BY_SET_SQL = _holdout_by_set_sql()
+
+
 def score_validation_exports(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Accuracy and weighted F1 of every stored logistic model on the raw validation exports.
 
@@ -127,15 +170,7 @@ def score_validation_exports(spark: SparkSession, tables_dir: str, out_dir: str
     out = out_dir or work_dir(spark, "score_validation_exports")
     parsed = xp.ingest_exports(read_table(spark, tables_dir, CSV_LINES), f"{out}/parsed", role="validation")
     good = xp.read_ingested(spark, parsed, "good").where(F.col("label").isNotNull())
-    models = sc.logistic_params(spark, tables_dir)
-    preds = F.array(
-        *[
-            F.struct(F.lit(p.model_id).cast("bigint").alias("model_id"), sc.argmax(sc.logistic_margins(p)).alias("prediction"))
-            for p in models
-        ]
-    )
-    per_model = good.select("label", F.explode(preds).alias("s")).select("s.model_id", "label", "s.prediction")
-    summary = metrics.weighted_f1_by(per_model, ["model_id"])
+    summary = metrics.weighted_f1_by(_all_logistic_predictions(spark, tables_dir, good, ["label"]), ["model_id"])
     return summary.select("model_id", "n_rows", "n_correct", "accuracy", "weighted_f1")
 
 
