@@ -134,6 +134,64 @@ FROM cls GROUP BY model_id
 SCORE_HOLDOUT_WITH_STORED_MODEL_SQL = _holdout_f1_sql()
 
 
+def first_and_last_versions(samples: DataFrame) -> DataFrame:
+    """Samples delivered in at least two versions, with their first and last measurements.
+
+    Columns: sample_id, n_versions, ``first_<feature>``/``last_<feature>`` for
+    the 11 measurements, and ``grade`` (the last version's quality).
+    """
+    versions = samples.dropDuplicates(["sample_id", "loaded_at"])
+    row = F.struct(F.col("loaded_at"), *[F.col(c) for c in FEATURES], F.col("quality"))
+    per = versions.groupBy("sample_id").agg(
+        F.count(F.lit(1)).alias("n_versions"), F.min(row).alias("first"), F.max(row).alias("last")
+    ).where("n_versions >= 2")
+    return per.select(
+        "sample_id",
+        "n_versions",
+        *[F.col(f"first.{c}").alias(f"first_{c}") for c in FEATURES],
+        *[F.col(f"last.{c}").alias(f"last_{c}") for c in FEATURES],
+        F.col("last.quality").alias("grade"),
+    )
+
+
+def correction_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often a correction changes each stored logistic model's predicted grade.
+
+    For every sample delivered in several versions with complete first and
+    last measurements, both versions are scored in the same row by every
+    stored logistic model.  Per model: corrected samples, predictions that
+    changed, and among graded samples the changes that fixed a wrong
+    prediction or broke a right one (judged by the last version's grade).
+    """
+    per = first_and_last_versions(read_table(spark, tables_dir, WINE_SAMPLES))
+    both = [F.col(f"{v}_{c}") for v in ("first", "last") for c in FEATURES]
+    complete = per.where(F.forall(F.array(*[x.cast("double") for x in both]), lambda x: x.isNotNull() & ~F.isnan(x)))
+    models = sc.logistic_params(spark, tables_dir)
+    per_model = F.array(
+        *[
+            F.struct(
+                F.lit(p.model_id).cast("bigint").alias("model_id"),
+                sc.argmax(sc.logistic_margins(p, {c: f"first_{c}" for c in FEATURES})).alias("p_first"),
+                sc.argmax(sc.logistic_margins(p, {c: f"last_{c}" for c in FEATURES})).alias("p_last"),
+            )
+            for p in models
+        ]
+    )
+    scored = complete.select("grade", F.explode(per_model).alias("s")).select("s.*", "grade")
+    changed = F.col("p_first") != F.col("p_last")
+    graded = F.col("grade").isNotNull()
+    out = scored.groupBy("model_id").agg(
+        F.count(F.lit(1)).alias("n_samples"),
+        F.count_if(changed).alias("n_changed"),
+        F.count_if(graded & changed & (F.col("p_last") == F.col("grade"))).alias("n_fixed"),
+        F.count_if(graded & changed & (F.col("p_first") == F.col("grade"))).alias("n_broken"),
+    )
+    return out.select(
+        "model_id", "n_samples", "n_changed", (F.col("n_changed") / F.col("n_samples")).alias("changed_share"),
+        "n_fixed", "n_broken",
+    )
+
+
 def _holdout_by_set_sql() -> str:
     parts = []
     for mid in (9001, 9002):

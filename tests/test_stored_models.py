@@ -83,3 +83,40 @@ def test_score_validation_exports(spark, sf001):
     assert sm.score_validation_exports(spark, sf001).count() == 0
     big = os.path.join(os.path.dirname(sf001), "sf0.1")
     assert assert_matches(sm.score_validation_exports(spark, big), big, sm.SCORE_VALIDATION_EXPORTS_SQL, tol=1e-7) == 2
+
+
+def test_correction_impact_matches_brute_force(spark, sf001):
+    import math
+
+    import numpy as np
+
+    from cellar.functions import scoring as sc
+    from cellar.functions.samples import FEATURES
+    from cellar.sources.tables import read_table
+
+    per = sm.first_and_last_versions(read_table(spark, sf001, "wine_samples")).collect()
+    models = sc.logistic_params(spark, sf001)
+
+    def predict(p, row, version):
+        x = np.array([row[f"{version}_{c}"] for c in FEATURES], dtype=float) / np.array(p.feature_std)
+        m = np.array(p.intercepts) + np.array(p.coefficients) @ x
+        return int(np.argmax(m))
+
+    want = {}
+    for p in models:
+        n = changed = fixed = broken = 0
+        for r in per:
+            vals = [r[f"{v}_{c}"] for v in ("first", "last") for c in FEATURES]
+            if any(v is None or (isinstance(v, float) and math.isnan(v)) for v in vals):
+                continue
+            a, b = predict(p, r, "first"), predict(p, r, "last")
+            n += 1
+            if a != b:
+                changed += 1
+                if r.grade is not None:
+                    fixed += b == r.grade
+                    broken += a == r.grade
+        want[p.model_id] = (n, changed, fixed, broken)
+    got = {r.model_id: (r.n_samples, r.n_changed, r.n_fixed, r.n_broken) for r in sm.correction_impact(spark, sf001).collect()}
+    assert got == want
+    assert sum(v[1] for v in want.values()) > 0
