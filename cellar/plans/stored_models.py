@@ -192,31 +192,70 @@ def correction_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def _holdout_by_set_sql() -> str:
+def _grouped_f1_sql(source: str, group: str) -> str:
+    """DuckDB: accuracy and weighted F1 of models 9001 and 9002 per ``group``."""
     parts = []
     for mid in (9001, 9002):
         parts.append(
-            f"""SELECT {mid} AS model_id, * FROM (WITH {_margin_sql(mid, 'holdout_samples', 'holdout_set, quality')}
-               SELECT holdout_set, quality AS l, CAST(prediction AS INTEGER) AS p FROM s)"""
+            f"""SELECT {mid} AS model_id, * FROM (WITH {_margin_sql(mid, source, f'{group}, quality')}
+               SELECT {group}, quality AS l, CAST(prediction AS INTEGER) AS p FROM s)"""
         )
     rows = " UNION ALL ".join(f"({p})" for p in parts)
     return f"""
 WITH sc AS ({rows}),
-cm AS (SELECT model_id, holdout_set, l, p, count(*) AS n FROM sc GROUP BY ALL),
+cm AS (SELECT model_id, {group}, l, p, count(*) AS n FROM sc GROUP BY ALL),
 cls AS (
-  SELECT model_id, holdout_set, c, sum(nc) AS nc, sum(mc) AS mc, sum(tp) AS tp FROM (
-    SELECT model_id, holdout_set, l AS c, n AS nc, 0 AS mc, CASE WHEN l = p THEN n ELSE 0 END AS tp FROM cm
-    UNION ALL SELECT model_id, holdout_set, p, 0, n, 0 FROM cm) GROUP BY ALL)
-SELECT CAST(model_id AS BIGINT) AS model_id, holdout_set, CAST(sum(nc) AS BIGINT) AS n_rows,
+  SELECT model_id, {group}, c, sum(nc) AS nc, sum(mc) AS mc, sum(tp) AS tp FROM (
+    SELECT model_id, {group}, l AS c, n AS nc, 0 AS mc, CASE WHEN l = p THEN n ELSE 0 END AS tp FROM cm
+    UNION ALL SELECT model_id, {group}, p, 0, n, 0 FROM cm) GROUP BY ALL)
+SELECT CAST(model_id AS BIGINT) AS model_id, {group}, CAST(sum(nc) AS BIGINT) AS n_rows,
        CAST(sum(tp) AS BIGINT) AS n_correct, sum(tp) / sum(nc) AS accuracy,
        sum(CASE WHEN nc > 0 THEN nc * 2.0 * tp / (nc + mc) END) / sum(nc) AS weighted_f1
-FROM cls GROUP BY model_id, holdout_set
+FROM cls GROUP BY model_id, {group}
 """
 
 
+def _holdout_by_set_sql() -> str:
+    return _grouped_f1_sql("holdout_samples", "holdout_set")
+
+
 HOLDOUT_F1_BY_SET_SQL = _holdout_by_set_sql()
 
 
+def grade_agreement_by_lab(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well each stored logistic model agrees with the panel grade, per producing lab.
+
+    Current graded samples with complete measurements are scored by every
+    stored logistic model; the lab is taken from the export path of the
+    sample's latest delivery.  A lab whose samples score far below the
+    others points at measurements that mislead the models.
+    """
+    from cellar.plans.sample_profile import lab_of
+
+    cur = complete_features(latest_per_sample(read_table(spark, tables_dir, WINE_SAMPLES)))
+    rows = cur.where(F.col("quality").isNotNull()).select(
+        "*", lab_of(F.col("source_file")).alias("lab"), F.col("quality").alias("label")
+    )
+    scored = _all_logistic_predictions(spark, tables_dir, rows, ["lab", "label"])
+    summary = metrics.weighted_f1_by(scored, ["model_id", "lab"])
+    return summary.select("model_id", "lab", "n_rows", "n_correct", "accuracy", "weighted_f1")
+
+
+def _by_lab_sql() -> str:
+    cond = " AND ".join(
+        f'"{c}" IS NOT NULL' + ("" if c in ("free_sulfur_dioxide", "total_sulfur_dioxide") else f' AND NOT isnan("{c}")')
+        for c in FEATURES
+    )
+    current = (
+        "(SELECT *, CASE WHEN len(string_split(source_file, '/')) >= 3 THEN string_split(source_file, '/')[2] END "
+        "AS lab FROM wine_samples QUALIFY row_number() OVER (PARTITION BY sample_id ORDER BY loaded_at DESC) = 1)"
+    )
+    return _grouped_f1_sql(f"(SELECT * FROM {current} WHERE quality IS NOT NULL AND {cond})", "lab")
+
+
+GRADE_AGREEMENT_BY_LAB_SQL = _by_lab_sql()
+
+
 def score_validation_exports(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Accuracy and weighted F1 of every stored logistic model on the raw validation exports.
 

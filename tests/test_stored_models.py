@@ -7,6 +7,7 @@ CASES = [
     (sm.batch_score, sm.BATCH_SCORE_SQL),
     (sm.score_holdout_with_stored_model, sm.SCORE_HOLDOUT_WITH_STORED_MODEL_SQL),
     (sm.holdout_f1_by_set, sm.HOLDOUT_F1_BY_SET_SQL),
+    (sm.grade_agreement_by_lab, sm.GRADE_AGREEMENT_BY_LAB_SQL),
     (sm.score_with_decision_tree, sm.SCORE_WITH_DECISION_TREE_SQL),
     (sm.score_with_random_forest, sm.SCORE_WITH_RANDOM_FOREST_SQL),
     (sm.model_save, sm.MODEL_SAVE_SQL),
