@@ -362,6 +362,9 @@ def ingest_exports(csv_lines: DataFrame, out_dir: str, role: str | None = None)
     lines with their text and reason, ``outcome=skipped`` empty lines and
     repeated headers.  Returns ``out_dir``.
     """
+    if role is not None:
+        # The file-name test reaches the Parquet scan, so other exports are never read.
+        csv_lines = csv_lines.where(F.col("file_path").contains(f"{role}_"))
     kinds = ex.classified_lines(csv_lines)
     if role is not None:
         kinds = kinds.where(F.col("role") == role)
