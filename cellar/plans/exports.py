@@ -309,7 +309,9 @@ def load_train_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Fails when either role has no data lines.
     """
-    lines = _lines(spark, tables_dir)
+    path = F.col("file_path")
+    wanted = read_table(spark, tables_dir, CSV_LINES).where(path.contains("training_") | path.contains("validation_"))
+    lines = ex.export_lines(wanted)
     heads = ex.export_headers(lines).where(F.col("role").isin("training", "validation"))
     body = ex.with_headers(lines, heads.select("file_path", "header_text"))
     data = body.where((F.col("text") != "") & (F.col("text") != F.col("header_text")))
