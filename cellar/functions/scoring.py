@@ -174,6 +174,37 @@ def tree_leaf(p: TreeParams, tree_id: int, columns: dict[str, str] | None = None
     return _tree_expr(p.trees[tree_id], 0, xs, lambda n: F.lit(n.node_id))
 
 
+def leaf_paths(nodes: dict[int, TreeNode]) -> dict[int, list[tuple[int, float]]]:
+    """For every leaf reachable from node 0, the (feature_index, threshold) splits on its path."""
+    paths: dict[int, list[tuple[int, float]]] = {}
+    stack = [(0, [])]
+    while stack:
+        node_id, path = stack.pop()
+        if len(path) > 64:
+            raise ValueError("tree deeper than 64 levels or cyclic")
+        n = nodes[node_id]
+        if n.feature_index is None:
+            paths[node_id] = path
+            continue
+        step = path + [(n.feature_index, float(n.threshold))]
+        stack.append((n.left, step))
+        stack.append((n.right, step))
+    return paths
+
+
+def tree_path_splits(p: TreeParams, tree_id: int, columns: dict[str, str] | None = None) -> Column:
+    """The splits on the path a row takes: ``array<struct<f:int, t:double>>``, root first."""
+    xs = [_scaled(p.feature_names, p.feature_std, j, columns) for j in range(len(p.feature_names))]
+    paths = leaf_paths(p.trees[tree_id])
+
+    def leaf(n: TreeNode) -> Column:
+        steps = [F.struct(F.lit(f).alias("f"), F.lit(t).alias("t")) for f, t in paths[n.node_id]]
+        empty = F.array().cast("array<struct<f:int,t:double>>")
+        return F.array(*steps) if steps else empty
+
+    return _tree_expr(p.trees[tree_id], 0, xs, leaf)
+
+
 def tree_probability(p: TreeParams, tree_id: int, columns: dict[str, str] | None = None) -> Column:
     """Leaf class weights divided by their sum, for one tree."""
     xs = [_scaled(p.feature_names, p.feature_std, j, columns) for j in range(len(p.feature_names))]

@@ -290,6 +290,43 @@ def score_with_decision_tree(spark: SparkSession, tables_dir: str, model_id: int
     return step.select(*keep, "leaf_node", sc.argmax(F.col("probability")).alias("prediction"), "probability")
 
 
+def threshold_sensitivity(
+    spark: SparkSession, tables_dir: str, model_id: int = DEFAULT_TREE_MODEL, margin: float = 0.05
+) -> DataFrame:
+    """Validation rows whose stored-tree prediction a small re-measurement could flip.
+
+    For every holdout row, the path through the stored tree is taken and the
+    smallest distance between the row's scaled value and a split threshold on
+    that path is reported, with the feature of that split.  Rows closer than
+    ``margin`` (in scaled units) to a threshold are flagged as near.
+    """
+    p = sc.tree_params(spark, tables_dir, model_id)
+    (tree_id,) = sorted(p.trees)[:1]
+    keep = ["holdout_id", "quality"]
+    xs = F.array(*[F.col(name).cast("double") / F.lit(float(std)) for name, std in zip(p.feature_names, p.feature_std)])
+    step = _holdout(spark, tables_dir).select(
+        *keep,
+        sc.tree_leaf(p, tree_id).alias("leaf_node"),
+        sc.argmax(sc.tree_probability(p, tree_id)).alias("prediction"),
+        sc.tree_path_splits(p, tree_id).alias("_path"),
+        xs.alias("_x"),
+    )
+    gaps = F.transform(
+        "_path",
+        lambda s: F.struct(F.abs(F.element_at(F.col("_x"), s["f"] + 1) - s["t"]).alias("gap"), s["f"].alias("f")),
+    )
+    closest = F.array_min(gaps)
+    names = F.array(*[F.lit(n) for n in p.feature_names])
+    return step.select(
+        *keep,
+        "leaf_node",
+        "prediction",
+        closest["gap"].alias("min_gap"),
+        F.element_at(names, closest["f"] + 1).alias("closest_feature"),
+        F.coalesce(closest["gap"] < F.lit(margin), F.lit(False)).alias("near_threshold"),
+    )
+
+
 def _walk_sql(model_id: int, depth: int = 12) -> str:
     """DuckDB: walk every holdout row down every tree of a stored model."""
     feats = ", ".join(f'CAST("{c}" AS DOUBLE)' for c in FEATURES)

@@ -121,3 +121,26 @@ def test_correction_impact_matches_brute_force(spark, sf001):
     got = {r.model_id: (r.n_samples, r.n_changed, r.n_fixed, r.n_broken) for r in sm.correction_impact(spark, sf001).collect()}
     assert got == want
     assert sum(v[1] for v in want.values()) > 0
+
+
+def test_threshold_sensitivity_matches_brute_force(spark, sf001):
+    from cellar.functions import scoring as sc
+    from cellar.sources.tables import read_table
+
+    p = sc.tree_params(spark, sf001, 9003)
+    nodes = p.trees[sorted(p.trees)[0]]
+    got = {r.holdout_id: r for r in sm.threshold_sensitivity(spark, sf001).collect()}
+    rows = read_table(spark, sf001, "holdout_samples").collect()
+    assert len(got) == len(rows)
+    for h in rows:
+        x = [h[n] / s for n, s in zip(p.feature_names, p.feature_std)]
+        node, best = nodes[0], None
+        while node.feature_index is not None:
+            gap = abs(x[node.feature_index] - node.threshold)
+            if best is None or gap < best[0] or (gap == best[0] and node.feature_index < best[1]):
+                best = (gap, node.feature_index)
+            node = nodes[node.left if x[node.feature_index] <= node.threshold else node.right]
+        r = got[h.holdout_id]
+        assert r.leaf_node == node.node_id
+        assert abs(r.min_gap - best[0]) < 1e-9
+        assert r.near_threshold == (best[0] < 0.05)
