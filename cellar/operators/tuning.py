@@ -34,8 +34,23 @@ class FoldScore:
     f1: float
 
 
+# Session setting for how many model fits run at once during model selection.
+FIT_PARALLELISM_CONF = "cellar.fit.parallelism"
+DEFAULT_FIT_PARALLELISM = 4
+
+
+def fit_parallelism(df: DataFrame) -> int:
+    """Concurrent fits allowed by the session (``cellar.fit.parallelism``, default 4).
+
+    Each concurrent fit caches its own training rows, so lower it when
+    executor memory is tight and raise it when per-iteration latency dominates.
+    """
+    value = df.sparkSession.conf.get(FIT_PARALLELISM_CONF, str(DEFAULT_FIT_PARALLELISM))
+    return max(1, int(value))
+
+
 def fold_scores(
-    pipeline: Pipeline, df: DataFrame, num_folds: int, fold_col: str = "fold", parallelism: int = 4
+    pipeline: Pipeline, df: DataFrame, num_folds: int, fold_col: str = "fold", parallelism: int | None = None
 ) -> list[FoldScore]:
     """Fit on all folds but one and score the held-out fold, for every fold.
 
@@ -52,10 +67,11 @@ def cross_validate_and_refit(
     df: DataFrame,
     num_folds: int,
     fold_col: str = "fold",
-    parallelism: int = 4,
+    parallelism: int | None = None,
     refit: bool = True,
 ):
     """Per-fold scores plus (optionally) the pipeline refitted on all rows."""
+    parallelism = parallelism or fit_parallelism(df)
     data = df.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         sizes = {r[0]: r[1] for r in data.groupBy(fold_col).count().collect()}
@@ -114,9 +130,14 @@ def best_index(avg_metrics: list[float]) -> int:
 
 
 def fit_cross_validated(
-    pipeline: Pipeline, train: DataFrame, num_folds: int, param_maps: list[dict] | None = None, parallelism: int = 1
+    pipeline: Pipeline,
+    train: DataFrame,
+    num_folds: int,
+    param_maps: list[dict] | None = None,
+    parallelism: int | None = None,
 ) -> CrossValidatorModel:
     """Cross-validate the candidates and refit the best on all training rows."""
+    parallelism = parallelism or fit_parallelism(train)
     data = train.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         cv = cross_validator(pipeline, param_maps or grid(), num_folds, parallelism)

@@ -195,7 +195,7 @@ def param_grid(spark: SparkSession, tables_dir: str, num_folds: int = 3, seed: i
         {lr.regParam: r, lr.elasticNetParam: e} for r in GRID_REG_PARAMS for e in GRID_ELASTIC_NETS
     ]
     rows = sp.with_folds(graded_samples(spark, tables_dir), ["sample_id"], num_folds, seed)
-    cv_model = tuning.fit_cross_validated(feature_pipeline(lr), rows, num_folds, maps, parallelism=6)
+    cv_model = tuning.fit_cross_validated(feature_pipeline(lr), rows, num_folds, maps)
     metrics = list(cv_model.avgMetrics)
     best = tuning.best_index(metrics)
     out = [

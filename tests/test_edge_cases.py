@@ -87,3 +87,15 @@ def test_split_modes(spark):
     small = {r.sample_id for r in df.where(sp.nested_subset(["sample_id"], 0.1)).collect()}
     large = {r.sample_id for r in df.where(sp.nested_subset(["sample_id"], 0.5)).collect()}
     assert small <= large
+
+
+def test_fit_parallelism_setting(spark):
+    from cellar.operators import tuning
+
+    df = spark.range(3)
+    assert tuning.fit_parallelism(df) == tuning.DEFAULT_FIT_PARALLELISM
+    spark.conf.set(tuning.FIT_PARALLELISM_CONF, "2")
+    try:
+        assert tuning.fit_parallelism(df) == 2
+    finally:
+        spark.conf.unset(tuning.FIT_PARALLELISM_CONF)
