@@ -160,3 +160,13 @@ def test_feature_importance_matches_node_gains(spark, sf001, scratch):
     total = sum(v / v.sum() for v in per_tree.values() if v.sum() > 0)
     expected = total / total.sum()
     assert np.allclose(forest.featureImportances.toArray(), expected, atol=1e-9)
+
+
+def test_fold_recall_by_grade(spark, sf001, graded):
+    rows = tr.fold_recall_by_grade(spark, sf001).collect()
+    per_grade = {}
+    for r in rows:
+        assert 0 <= r.recall <= 1 and 0 <= r.f1 <= 1 and 0 <= r.fold < 10
+        per_grade[r.grade] = per_grade.get(r.grade, 0) + r.support
+    want = {int(r.label): r["count"] for r in graded.groupBy("label").count().collect()}
+    assert per_grade == want
