@@ -73,6 +73,8 @@ def keep_bitmaps(
         .agg(F.count(F.lit(1)).alias("n_documents"), F.max("doc_id").alias("keeper"))
         .where(F.col("n_documents") >= min_documents)
     )
+    # Written first, so that the join below reads both sides from plain exchanges and can divide a hot line.
+    repeated = staged(repeated, "repeated_lines")
     lost = (
         by_document.join(repeated, ["h1", "h2"])
         .where(F.col("doc_id") < F.col("keeper"))
