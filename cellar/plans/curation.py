@@ -119,23 +119,6 @@ _DELIVERY_COLUMNS = [
 ]
 
 
-def _summarise_per_sample(rows: DataFrame) -> DataFrame:
-    """Per sample: the latest row plus delivery count and first load time.
-
-    ``rows`` carries ``n_deliveries`` and ``first_loaded_at`` per row, so the
-    same step folds new deliveries into an existing current table.
-    """
-    w = Window.partitionBy("sample_id")
-    latest = Window.partitionBy("sample_id").orderBy(F.col("loaded_at").desc())
-    return (
-        rows.withColumn("_n", F.sum("n_deliveries").over(w))
-        .withColumn("_first", F.min("first_loaded_at").over(w))
-        .withColumn("_rank", F.row_number().over(latest))
-        .where("_rank = 1")
-        .select(*_DELIVERY_COLUMNS, F.col("_n").alias("n_deliveries"), F.col("_first").alias("first_loaded_at"))
-    )
-
-
 def current_version(spark: SparkSession, target: str) -> tuple[DataFrame | None, int]:
     """The newest version of a current-sample table and its number."""
     table = try_read(spark, target)
@@ -148,29 +131,38 @@ def current_version(spark: SparkSession, target: str) -> tuple[DataFrame | None,
 def merge_deliveries(spark: SparkSession, target: str, deliveries: DataFrame) -> DataFrame:
     """Merge a delivery log into the current table at ``target``, keyed by sample_id.
 
-    Deliveries are merged in load order: rows not newer than the latest load
-    time already merged are ignored, so rerunning a merge changes nothing and
-    merging a log in loaded_at-ordered batches equals merging it at once.
+    A delivery is known by its sample and load time.  The table keeps the load
+    times of every sample with their number of copies, so late deliveries and
+    deliveries that share a load time are merged whatever the order of batches,
+    and merging the same log again changes nothing.  Copies of one delivery
+    must come in one batch: seen again in a later one, they count as a rerun.
+
     Each merge writes a new version partition (copy-on-write) and leaves
     the previous version readable until it completes.
     """
     current, version = current_version(spark, target)
     incoming = deliveries.select(*_DELIVERY_COLUMNS)
+    counts = incoming.groupBy("sample_id", "loaded_at").agg(F.count(F.lit(1)).alias("n"))
     if current is not None:
-        high_water = current.agg(F.max("loaded_at")).first()[0]
-        if high_water is not None:
-            incoming = incoming.where(F.col("loaded_at") > F.lit(high_water))
-    if incoming.isEmpty():
-        return current if current is not None else _summarise_per_sample(
-            incoming.withColumn("n_deliveries", F.lit(1).cast("bigint")).withColumn("first_loaded_at", F.col("loaded_at"))
-        )
-    fresh = incoming.withColumn("n_deliveries", F.lit(1).cast("bigint")).withColumn(
-        "first_loaded_at", F.col("loaded_at")
+        known = current.select("sample_id", F.inline("loads"))
+        fresh = counts.join(known.withColumnRenamed("n", "known"), ["sample_id", "loaded_at"], "left")
+        if fresh.where("known IS NULL OR known < n").isEmpty():
+            return current.drop("loads")
+        counts = counts.unionByName(known).groupBy("sample_id", "loaded_at").agg(F.max("n").alias("n"))
+        incoming = incoming.unionByName(current.select(*_DELIVERY_COLUMNS))
+    loads = counts.groupBy("sample_id").agg(
+        F.sum("n").alias("n_deliveries"),
+        F.min("loaded_at").alias("first_loaded_at"),
+        F.collect_list(F.struct("loaded_at", "n")).alias("loads"),
     )
-    rows = fresh if current is None else current.unionByName(fresh)
-    merged = _summarise_per_sample(rows).withColumn("version", F.lit(version + 1))
+    latest = Window.partitionBy("sample_id").orderBy(F.col("loaded_at").desc())
+    newest = incoming.withColumn("_rank", F.row_number().over(latest)).where("_rank = 1").drop("_rank")
+    merged = newest.join(loads, "sample_id")
+    if current is None and incoming.isEmpty():
+        return merged.drop("loads")
+    merged = merged.withColumn("version", F.lit(version + 1))
     merged.write.mode("append").partitionBy("version").parquet(target)
-    return current_version(spark, target)[0]
+    return current_version(spark, target)[0].drop("loads")
 
 
 def upsert_sample_corrections(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:

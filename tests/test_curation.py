@@ -66,3 +66,15 @@ def test_scaler_constant_feature(spark):
     df = spark.createDataFrame([(1, 1.0, 7.0), (2, 2.0, 7.0), (3, 3.0, 7.0)], "id int, a double, b double")
     rows = scaled_array(fit_scaling(df, ["a", "b"]), df, ["id"]).orderBy("id").collect()
     assert [r.features for r in rows] == [[1.0, 0.0], [2.0, 0.0], [3.0, 0.0]]
+
+
+def test_upsert_keeps_late_and_simultaneous_deliveries(spark, sf0001, scratch):
+    log = read_table(spark, sf0001, "wine_samples").where("sample_id % 10 = 3")
+    first = log.agg(F.min("loaded_at")).first()[0]
+    log = log.withColumn("loaded_at", F.when(F.col("sample_id") % 20 == 3, F.lit(first)).otherwise(F.col("loaded_at")))
+    whole = cu.merge_deliveries(spark, f"{scratch}/whole", log)
+    cu.merge_deliveries(spark, f"{scratch}/parts", log.where("sample_id % 3 = 1"))
+    parts = cu.merge_deliveries(spark, f"{scratch}/parts", log.where("sample_id % 3 <> 1"))
+    columns = ["sample_id", "loaded_at", "n_deliveries", "first_loaded_at"]
+    assert whole.count() > 20
+    assert sorted(map(tuple, parts.select(columns).collect())) == sorted(map(tuple, whole.select(columns).collect()))
