@@ -40,3 +40,12 @@ def test_ingest_counts_add_up(spark, sf001, scratch):
     assert sum(r.n_good + r.n_bad + r.n_skipped for r in counts) == lines.count() - n_files
     bad = spark.read.parquet(out).where("outcome = 'bad'")
     assert bad.where("reason IS NULL OR text IS NULL").count() == 0
+
+
+def test_numbers_beyond_64_bits_are_no_integers(spark):
+    from cellar.sources.exports import export_lines, is_int32
+
+    df = spark.createDataFrame([("5",), ("1" * 25,), ("3000000000",), ("5\n",)], "v string")
+    assert [r[0] for r in df.select(is_int32(df.v)).collect()] == [True, False, False, False]
+    lines = spark.createDataFrame([("f", 1, "a;b\r\r")], "file_path string, line_no int, line string")
+    assert export_lines(lines).first().text == "a;b\r"
