@@ -118,6 +118,8 @@ def tree_params(spark: SparkSession, tables_dir: str, model_id: int) -> TreePara
 def _scaled(names: list[str], std: list[float], j: int, columns: dict[str, str] | None) -> Column:
     name = names[j]
     col = F.col((columns or {}).get(name, name)).cast("double")
+    if std[j] == 0:  # a constant feature: 0, as the fitted scaler gives
+        return F.when(col.isNotNull(), F.lit(0.0))
     return col / F.lit(float(std[j]))
 
 

@@ -3,7 +3,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from cellar.functions import metrics
@@ -444,6 +444,22 @@ def tree_leaf_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ------------------------------------------------------- describe, persist
 
 
+def _lacks_nodes(model: Row) -> bool:
+    """Whether a tree model misses trees, roots or children.
+
+    In whole binary trees every leaf is reached from a root, and each tree has
+    one leaf more than it has splits.
+    """
+    splits = model["n_nodes"] - model["n_leaves"]
+    return (
+        model["n_nodes"] == 0
+        or model["_malformed"] > 0
+        or model["n_trees"] < model["_num_trees"]
+        or model["_reached"] != model["n_leaves"]
+        or model["n_leaves"] != splits + model["n_trees"]
+    )
+
+
 def model_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every stored model with counts of its parts; a model missing parts fails."""
     reg = read_table(spark, tables_dir, MODEL_REGISTRY)
@@ -460,7 +476,9 @@ def model_load(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count_if(leaf).alias("n_leaves"),
         F.count_if(malformed).alias("_malformed"),
     )
-    depth = _tree_paths(spark, tables_dir).groupBy("model_id").agg(F.max(F.size("path")).alias("max_depth"))
+    depth = _tree_paths(spark, tables_dir).groupBy("model_id").agg(
+        F.max(F.size("path")).alias("max_depth"), F.count(F.lit(1)).alias("_reached")
+    )
 
     def z(c: str):
         return F.coalesce(F.col(c), F.lit(0)).cast("bigint")
@@ -480,6 +498,8 @@ def model_load(spark: SparkSession, tables_dir: str) -> DataFrame:
             z("n_leaves").alias("n_leaves"),
             F.when(F.col("kind") != "logistic", F.col("max_depth")).cast("int").alias("max_depth"),
             z("_malformed").alias("_malformed"),
+            z("_reached").alias("_reached"),
+            z("num_trees").alias("_num_trees"),
         )
     )
     rows = collect_bounded(out, 10_000, "model_registry")
@@ -487,11 +507,11 @@ def model_load(spark: SparkSession, tables_dir: str) -> DataFrame:
         r["model_id"]
         for r in rows
         if (r["kind"] == "logistic" and r["n_coefficient_rows"] < r["n_classes"])
-        or (r["kind"] != "logistic" and (r["n_nodes"] == 0 or r["_malformed"] > 0))
+        or (r["kind"] != "logistic" and _lacks_nodes(r))
     ]
     if broken:
         raise ValueError(f"stored models with missing parts: {broken}")
-    return spark.createDataFrame(rows, out.schema).drop("_malformed")
+    return spark.createDataFrame(rows, out.schema).drop("_malformed", "_reached", "_num_trees")
 
 
 def save_stored_models(spark: SparkSession, tables_dir: str, base: str, overwrite: bool = False) -> list[str]:
