@@ -9,9 +9,10 @@ weighted (probability) Jaccard similarity.  Bands of registers give candidate
 buckets, and every link is verified on the whole texts.
 
 Large buckets never produce all their pairs.  First, every member is compared
-with one leader of its bucket, which joins nearly all true groups.  Only
-members of buckets that still hold several groups are then compared across
-groups, by signature in bounded blocks.
+with one leader of its bucket, which joins nearly all true groups.  Members of
+buckets that still hold several groups are then compared by signature in
+bounded blocks, and each proposes the members of other groups that agree with
+it most.  This is repeated with the grown groups until nothing new links.
 """
 
 from __future__ import annotations
@@ -37,7 +38,10 @@ REGISTERS = BANDS * BAND_REGISTERS
 LIKELY = SIMILARITY - 4 * (SIMILARITY * (1 - SIMILARITY) / REGISTERS) ** 0.5
 
 # Members of a bucket that are compared with each other in one row.
-BLOCK = 256
+BLOCK = 1024
+
+# Partners that a member proposes in each pair of blocks, those that agree most first.
+PROPOSALS = 3
 
 
 def probminhash(runs: np.ndarray, rows: np.ndarray, n_rows: int, registers: int = REGISTERS) -> np.ndarray:
@@ -94,9 +98,8 @@ def overlaps(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch([part.column("a"), part.column("b"), pa.array(similarity)], ["a", "b", "similarity"])
 
 
-def verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+def verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs (a, b) of doc_ids whose texts reach the similarity."""
-    texts = docs.select("doc_id", "text")
     left, right = texts.alias("left"), texts.alias("right")
     compared = (
         pairs.join(right, F.col("right.doc_id") == F.col("b"))
@@ -145,8 +148,10 @@ def across_groups(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             ids, groups, side = (rows.field(name).to_numpy() for name in ("doc_id", "label", "side"))
             signature = rows.field("signature").flatten().to_numpy().reshape(n, -1)
             for i in np.flatnonzero(side == side.min()):
-                others = np.flatnonzero((groups != groups[i]) & ((side > side[i]) | (ids > ids[i])))
-                likely = others[(signature[others] == signature[i]).mean(axis=1) >= LIKELY]
+                others = np.flatnonzero((groups != groups[i]) & ((side > side[i]) | (side.max() == side[i])))
+                agreed = (signature[others] == signature[i]).mean(axis=1)
+                others, agreed = others[agreed >= LIKELY], agreed[agreed >= LIKELY]
+                likely = others[np.argsort(-agreed, kind="stable")[:PROPOSALS]]
                 left.extend([ids[i]] * len(likely))
                 right.extend(ids[likely])
         ends = np.sort(np.array([left, right], np.int64).reshape(2, -1), axis=0)
@@ -202,12 +207,17 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     buckets = staged(banded.join(leaders, "bucket"), "buckets")
     to_leader = buckets.where("doc_id <> leader").select(F.col("leader").alias("a"), F.col("doc_id").alias("b")).distinct()
     to_leader = staged(to_leader, "leader_pairs")
-    links = verified(to_leader, docs)
-    labels = components(links)
-    across = cross_pairs(buckets, labels, representatives).join(to_leader, ["a", "b"], "left_anti")
-    more = verified(staged(across, "cross_pairs"), docs)
-    if not more.isEmpty():
-        labels = components(links.union(more))
+    # Merged by sorting at every size: the ids grow with the corpus and must not be broadcast.
+    shared = buckets.select("doc_id").distinct().hint("merge")
+    texts = staged(docs.select("doc_id", "text").join(shared, "doc_id", "left_semi"), "bucket_texts")
+    tested, links = to_leader, verified(to_leader, texts)
+    while True:
+        labels = components(links)
+        proposed = staged(cross_pairs(buckets, labels, representatives).join(tested, ["a", "b"], "left_anti"), "proposed_pairs")
+        more = verified(proposed, texts)
+        if more.isEmpty():
+            break
+        tested, links = tested.union(proposed), links.union(more)
     texts = copies.join(labels, copies.text_id == labels.doc_id, "left").select(
         "h1", "h2", "text_id", F.coalesce("label", "text_id").alias("group_id")
     )
