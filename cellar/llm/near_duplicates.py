@@ -12,12 +12,15 @@ Large buckets never produce all their pairs.  First, every member is compared
 with one leader of its bucket, which joins nearly all true groups.  Members of
 buckets that still hold several groups are then compared by signature in
 bounded blocks, and each proposes the members of other groups that agree with
-it most.  This is repeated with the grown groups until nothing new links.
+it most.  This is repeated with the grown groups until nothing new links.  Last,
+all likely pairs that still lie in different groups are compared, so that no
+link is lost to the short lists of proposals.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -40,7 +43,7 @@ LIKELY = SIMILARITY - 4 * (SIMILARITY * (1 - SIMILARITY) / REGISTERS) ** 0.5
 # Members of a bucket that are compared with each other in one row.
 BLOCK = 1024
 
-# Partners that a member proposes in each pair of blocks, those that agree most first.
+# Partners that a member proposes in each pair of blocks, those that agree most first, before all are compared.
 PROPOSALS = 3
 
 
@@ -139,26 +142,26 @@ def components(links: DataFrame) -> DataFrame:
             return labels
 
 
-def across_groups(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Likely pairs between different groups of one block of a bucket."""
+def across_groups(batches: Iterable[pa.RecordBatch], proposals: int | None) -> Iterator[pa.RecordBatch]:
+    """Likely pairs between different groups of one block of a bucket, for each member the best ``proposals`` or all."""
     for batch in batches:
         left, right = [], []
         for members, n in zip(batch.column("members"), batch.column("n").to_pylist(), strict=True):
             rows = members.values
             ids, groups, side = (rows.field(name).to_numpy() for name in ("doc_id", "label", "side"))
             signature = rows.field("signature").flatten().to_numpy().reshape(n, -1)
-            for i in np.flatnonzero(side == side.min()):
+            for i in np.flatnonzero(side == 0):
                 others = np.flatnonzero((groups != groups[i]) & ((side > side[i]) | (side.max() == side[i])))
                 agreed = (signature[others] == signature[i]).mean(axis=1)
                 others, agreed = others[agreed >= LIKELY], agreed[agreed >= LIKELY]
-                likely = others[np.argsort(-agreed, kind="stable")[:PROPOSALS]]
+                likely = others[np.argsort(-agreed, kind="stable")[:proposals]]
                 left.extend([ids[i]] * len(likely))
                 right.extend(ids[likely])
         ends = np.sort(np.array([left, right], np.int64).reshape(2, -1), axis=0)
         yield pa.record_batch([pa.array(ends[0]), pa.array(ends[1])], ["a", "b"])
 
 
-def cross_pairs(buckets: DataFrame, labels: DataFrame, signed: DataFrame) -> DataFrame:
+def cross_pairs(buckets: DataFrame, labels: DataFrame, signed: DataFrame, proposals: int | None) -> DataFrame:
     """Likely pairs (a, b) that share a bucket of three or more but not a group."""
     placed = buckets.where("n > 2").join(labels, "doc_id", "left").select(
         "bucket", "n", "doc_id", F.coalesce("label", "doc_id").alias("label")
@@ -178,7 +181,7 @@ def cross_pairs(buckets: DataFrame, labels: DataFrame, signed: DataFrame) -> Dat
         F.struct("doc_id", "label", (F.col("block") > F.col("other")).cast("int").alias("side"), "signature").alias("member"),
     )
     grouped = spread.groupBy("bucket", "i", "j").agg(F.collect_list("member").alias("members"), F.count(F.lit(1)).alias("n"))
-    return grouped.select("members", "n").mapInArrow(across_groups, "a long, b long").distinct()
+    return grouped.select("members", "n").mapInArrow(partial(across_groups, proposals=proposals), "a long, b long").distinct()
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
@@ -211,13 +214,18 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     shared = buckets.select("doc_id").distinct().hint("merge")
     texts = staged(docs.select("doc_id", "text").join(shared, "doc_id", "left_semi"), "bucket_texts")
     tested, links = to_leader, verified(to_leader, texts)
+    labels, proposals = components(links), PROPOSALS
     while True:
-        labels = components(links)
-        proposed = staged(cross_pairs(buckets, labels, representatives).join(tested, ["a", "b"], "left_anti"), "proposed_pairs")
+        proposed = staged(cross_pairs(buckets, labels, representatives, proposals).join(tested, ["a", "b"], "left_anti"), "proposed_pairs")
         more = verified(proposed, texts)
-        if more.isEmpty():
+        linked = not more.isEmpty()
+        if linked:
+            links = links.union(more)
+            labels = components(links)
+        if proposals is None:
             break
-        tested, links = tested.union(proposed), links.union(more)
+        tested = tested.union(proposed)
+        proposals = PROPOSALS if linked else None
     texts = copies.join(labels, copies.text_id == labels.doc_id, "left").select(
         "h1", "h2", "text_id", F.coalesce("label", "text_id").alias("group_id")
     )

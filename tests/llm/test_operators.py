@@ -152,3 +152,16 @@ def test_resampling_on_held_out_documents(spark):
     targets = docs.where("doc_id < 200").select("doc_id")
     kept = {r.document.doc_id for r in resampling.resample(docs, targets).collect()}
     assert len([i for i in kept if 200 <= i < 400]) >= 180 and not [i for i in kept if i >= 1000]
+
+
+def test_no_link_is_lost_behind_closer_strangers(spark, monkeypatch):
+    # A member's best proposals may all fail on the whole texts; the later ones must still be compared.
+    monkeypatch.setattr(near_duplicates, "PROPOSALS", 0)
+    rows = []
+    for copy in range(8):
+        text = words(5, 200)
+        text[25 * copy : 25 * copy + 3] = ["changed"] * 3
+        text[25 * ((copy + 1) % 8)] = "other"
+        rows.append((copy, " ".join(text), "a", 1))
+    found = {r.group_id for r in near_duplicates.near_duplicate_groups(spark.createDataFrame(rows, DOCS)).collect()}
+    assert found == {0}
