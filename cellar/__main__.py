@@ -16,11 +16,20 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from cellar.plans import curation, exports, model_quality, sample_profile, stored_models, training
+from cellar.plans import (
+    curation,
+    exports,
+    model_insight,
+    model_quality,
+    sample_profile,
+    sample_versions,
+    stored_models,
+    training,
+)
 from cellar.sources.storage import write_table
 from cellar.streaming import jobs as streaming
 
-JOB_MODULES = [model_quality, sample_profile, curation, exports, stored_models, training, streaming]
+JOB_MODULES = [model_quality, sample_profile, curation, exports, stored_models, training, sample_versions, model_insight, streaming]
 
 
 # Jobs whose function name differs from the job name (the plain name is taken

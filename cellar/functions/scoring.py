@@ -235,3 +235,8 @@ def score_forest(df: DataFrame, p: TreeParams, keep: list[str], columns: dict[st
     )
     out = per_tree.select(*keep, mean.alias("probability"))
     return out.select(*keep, argmax(F.col("probability")).alias("prediction"), "probability")
+
+
+def scaled_feature(p: LogisticParams, j: int) -> Column:
+    """Measurement ``j`` of a stored model, divided by its stored deviation."""
+    return _scaled(p.feature_names, p.feature_std, j, None)

@@ -9,6 +9,15 @@ from __future__ import annotations
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.tuning import CrossValidatorModel
+from pyspark.sql import SparkSession
+
+from cellar.sources.storage import exists
+
+
+def require_free(spark: SparkSession, path: str) -> None:
+    """Fail before any training when a model could not be saved at ``path`` afterwards."""
+    if exists(spark, path):
+        raise FileExistsError(f"{path} exists; ask for overwriting to replace it")
 
 
 def save_model(model, path: str, overwrite: bool = False) -> str:

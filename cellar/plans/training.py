@@ -70,11 +70,19 @@ def train_test_split(spark: SparkSession, tables_dir: str, seed: int = SEED) ->
 # ------------------------------------------------------------ single fits
 
 
+def _fit(spark: SparkSession, tables_dir: str, classifier):
+    """The chain fitted on all graded samples, which are read once and cached meanwhile."""
+    rows = _persist(graded_samples(spark, tables_dir))
+    try:
+        _require(rows, "graded samples")
+        return feature_pipeline(classifier).fit(rows)
+    finally:
+        rows.unpersist()
+
+
 def logistic_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Coefficients of scaled multinomial logistic regression on all graded samples."""
-    rows = graded_samples(spark, tables_dir)
-    _require(rows, "graded samples")
-    model = feature_pipeline(mdl.logistic()).fit(rows)
+    model = _fit(spark, tables_dir, mdl.logistic())
     return mdl.logistic_coefficients(spark, model.stages[-1])
 
 
@@ -85,9 +93,7 @@ def feature_pipeline_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     and the scaler's fitted deviations, i.e. everything needed to score with
     the stored-model scorer (``x_j / feature_std[j]``, softmax of margins).
     """
-    rows = graded_samples(spark, tables_dir)
-    _require(rows, "graded samples")
-    model = feature_pipeline(mdl.logistic()).fit(rows)
+    model = _fit(spark, tables_dir, mdl.logistic())
     std = [float(x) for x in model.stages[1].std.toArray()]
     coef = mdl.logistic_coefficients(spark, model.stages[-1])
     return coef.select(
@@ -101,28 +107,20 @@ def feature_pipeline_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def decision_tree(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Nodes of a depth-5 Gini tree fitted on scaled features of all graded samples."""
-    rows = graded_samples(spark, tables_dir)
-    _require(rows, "graded samples")
-    model = feature_pipeline(mdl.decision_tree()).fit(rows)
+    model = _fit(spark, tables_dir, mdl.decision_tree())
     nodes = mdl.tree_nodes(spark, model.stages[-1], work_dir(spark, "decision_tree"))
     return nodes.drop("tree_id")
 
 
-def _fit_forest(spark: SparkSession, tables_dir: str):
-    rows = graded_samples(spark, tables_dir)
-    _require(rows, "graded samples")
-    return feature_pipeline(mdl.random_forest()).fit(rows)
-
-
 def random_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Nodes of a 20-tree forest fitted on scaled features of all graded samples."""
-    model = _fit_forest(spark, tables_dir)
+    model = _fit(spark, tables_dir, mdl.random_forest())
     return mdl.tree_nodes(spark, model.stages[-1], work_dir(spark, "random_forest"))
 
 
 def feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 11 measurements ranked by the forest's impurity-based importance."""
-    model = _fit_forest(spark, tables_dir)
+    model = _fit(spark, tables_dir, mdl.random_forest())
     imp = model.stages[-1].featureImportances.toArray()
     order = sorted(range(len(FEATURES)), key=lambda j: (-imp[j], j))
     rank = {j: r + 1 for r, j in enumerate(order)}
@@ -288,6 +286,8 @@ def train_quality_model(
     written next to the model, and the cross-validated model is saved
     (failing on an existing path unless ``overwrite``).
     """
+    if model_path and not overwrite:
+        store.require_free(spark, model_path)
     run = work_dir(spark, "train_quality_model")
     parsed = xp.ingest_exports(read_table(spark, tables_dir, CSV_LINES), f"{run}/parsed", role="training")
     good = xp.read_ingested(spark, parsed, "good").select(*xp.INGEST_COLUMNS)
@@ -310,6 +310,8 @@ def train_save_reload_score(
     spark: SparkSession, tables_dir: str, model_path: str | None = None, overwrite: bool = False
 ) -> DataFrame:
     """Train, save, reload, and score the validation set with both copies."""
+    if model_path and not overwrite:
+        store.require_free(spark, model_path)
     rows = _persist(graded_samples(spark, tables_dir))
     try:
         n_train = rows.count()

@@ -37,3 +37,14 @@ def round_trip(spark: SparkSession, df: DataFrame, uri: str, overwrite: bool = F
     """Write ``df`` to ``uri`` and return the table read back from it."""
     write_table(df, uri, overwrite=overwrite)
     return read_table_uri(spark, uri)
+
+
+def qualified(spark: SparkSession, uri: str) -> str:
+    """``uri`` with its scheme, as Spark reports the paths of files."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(uri)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(path).toString()
+
+
+def exists(spark: SparkSession, uri: str) -> bool:
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(uri)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
