@@ -9,18 +9,16 @@ weighted (probability) Jaccard similarity.  Bands of registers give candidate
 buckets, and every link is verified on the whole texts.
 
 Large buckets never produce all their pairs.  First, every member is compared
-with one leader of its bucket, which joins nearly all true groups.  Members of
-buckets that still hold several groups are then compared by signature in
-bounded blocks, and each proposes the members of other groups that agree with
-it most.  This is repeated with the grown groups until nothing new links.  Last,
-all likely pairs that still lie in different groups are compared, so that no
-link is lost to the short lists of proposals.
+with one leader of its bucket, which joins nearly all true groups.  Buckets that
+still hold several groups are then cut into bounded blocks.  Every pair of
+blocks is compared by signature, and the texts of members with a likely partner
+in another group are compared inside the same task, which returns only links
+that join groups.  So every likely pair is settled, but none is written out.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -40,11 +38,9 @@ REGISTERS = BANDS * BAND_REGISTERS
 # Cross-group pairs are verified from this share of equal registers: four standard deviations below SIMILARITY.
 LIKELY = SIMILARITY - 4 * (SIMILARITY * (1 - SIMILARITY) / REGISTERS) ** 0.5
 
-# Members of a bucket that are compared with each other in one row.
+# Members of a bucket, and words of their texts, that make up one block on average.
 BLOCK = 1024
-
-# Partners that a member proposes in each pair of blocks, those that agree most first, before all are compared.
-PROPOSALS = 3
+BLOCK_WORDS = 2_000_000
 
 
 def probminhash(runs: np.ndarray, rows: np.ndarray, n_rows: int, registers: int = REGISTERS) -> np.ndarray:
@@ -80,7 +76,8 @@ def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             column = pa.ListArray.from_arrays(
                 np.arange(0, signature.size + 1, REGISTERS, dtype=np.int32), pa.array(signature.reshape(-1))
             )
-            yield pa.record_batch([*part.drop_columns(["words"]).columns, column], ["doc_id", "h1", "h2", "signature"])
+            rest = part.drop_columns(["words"])
+            yield pa.record_batch([*rest.columns, column], [*rest.schema.names, "signature"])
 
 
 def overlaps(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -110,7 +107,7 @@ def verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
         .select("a", "b", word_hashes(F.col("left.text")).alias("words_a"), word_hashes(F.col("right.text")).alias("words_b"))
         .mapInArrow(overlaps, "a long, b long, similarity double")
     )
-    return staged(compared.where(F.col("similarity") >= SIMILARITY), "verified_links")
+    return staged(compared.where(F.col("similarity") >= SIMILARITY).select("a", "b"), "verified_links")
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -142,46 +139,81 @@ def components(links: DataFrame) -> DataFrame:
             return labels
 
 
-def across_groups(batches: Iterable[pa.RecordBatch], proposals: int | None) -> Iterator[pa.RecordBatch]:
-    """Likely pairs between different groups of one block of a bucket, for each member the best ``proposals`` or all."""
-    for batch in batches:
-        left, right = [], []
-        for members, n in zip(batch.column("members"), batch.column("n").to_pylist(), strict=True):
-            rows = members.values
-            ids, groups, side = (rows.field(name).to_numpy() for name in ("doc_id", "label", "side"))
-            signature = rows.field("signature").flatten().to_numpy().reshape(n, -1)
-            for i in np.flatnonzero(side == 0):
-                others = np.flatnonzero((groups != groups[i]) & ((side > side[i]) | (side.max() == side[i])))
-                agreed = (signature[others] == signature[i]).mean(axis=1)
-                others, agreed = others[agreed >= LIKELY], agreed[agreed >= LIKELY]
-                likely = others[np.argsort(-agreed, kind="stable")[:proposals]]
-                left.extend([ids[i]] * len(likely))
-                right.extend(ids[likely])
-        ends = np.sort(np.array([left, right], np.int64).reshape(2, -1), axis=0)
-        yield pa.record_batch([pa.array(ends[0]), pa.array(ends[1])], ["a", "b"])
-
-
-def cross_pairs(buckets: DataFrame, labels: DataFrame, signed: DataFrame, proposals: int | None) -> DataFrame:
-    """Likely pairs (a, b) that share a bucket of three or more but not a group."""
-    placed = buckets.where("n > 2").join(labels, "doc_id", "left").select(
-        "bucket", "n", "doc_id", F.coalesce("label", "doc_id").alias("label")
-    )
-    placed = staged(placed, "placed_members")
+def likely_partners(block: pa.Table, groups: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Members of a pair of blocks with their likely partners in other groups.
+
+    ``groups`` may change between two steps.  A pair that shares several buckets
+    is only likely in that of its first common band.
+    """
+    side = block["side"].to_numpy()
+    signature = block["signature"].combine_chunks().flatten().to_numpy().reshape(len(side), REGISTERS)
+    band, place, one_block = block["band"][0].as_py(), np.arange(len(side)), side.min() == side.max()
+    for i in np.flatnonzero(side == side.min()):
+        others = np.flatnonzero((groups != groups[i]) & ((place > i) if one_block else (side > side[i])))
+        same = signature[others] == signature[i]
+        likely = same.mean(axis=1) >= LIKELY
+        others, same = others[likely], same[likely]
+        others = others[same.reshape(-1, BANDS, BAND_REGISTERS).all(axis=2).argmax(axis=1) == band]
+        if len(others):
+            yield i, others
+
+
+def with_likely_partner(block: pa.Table) -> pa.Table:
+    """The members that are in a likely pair between different groups."""
+    chosen = np.zeros(block.num_rows, bool)
+    for i, others in likely_partners(block, block["label"].to_numpy()):
+        chosen[i] = chosen[others] = True
+    return block.filter(pa.array(chosen))
+
+
+def joining_links(block: pa.Table) -> pa.Table:
+    """Links (a, b) of similarity ``SIMILARITY`` or more that join the groups of a pair of blocks, one for each join."""
+    ids, groups = block["doc_id"].to_numpy(), block["label"].to_numpy().copy()
+    texts = []
+    for batch in block.select(["words"]).combine_chunks().to_batches():
+        for part, words, bounds in slices(batch, "words"):
+            runs, rows = ngrams(words, bounds, RUN_WORDS)
+            order = np.argsort(rows, kind="stable")
+            ends = np.searchsorted(rows[order], np.arange(1, part.num_rows))
+            texts.extend(np.unique(own) for own in np.split(runs[order], ends))
+    left, right = [], []
+    for i, others in likely_partners(block, groups):
+        for other in others:
+            if groups[other] == groups[i]:
+                continue
+            common = len(np.intersect1d(texts[i], texts[other], assume_unique=True))
+            if common >= SIMILARITY * (len(texts[i]) + len(texts[other]) - common):
+                left.append(min(ids[i], ids[other]))
+                right.append(max(ids[i], ids[other]))
+                groups[groups == groups[other]] = groups[i]
+    return pa.table({"a": pa.array(left, pa.int64()), "b": pa.array(right, pa.int64())})
+
+
+def links_across_groups(buckets: DataFrame, labels: DataFrame, signed: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links (a, b) that join different groups, from all likely pairs in buckets of three or more."""
+    placed = buckets.where("n > 2").join(labels, "doc_id", "left").withColumn("label", F.coalesce("label", "doc_id"))
+    placed = staged(placed.select("bucket", "band", "n", "n_words", "doc_id", "label"), "placed_members")
     mixed_buckets = (
         placed.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low <> high")
     )
-    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
+    blocks = F.greatest(F.ceil(F.col("n") / BLOCK), F.ceil(F.col("n_words") / BLOCK_WORDS)).cast("int")
     block = F.pmod(F.xxhash64("doc_id"), blocks).cast("int")
     members = placed.join(mixed_buckets, "bucket", "left_semi").join(signed, "doc_id").withColumn("block", block)
     # A member meets every block of its bucket: pair (i, j) of blocks holds i as side 0 and j as side 1.
     spread = members.withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1))).select(
         "bucket",
+        "band",
         F.least("block", "other").alias("i"),
         F.greatest("block", "other").alias("j"),
-        F.struct("doc_id", "label", (F.col("block") > F.col("other")).cast("int").alias("side"), "signature").alias("member"),
+        (F.col("block") > F.col("other")).cast("int").alias("side"),
+        "doc_id",
+        "label",
+        "signature",
     )
-    grouped = spread.groupBy("bucket", "i", "j").agg(F.collect_list("member").alias("members"), F.count(F.lit(1)).alias("n"))
-    return grouped.select("members", "n").mapInArrow(partial(across_groups, proposals=proposals), "a long, b long").distinct()
+    pair = ["bucket", "band", "i", "j"]
+    likely = staged(spread.groupBy(pair).applyInArrow(with_likely_partner, spread.schema), "likely_members")
+    compared = likely.join(texts, "doc_id").withColumn("words", word_hashes(F.col("text"))).drop("text")
+    return staged(compared.groupBy(pair).applyInArrow(joining_links, "a long, b long").distinct(), "joining_links")
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
@@ -195,37 +227,33 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """
     words = docs.where("text IS NOT NULL AND doc_id IS NOT NULL").select(
         "doc_id", F.xxhash64("text").alias("h1"), F.xxhash64("text", F.lit(1)).alias("h2"), word_hashes(F.col("text")).alias("words")
-    )
-    signed = staged(words.mapInArrow(sign, "doc_id long, h1 long, h2 long, signature array<int>"), "signatures")
+    ).withColumn("n_words", F.size("words"))
+    signed = staged(words.mapInArrow(sign, "doc_id long, h1 long, h2 long, n_words int, signature array<int>"), "signatures")
     copies = staged(signed.groupBy("h1", "h2").agg(F.min("doc_id").alias("text_id")), "equal_texts")
     worded = signed.where(F.exists("signature", lambda register: register != 0))
     first = copies.withColumnRenamed("text_id", "doc_id")
-    representatives = worded.join(first, ["h1", "h2", "doc_id"], "left_semi").select("doc_id", "signature")
+    representatives = worded.join(first, ["h1", "h2", "doc_id"], "left_semi").select("doc_id", "n_words", "signature")
     bands = F.transform(
         F.sequence(F.lit(0), F.lit(BANDS - 1)),
         lambda band: F.xxhash64(band, F.slice("signature", band * BAND_REGISTERS + 1, F.lit(BAND_REGISTERS))),
     )
-    banded = staged(representatives.select("doc_id", F.explode(bands).alias("bucket")), "bands")
-    leaders = banded.groupBy("bucket").agg(F.min("doc_id").alias("leader"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    buckets = staged(banded.join(leaders, "bucket"), "buckets")
+    banded = staged(representatives.select("doc_id", "n_words", F.posexplode(bands).alias("band", "bucket")), "bands")
+    leaders = (
+        banded.groupBy("bucket", "band")
+        .agg(F.min("doc_id").alias("leader"), F.count(F.lit(1)).alias("n"), F.sum("n_words").alias("n_words"))
+        .where("n > 1")
+    )
+    buckets = staged(banded.drop("n_words").join(leaders, ["bucket", "band"]), "buckets")
     to_leader = buckets.where("doc_id <> leader").select(F.col("leader").alias("a"), F.col("doc_id").alias("b")).distinct()
     to_leader = staged(to_leader, "leader_pairs")
     # Merged by sorting at every size: the ids grow with the corpus and must not be broadcast.
     shared = buckets.select("doc_id").distinct().hint("merge")
     texts = staged(docs.select("doc_id", "text").join(shared, "doc_id", "left_semi"), "bucket_texts")
-    tested, links = to_leader, verified(to_leader, texts)
-    labels, proposals = components(links), PROPOSALS
-    while True:
-        proposed = staged(cross_pairs(buckets, labels, representatives, proposals).join(tested, ["a", "b"], "left_anti"), "proposed_pairs")
-        more = verified(proposed, texts)
-        linked = not more.isEmpty()
-        if linked:
-            links = links.union(more)
-            labels = components(links)
-        if proposals is None:
-            break
-        tested = tested.union(proposed)
-        proposals = PROPOSALS if linked else None
+    links = verified(to_leader, texts)
+    labels = components(links)
+    more = links_across_groups(buckets, labels, representatives.select("doc_id", "signature"), texts)
+    if not more.isEmpty():
+        labels = components(links.union(more))
     texts = copies.join(labels, copies.text_id == labels.doc_id, "left").select(
         "h1", "h2", "text_id", F.coalesce("label", "text_id").alias("group_id")
     )

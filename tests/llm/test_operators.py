@@ -110,7 +110,9 @@ def test_neighbours_recall_and_ties(spark):
     assert len(found) == 60 and all(len(near) == 20 for near in found.values()) and hits >= 0.9 * 1200
 
 
-def test_near_duplicates_match_brute_force(spark):
+@pytest.mark.parametrize("block", [2, 1024])
+def test_near_duplicates_match_brute_force(spark, monkeypatch, block):
+    monkeypatch.setattr(near_duplicates, "BLOCK", block)
     rows = []
     for group in range(12):
         base = words(group, 120)
@@ -154,9 +156,9 @@ def test_resampling_on_held_out_documents(spark):
     assert len([i for i in kept if 200 <= i < 400]) >= 180 and not [i for i in kept if i >= 1000]
 
 
-def test_no_link_is_lost_behind_closer_strangers(spark, monkeypatch):
-    # A member's best proposals may all fail on the whole texts; the later ones must still be compared.
-    monkeypatch.setattr(near_duplicates, "PROPOSALS", 0)
+def test_blocks_join_what_leaders_left_apart(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK", 3)
+    monkeypatch.setattr(near_duplicates, "verified", lambda pairs, texts: pairs.limit(0))
     rows = []
     for copy in range(8):
         text = words(5, 200)
