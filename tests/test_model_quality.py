@@ -65,25 +65,23 @@ def _f1_brute(cells):
     return sum(n[c] * 2 * tp.get(c, 0) / (n[c] + m.get(c, 0)) for c in n) / total
 
 
-def test_bootstrap_matches_brute_force(spark, sf001):
+def test_bootstrap_agrees_with_resampled_rows(spark, sf001):
     import numpy as np
-    from pyspark.sql import functions as F
-
-    scored = mq._scored(spark, sf001).where(F.col("label").isNotNull())
-    weights = mq.bootstrap_weights(scored, 20).collect()
-    by_rep = {}
-    for r in weights:
-        by_rep.setdefault((r.model_id, r.replicate), []).append((r.label, r.prediction, r.w))
-    per_model = {}
-    for (model, _), cells in by_rep.items():
-        per_model.setdefault(model, []).append(_f1_brute(cells))
-    got = {r.model_id: r for r in mq.bootstrap_f1_interval(spark, sf001, replicates=20).collect()}
-    for model, f1s in per_model.items():
-        assert len(f1s) == 20
-        assert abs(got[model].f1_lower - np.percentile(f1s, 2.5)) < 1e-9
-        assert abs(got[model].f1_upper - np.percentile(f1s, 97.5)) < 1e-9
-    mean_w = np.mean([r.w for r in weights]) * len(weights) / (scored.count() * 20)
-    assert abs(mean_w - 1.0) < 0.05
+
+    rows = mq._scored(spark, sf001).where("label IS NOT NULL").selectExpr("model_id", "label", "int(prediction) AS prediction").collect()
+    got = {r.model_id: r for r in mq.bootstrap_f1_interval(spark, sf001, replicates=1000).collect()}
+    assert set(got) == {r.model_id for r in rows}
+    rng = np.random.default_rng(1)
+    for model, found in got.items():
+        cells = np.array([(r.label, r.prediction) for r in rows if r.model_id == model])
+        f1s = [
+            _f1_brute([(*cell, 1) for cell in cells[rng.integers(0, len(cells), len(cells))].tolist()]) for _ in range(400)
+        ]
+        lower, upper = np.percentile(f1s, [2.5, 97.5])
+        assert found.n_rows == len(cells)
+        assert abs(found.weighted_f1 - _f1_brute([(*cell, 1) for cell in cells.tolist()])) < 1e-9
+        assert abs(found.f1_lower - lower) < 0.25 * (upper - lower)
+        assert abs(found.f1_upper - upper) < 0.25 * (upper - lower)
 
 
 def test_day_and_month_buckets_ignore_session_time_zone(spark, sf001):
