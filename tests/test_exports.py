@@ -49,3 +49,25 @@ def test_numbers_beyond_64_bits_are_no_integers(spark):
     assert [r[0] for r in df.select(is_int32(df.v)).collect()] == [True, False, False, False]
     lines = spark.createDataFrame([("f", 1, "a;b\r\r")], "file_path string, line_no int, line string")
     assert export_lines(lines).first().text == "a;b\r"
+
+
+def test_large_file_is_spread_over_tasks(spark, monkeypatch):
+    from pyspark.sql import functions as F
+
+    from cellar.sources import exports
+
+    monkeypatch.setattr(exports, "BLOCK_LINES", 10)
+    rows = [("big", n, "a;b" if n == 1 else "1;2") for n in range(1, 401)] + [("small", 1, "c"), ("small", 2, "3")]
+    lines = exports.export_lines(spark.createDataFrame(rows, "file_path string, line_no int, line string"))
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        joined = exports.with_headers(lines, exports.export_headers(lines))
+        found = joined.select("file_path", "line_no", "header_text", F.spark_partition_id().alias("task")).collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert sorted(r[:3] for r in found) == [("big", n, "a;b") for n in range(2, 401)] + [("small", 2, "c")]
+    assert len({r.task for r in found if r.file_path == "big"}) > 2
