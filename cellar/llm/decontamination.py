@@ -1,17 +1,19 @@
 """Find documents that hold benchmark items, also when reworded.
 
-Documents are read in passages of words.  A randomised singular value
-decomposition of their TF-IDF vectors, summed over the whole corpus, gives a
-latent space of the benchmark's vocabulary.  Passages near an item by cosine in
-that space are candidates; each is checked by the longest common subsequence of
-words with the item, and a looser match must also hold the item's answer (its
-last sentence).
+Documents are read in passages of words.  The benchmark is dealt into groups of
+items, few enough for the dimensions of one latent space.  A randomised singular
+value decomposition of the passages' TF-IDF vectors, summed over the whole
+corpus, gives the latent space of each group's vocabulary.  Passages near an
+item by cosine in that space are candidates; each is checked by the longest
+common subsequence of words with the item, and a looser match must also hold the
+item's answer (its last sentence).
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +26,11 @@ from cellar.sources.tables import read_table
 
 MAX_ITEMS = 100_000
 
+# Items that share a latent space at most; with more, its dimensions hold too little of each item.
+GROUP_ITEMS = 256
+# Items looked for in one reading of the corpus; bounds the memory of a task.
+PORTION_ITEMS = 4096
+
 # Words between the starts of neighbouring passages, and such steps in a passage.
 STEP_WORDS = 16
 PASSAGE_STEPS = 4
@@ -51,6 +58,41 @@ class Item:
     answer: list[int]
 
 
+@dataclass
+class Group:
+    """Items with a latent space of their own."""
+
+    items: list[Item]
+    # Place among the group's terms of every word of the vocabulary, -1 for words that tell nothing about its items.
+    place: np.ndarray
+    # Inverse passage frequency of the group's terms.
+    weight: np.ndarray
+
+    def known(self, at: np.ndarray, term: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Of words at some positions, those that are terms of the group."""
+        own = self.place[term]
+        telling = own >= 0
+        return at[telling], own[telling]
+
+    def item_terms(self, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        unit = np.repeat(np.arange(len(self.items)), [len(item.words) for item in self.items])
+        return self.known(unit, np.searchsorted(vocabulary, all_words(self.items)))
+
+
+def all_words(items: list[Item]) -> np.ndarray:
+    return np.array([word for item in items for word in item.words], np.int64).view(np.uint64)
+
+
+def portions(items: list[Item]) -> Iterator[list[Item]]:
+    """Items in portions of about PORTION_ITEMS; what has one id stays together."""
+    items = sorted(items, key=lambda item: item.item_id)
+    start = 0
+    for at in range(1, len(items) + 1):
+        if at == len(items) or (at - start >= PORTION_ITEMS and items[at].item_id != items[at - 1].item_id):
+            yield items[start:at]
+            start = at
+
+
 def benchmark_passages(benchmark: DataFrame) -> list[Item]:
     """Items as word hashes; a long item is cut into passages that are looked for one by one."""
     last_sentence = F.regexp_extract(F.trim("text"), r"([^.!?\n]+[.!?]*)\s*$", 1)
@@ -122,16 +164,17 @@ def places(words: list[int]) -> dict[int, int]:
     return masks
 
 
-def term_weights(texts: DataFrame, vocabulary: np.ndarray, items: list[Item]) -> tuple[np.ndarray, int]:
-    """Inverse passage frequency of each term over the whole corpus (0 for common terms), and the passages."""
+def passage_counts(texts: DataFrame, vocabulary: np.ndarray) -> np.ndarray:
+    """In how many passages of the corpus each word is found, and last the number of passages."""
+    height = max(1, min(4096, 2**26 // len(vocabulary)))
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = np.zeros(len(vocabulary) + 1, np.int64)
         for batch in batches:
-            for _, words, bounds in slices(batch, "words"):
-                for start in range(0, len(words), 4096 * PASSAGE_WORDS):
-                    at, term = known_words(vocabulary, words[start : start + 4096 * PASSAGE_WORDS])
-                    held = np.zeros((4096, len(vocabulary)), bool)
+            for _, words, _ in slices(batch, "words"):
+                for start in range(0, len(words), height * PASSAGE_WORDS):
+                    at, term = known_words(vocabulary, words[start : start + height * PASSAGE_WORDS])
+                    held = np.zeros((height, len(vocabulary)), bool)
                     held[at // PASSAGE_WORDS, term] = True
                     found[:-1] += np.count_nonzero(held, axis=0)
                 found[-1] += -(-len(words) // PASSAGE_WORDS)
@@ -140,38 +183,51 @@ def term_weights(texts: DataFrame, vocabulary: np.ndarray, items: list[Item]) ->
     counted = texts.mapInArrow(count, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).toArrow()
     n = np.zeros(len(vocabulary) + 1)
     n[counted["term"].to_numpy()] = counted["n"].to_numpy()
-    weight = np.log((1 + n[-1]) / (1 + n[:-1]))
-    telling = n[:-1] <= COMMON_SHARE * n[-1]
-    for item in items:
-        own = np.searchsorted(vocabulary, np.unique(np.array(item.words, np.int64)).view(np.uint64))
-        telling[own[np.argsort(n[own], kind="stable")[:RAREST_WORDS]]] = True
-    return np.where(telling, np.maximum(weight, 1e-3), 0), int(n[-1])
+    return n
+
 
+def item_groups(items: list[Item], vocabulary: np.ndarray, n: np.ndarray) -> list[Group]:
+    """Deal items into groups of equal size and choose the terms of each; ``n`` is from ``passage_counts``."""
+    weight = np.maximum(np.log((1 + n[-1]) / (1 + n[:-1])), 1e-3)
+    count = -(-len(items) // GROUP_ITEMS)
+    groups = []
+    for k in range(count):
+        some = items[len(items) * k // count : len(items) * (k + 1) // count]
+        telling = np.zeros(len(vocabulary), bool)
+        own = np.searchsorted(vocabulary, all_words(some))
+        telling[own] = n[own] <= COMMON_SHARE * n[-1]
+        for item in some:
+            own = np.searchsorted(vocabulary, np.unique(all_words([item])))
+            telling[own[np.argsort(n[own], kind="stable")[:RAREST_WORDS]]] = True
+        groups.append(Group(some, np.where(telling, np.cumsum(telling) - 1, -1), weight[telling]))
+    return groups
 
-def latent_space(texts: DataFrame, vocabulary: np.ndarray, weight: np.ndarray, items: list[Item], n_passages: int) -> np.ndarray:
-    """Right singular vectors (terms x RANK) of all TF-IDF passages, the corpus's and the benchmark's.
+
+def latent_spaces(texts: DataFrame, vocabulary: np.ndarray, groups: list[Group], n_passages: int) -> list[np.ndarray]:
+    """Per group the right singular vectors (terms x RANK) of all TF-IDF passages, the corpus's and the group's.
 
     Every task multiplies its own passages with the same random probes; the sum
     of the products is all that is needed for the decomposition.  Benchmark
     passages are weighted to count as much as the corpus together.
     """
-    width = min(RANK + EXTRA_RANK, len(vocabulary))
-    parts = [range(at, min(at + 16, width)) for at in range(0, width, 16)]
-    probes = np.random.default_rng(0).normal(size=(len(vocabulary), width)).astype(np.float32)
-    sent = texts.sparkSession.sparkContext.broadcast((vocabulary, weight, probes))
+    width = RANK + EXTRA_RANK
+    # The terms of all groups lie one after the other.
+    ends = np.cumsum([0, *(len(group.weight) for group in groups)])
+    probes = np.random.default_rng(0).normal(size=(ends[-1], width)).astype(np.float32)
+    sent = texts.sparkSession.sparkContext.broadcast((vocabulary, groups, probes))
 
     def project(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary, weight, probes = sent.value
+        vocabulary, groups, probes = sent.value
         total = np.zeros_like(probes)
         for batch in batches:
             for _, words, _ in slices(batch, "words"):
-                at, term = known_words(vocabulary, words)
-                telling = weight[term] > 0
-                total += gram_times(*tf_idf(at[telling] // PASSAGE_WORDS, term[telling], weight), probes)
+                known = known_words(vocabulary, words)
+                for group, start, end in zip(groups, ends[:-1], ends[1:], strict=True):
+                    at, term = group.known(*known)
+                    total[start:end] += gram_times(*tf_idf(at // PASSAGE_WORDS, term, group.weight), probes[start:end])
         term = np.flatnonzero(total.any(axis=1))
-        for k, part in enumerate(parts):
-            values = np.zeros((len(term), 16), np.float32)
-            values[:, : len(part)] = total[term][:, part.start : part.stop]
+        for k in range(width // 16):
+            values = total[term, k * 16 : k * 16 + 16]
             yield pa.record_batch(
                 [pa.array(term), pa.array(np.full(len(term), k, np.int32)), *map(pa.array, values.T.copy())],
                 ["term", "part", *(f"v{i}" for i in range(16))],
@@ -180,27 +236,22 @@ def latent_space(texts: DataFrame, vocabulary: np.ndarray, weight: np.ndarray, i
     names = [f"v{i}" for i in range(16)]
     products = texts.mapInArrow(project, "term long, part int, " + ", ".join(f"{name} float" for name in names))
     summed = products.groupBy("term", "part").agg(*(F.sum(name).alias(name) for name in names)).toArrow()
-    image = np.zeros((len(vocabulary), len(parts) * 16))
+    images = np.zeros((ends[-1], width))
     term, part = summed["term"].to_numpy(), summed["part"].to_numpy()
     for i, name in enumerate(names):
-        image[term, part * 16 + i] = summed[name].to_numpy()
-    image = image[:, :width]
-    unit, own = item_terms(items, vocabulary, weight)
-    image += max(n_passages, 1) / max(len(items), 1) * gram_times(*tf_idf(unit, own, weight), probes.astype(np.float64))
-    # Nystrom form of the randomised decomposition: one pass over the corpus gives the singular vectors.
-    core = probes.T.astype(np.float64) @ image
-    values, vectors = np.linalg.eigh((core + core.T) / 2)
-    sound = values > values.max(initial=0) * 1e-7
-    left, _, _ = np.linalg.svd(image @ (vectors[:, sound] / np.sqrt(values[sound])), full_matrices=False)
-    return left[:, :RANK].astype(np.float32)
-
-
-def item_terms(items: list[Item], vocabulary: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    unit = np.repeat(np.arange(len(items)), [len(item.words) for item in items])
-    words = np.array([word for item in items for word in item.words], np.int64).view(np.uint64)
-    term = np.searchsorted(vocabulary, words)
-    telling = weight[term] > 0
-    return unit[telling], term[telling]
+        images[term, part * 16 + i] = summed[name].to_numpy()
+    spaces = []
+    for group, start, end in zip(groups, ends[:-1], ends[1:], strict=True):
+        own_probes = probes[start:end, : end - start].astype(np.float64)
+        image = images[start:end, : end - start]
+        image += max(n_passages, 1) / len(group.items) * gram_times(*tf_idf(*group.item_terms(vocabulary), group.weight), own_probes)
+        # Nystrom form of the randomised decomposition: one pass over the corpus gives the singular vectors.
+        core = own_probes.T @ image
+        values, vectors = np.linalg.eigh((core + core.T) / 2)
+        sound = values > values.max(initial=0) * 1e-7
+        left, _, _ = np.linalg.svd(image @ (vectors[:, sound] / np.sqrt(values[sound])), full_matrices=False)
+        spaces.append(left[:, :RANK].astype(np.float32))
+    return spaces
 
 
 def unit_rows(values: np.ndarray) -> np.ndarray:
@@ -219,53 +270,57 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     items = [item for item in benchmark_passages(benchmark) if item.words]
     if not items:
         return spark.createDataFrame([], schema)
-    vocabulary = np.unique(np.array([word for item in items for word in item.words], np.int64).view(np.uint64))
     texts = docs.select("doc_id", word_hashes(F.col("text")).alias("words"))
-    weight, n_passages = term_weights(texts.select("words"), vocabulary, items)
-    space = latent_space(texts.select("words"), vocabulary, weight, items, n_passages)
-    # The last column adds up to a passage's squared length in the full space, so that a passage
-    # which the latent space hardly represents is near nothing.
-    terms = np.c_[space * weight[:, None], weight**2].astype(np.float32)
-    latent = np.zeros((len(items), space.shape[1]), np.float32)
-    unit, own = item_terms(items, vocabulary, weight)
-    np.add.at(latent, unit, terms[own, :-1])
-    sent = spark.sparkContext.broadcast((vocabulary, weight > 0, terms, unit_rows(latent), items))
+    return reduce(DataFrame.union, (find_items(texts, portion, schema) for portion in portions(items)))
+
+
+def find_items(texts: DataFrame, items: list[Item], schema: str) -> DataFrame:
+    """Rows of ``find_leaks`` for some items; ``texts`` has doc_id and words."""
+    vocabulary = np.unique(all_words(items))
+    n = passage_counts(texts.select("words"), vocabulary)
+    groups = item_groups(items, vocabulary, n)
+    spaces = []
+    for group, space in zip(groups, latent_spaces(texts.select("words"), vocabulary, groups, int(n[-1])), strict=True):
+        # The last column adds up to a passage's squared length in the full space, so that a passage
+        # which the latent space hardly represents is near nothing.
+        terms = np.c_[space * group.weight[:, None], group.weight**2].astype(np.float32)
+        latent = np.zeros((len(group.items), space.shape[1]), np.float32)
+        unit, own = group.item_terms(vocabulary)
+        np.add.at(latent, unit, terms[own, :-1])
+        spaces.append((group, terms, unit_rows(latent)))
+    sent = texts.sparkSession.sparkContext.broadcast((vocabulary, spaces))
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary, telling, terms, latent, items = sent.value
-        masks = [(places(item.words), places(item.answer)) for item in items]
+        vocabulary, spaces = sent.value
+        masks = [[(places(item.words), places(item.answer)) for item in group.items] for group, _, _ in spaces]
         for batch in batches:
             found = []
             for part, words, bounds in slices(batch, "words"):
-                at, term = known_words(vocabulary, words)
-                at, term = at[telling[term]], term[telling[term]]
-                if not len(at):
-                    continue
+                known = known_words(vocabulary, words)
                 first_step, row_of_step = steps_of(bounds)
-                row = np.searchsorted(bounds, at, side="right") - 1
-                step = first_step[row] + (at - bounds[row]) // STEP_WORDS
-                starts = np.flatnonzero(np.r_[True, np.diff(step) > 0])
-                sums = np.zeros((len(row_of_step) + PASSAGE_STEPS, terms.shape[1]), np.float32)
-                sums[step[starts]] = np.add.reduceat(terms[term], starts, axis=0)
-                passages = sums[:-PASSAGE_STEPS].copy()
-                for k in range(1, PASSAGE_STEPS):
-                    same = np.flatnonzero(row_of_step[k:] == row_of_step[:-k]) if k < len(row_of_step) else []
-                    passages[same] += sums[k:][same]
-                filled = np.flatnonzero(passages.any(axis=1))
-                for some in np.array_split(filled, len(filled) // 20_000 + 1):
-                    cosine = passages[some, :-1] / np.sqrt(passages[some, -1:]) @ latent.T
-                    for i, j in zip(*np.nonzero(cosine >= COSINE), strict=True):
-                        owner = row_of_step[some[i]]
-                        start = bounds[owner] + (some[i] - first_step[owner]) * STEP_WORDS
-                        region = words[max(bounds[owner], start - STEP_WORDS) : min(bounds[owner + 1], start + PASSAGE_WORDS + STEP_WORDS)]
-                        region = region.view(np.int64).tolist()
-                        item, (whole, answer) = items[j], masks[j]
-                        shared = common_length(whole, len(item.words), region) / len(item.words)
-                        if shared < REWORDED:
-                            continue
-                        answered = common_length(answer, len(item.answer), region) / len(item.answer) if item.answer else 0.0
-                        if shared >= VERBATIM or answered >= ANSWER:
-                            found.append((part["doc_id"][int(owner)].as_py(), item.item_id, float(cosine[i, j]), shared, answered))
+                for (group, terms, latent), group_masks in zip(spaces, masks, strict=True):
+                    at, term = group.known(*known)
+                    if not len(at):
+                        continue
+                    row = np.searchsorted(bounds, at, side="right") - 1
+                    step = first_step[row] + (at - bounds[row]) // STEP_WORDS
+                    starts = np.flatnonzero(np.r_[True, np.diff(step) > 0])
+                    sums = np.zeros((len(row_of_step) + PASSAGE_STEPS, terms.shape[1]), np.float32)
+                    sums[step[starts]] = np.add.reduceat(terms[term], starts, axis=0)
+                    passages = sums[:-PASSAGE_STEPS].copy()
+                    for k in range(1, PASSAGE_STEPS):
+                        same = np.flatnonzero(row_of_step[k:] == row_of_step[:-k]) if k < len(row_of_step) else []
+                        passages[same] += sums[k:][same]
+                    filled = np.flatnonzero(passages.any(axis=1))
+                    for some in np.array_split(filled, len(filled) // 20_000 + 1):
+                        cosine = passages[some, :-1] / np.sqrt(passages[some, -1:]) @ latent.T
+                        for i, j in zip(*np.nonzero(cosine >= COSINE), strict=True):
+                            owner = row_of_step[some[i]]
+                            start = bounds[owner] + (some[i] - first_step[owner]) * STEP_WORDS
+                            region = words[max(bounds[owner], start - STEP_WORDS) : min(bounds[owner + 1], start + PASSAGE_WORDS + STEP_WORDS)]
+                            shares = shares_in_order(group.items[j], group_masks[j], region.view(np.int64).tolist())
+                            if shares:
+                                found.append((part["doc_id"][int(owner)].as_py(), group.items[j].item_id, float(cosine[i, j]), *shares))
             yield pa.RecordBatch.from_pylist(
                 [dict(zip(("doc_id", "item_id", "cosine", "shared", "answer_shared"), row, strict=True)) for row in best_per_item(found)],
                 pa.schema([("doc_id", pa.int64()), ("item_id", pa.int64()), *((name, pa.float64()) for name in ("cosine", "shared", "answer_shared"))]),
@@ -274,6 +329,15 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     return texts.mapInArrow(search, schema)
 
 
+def shares_in_order(item: Item, masks: tuple[dict[int, int], dict[int, int]], region: list[int]) -> tuple[float, float] | None:
+    """Shares of the item's words and of its answer's that a region holds in order; None if it does not hold the item."""
+    shared = common_length(masks[0], len(item.words), region) / len(item.words)
+    if shared < REWORDED:
+        return None
+    answered = common_length(masks[1], len(item.answer), region) / len(item.answer) if item.answer else 0.0
+    return (shared, answered) if shared >= VERBATIM or answered >= ANSWER else None
+
+
 def best_per_item(found: list[tuple]) -> list[tuple]:
     """Of overlapping passages that hold the same item, the one that shares most with it."""
     best: dict[tuple, tuple] = {}

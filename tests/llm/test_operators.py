@@ -147,6 +147,14 @@ def test_leaks_are_found_and_clean_documents_left(spark):
     assert found == {(i, i) for i in range(0, 20, 2)}
 
 
+def test_exact_copies_are_found_in_a_large_benchmark(spark):
+    items = [(i, " ".join(words(10_000 + i, 40)) + ".") for i in range(2000)]
+    rows = [(i, " ".join([*words(i, 77), items[i * 10][1], *words(3000 + i, 77)]), "a", 1) for i in range(200)]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in decontamination.find_leaks(spark.createDataFrame(rows, DOCS), benchmark).collect()}
+    assert found == {(i, i * 10) for i in range(200)}
+
+
 def test_resampling_on_held_out_documents(spark):
     good = [(i, " ".join(words(i, 200)), "a", 1) for i in range(400)]
     junk = [(1000 + i, " ".join(f"junk{w[-1]}" for w in words(i, 200)), "a", 1) for i in range(100)]
