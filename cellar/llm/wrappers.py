@@ -2,9 +2,9 @@
 
 Pages of a host share a template.  Every page becomes a small tree of slots:
 elements of the same kind under the same parent share a slot.  Simple tree
-matching aligns it with the tree of the host's reference page.  Slots that hold
-the same text on nearly all pages of the host are template, slots whose text
-varies are content, unless their element or its names mark them as page
+matching aligns it with the tree of the host's reference page.  A text that
+fills the same slot on nearly all different pages of the host is template, any
+other text is content, unless its element or its names mark them as page
 furniture (menus, adverts, forms, comments and the like).
 """
 
@@ -24,7 +24,7 @@ from cellar.llm.staging import staged
 from cellar.llm.url_rules import url_host
 from cellar.sources.tables import read_table
 
-# A slot is template if one text fills it on this share of at least so many pages of the host.
+# A text is template if it fills a slot on this share of at least so many different pages of the host.
 CONSTANT_SHARE = 0.8
 MIN_PAGES = 5
 
@@ -55,6 +55,8 @@ ENDED_BY = {
 }
 BARRIERS = frozenset("div ul ol dl table section article aside nav header footer form blockquote main body html".split())
 MAX_DEPTH = 60
+# Number that stands for a whole page where slots are counted.
+WHOLE_PAGE = -1
 
 
 @dataclass
@@ -217,20 +219,31 @@ class Aligner:
         return {id(slot): number for slot, number in match(tree.root, self.known[reference])[1]}
 
 
-def main_text(html: str | None, reference: str | None = None, constant: list[int] | None = None, aligner: Aligner | None = None) -> str:
-    """The page's content blocks in page order, joined by an empty line."""
+def main_text(
+    html: str | None, reference: str | None = None, constant: list[dict[str, int]] | None = None, aligner: Aligner | None = None
+) -> str:
+    """The page's content blocks in page order, joined by an empty line.
+
+    ``constant`` has the slot and text_key of the host's template texts; a slot
+    filled with another text is content.
+    """
     tree = parse_page(html or "")
     numbers = (aligner or Aligner()).align(tree, reference) if constant else {}
-    template = set(constant or ())
-    return "\n\n".join(
-        text for slot, text in tree.blocks if not slot.furniture and numbers.get(id(slot)) not in template
-    )
+    keys = {one["slot"]: one["text_key"] for one in constant or ()}
+    template = {
+        id(slot)
+        for slot in {id(slot): slot for slot, _ in tree.blocks}.values()
+        if numbers.get(id(slot)) in keys and text_key("\n".join(slot.texts)) == keys[numbers[id(slot)]]
+    }
+    return "\n\n".join(text for slot, text in tree.blocks if not slot.furniture and id(slot) not in template)
 
 
 def learn_wrappers(pages: DataFrame) -> DataFrame:
-    """Per host with ``MIN_PAGES`` pages or more: the reference outline and its constant slots.
+    """Per host with ``MIN_PAGES`` different pages or more: the reference outline and its constant slots with their texts.
 
-    ``pages`` has page_id, host and html.  All pages of a host are counted.
+    ``pages`` has page_id, host and html.  All pages of a host are counted, but
+    pages with the same text outside page furniture count once: copies of one
+    article do not make it template.
     """
     chosen = pages.where("html IS NOT NULL").groupBy("host").agg(
         F.min_by("html", F.struct("page_id", F.xxhash64("html"))).alias("html"), F.count(F.lit(1)).alias("n_pages")
@@ -241,47 +254,55 @@ def learn_wrappers(pages: DataFrame) -> DataFrame:
         return pa.array([outline(parse_page(page).root) for page in html.to_pylist()], pa.string())
 
     references = staged(
-        chosen.where(F.col("n_pages") >= MIN_PAGES).select("host", "n_pages", outlines("html").alias("reference")), "reference_pages"
+        chosen.where(F.col("n_pages") >= MIN_PAGES).select("host", outlines("html").alias("reference")), "reference_pages"
     )
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = Aligner()
         for batch in batches:
-            hosts, slots, texts = [], [], []
+            hosts, slots, texts, pages = [], [], [], []
             for host, html, reference in zip(*(column.to_pylist() for column in batch.columns), strict=True):
                 tree = parse_page(html)
                 numbers = aligner.align(tree, reference)
+                page = text_key("\n".join(text for slot, text in tree.blocks if not slot.furniture))
+                hosts.append(host)
+                slots.append(WHOLE_PAGE)
+                texts.append(0)
+                pages.append(page)
                 for slot in {id(slot): slot for slot, _ in tree.blocks if not slot.furniture}.values():
                     if id(slot) in numbers:
                         hosts.append(host)
                         slots.append(numbers[id(slot)])
-                        texts.append("\n".join(slot.texts))
-            yield pa.record_batch([pa.array(hosts, pa.string()), pa.array(slots, pa.int32()), text_keys(texts)], ["host", "slot", "text_key"])
+                        texts.append(text_key("\n".join(slot.texts)))
+                        pages.append(page)
+            yield pa.record_batch(
+                [pa.array(hosts, pa.string()), pa.array(slots, pa.int32()), pa.array(texts, pa.int64()), pa.array(pages, pa.int64())],
+                ["host", "slot", "text_key", "page_key"],
+            )
 
     filled = pages.where("html IS NOT NULL").join(references, "host").select("host", "html", "reference").mapInArrow(
-        fill, "host string, slot int, text_key long"
+        fill, "host string, slot int, text_key long, page_key long"
     )
+    counted = staged(filled.distinct().groupBy("host", "slot", "text_key").count().where(F.col("count") >= CONSTANT_SHARE * MIN_PAGES), "slot_texts")
+    different = counted.where((F.col("slot") == WHOLE_PAGE) & (F.col("count") >= MIN_PAGES)).select("host", F.col("count").alias("n_pages"))
     constant = (
-        filled.groupBy("host", "slot", "text_key").count()
-        .groupBy("host", "slot").agg(F.max("count").alias("most"))
-        .join(references.select("host", "n_pages"), "host")
-        .where(F.col("most") >= CONSTANT_SHARE * F.col("n_pages"))
-        .groupBy("host").agg(F.sort_array(F.collect_list("slot")).alias("constant"))
+        counted.where(F.col("slot") != WHOLE_PAGE).join(different, "host")
+        .where(F.col("count") >= CONSTANT_SHARE * F.col("n_pages"))
+        .groupBy("host").agg(F.sort_array(F.collect_list(F.struct("slot", "text_key"))).alias("constant"))
     )
     return staged(references.join(constant, "host").select("host", "reference", "constant"), "wrappers")
 
 
-def text_keys(texts: list[str]) -> pa.Array:
-    """64-bit keys of texts, equal in every task."""
-    digests = (hashlib.blake2b(text.encode("utf-8", "replace"), digest_size=8).digest() for text in texts)
-    return pa.array([int.from_bytes(digest, "big", signed=True) for digest in digests], pa.int64())
+def text_key(text: str) -> int:
+    """64-bit key of a text, equal in every task."""
+    return int.from_bytes(hashlib.blake2b(text.encode("utf-8", "replace"), digest_size=8).digest(), "big", signed=True)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """page_id, url, text and n_chars of every row of ``pages`` (page_id, url, html).
 
     A NULL or empty html, or one without content, gives an empty text.  Hosts
-    with fewer than ``MIN_PAGES`` pages have no wrapper; there only the marks of
+    with fewer than ``MIN_PAGES`` different pages have no wrapper; there only the marks of
     page furniture decide.  Pages without a host are taken as one host;
     repeated rows are extracted each.
     """

@@ -94,6 +94,15 @@ def test_wrapper_drops_template_and_furniture(spark):
     assert found == {**{i: f"Body & {i}\n\ntwo lines" for i in range(6)}, 9: ""}
 
 
+def test_copies_of_a_page_do_not_make_it_template(spark):
+    page = "<body><div class=x>Same on all</div><div class=text><p>{0}</div></body>"
+    texts = ["Copied"] * 40 + [f"Own {i}" for i in range(7)]
+    rows = [(i, f"http://h/{i}", page.format(text)) for i, text in enumerate(texts)]
+    rows.append((99, "http://h/99", "<body><div class=x>Only here</div><div class=text><p>Last</div></body>"))
+    found = {r.page_id: r.text for r in wrappers.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == {**dict(enumerate(texts)), 99: "Only here\n\nLast"}
+
+
 def test_neighbours_recall_and_ties(spark):
     vectors = np.random.default_rng(1).normal(size=(6000, 16)).astype(np.float32)
     vectors[100:160] = vectors[100]
