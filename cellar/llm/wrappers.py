@@ -4,8 +4,9 @@ Pages of a host share a template.  Every page becomes a small tree of slots:
 elements of the same kind under the same parent share a slot.  Simple tree
 matching aligns it with the tree of the host's reference page.  A text that
 fills the same slot on nearly all different pages of the host is template, any
-other text is content, unless its element or its names mark them as page
-furniture (menus, adverts, forms, comments and the like).
+other text is content, unless its element or the names of that mark it as page
+furniture (menus, adverts, forms, comments and the like).  Names alone do not
+mark an element that holds the page's main part.
 """
 
 from __future__ import annotations
@@ -38,6 +39,8 @@ FURNITURE_NAMES = re.compile(
     r"comments?|replies|cookies?|consent|notice|popup|modal|newsletter|subscribe|share|social|related|complementary|search)(?:$|[\s_-])",
     re.IGNORECASE,
 )
+# Names such as "with-sidebar" or "no-comments" tell what a layout has, not what an element is.
+LAYOUT_NAMES = re.compile(r"(?<![^\s_-])(?:with|without|no|has)[_-]+[^\s_-]+", re.IGNORECASE)
 # A page's own heading may be marked as header inside these.
 ARTICLE = frozenset(("article", "main"))
 # Names of these describe the whole page, not a part of it.
@@ -68,6 +71,16 @@ class Slot:
     in_article: bool = False
     children: dict[str, Slot] = field(default_factory=dict)
     texts: list[str] = field(default_factory=list)
+    parent: Slot | None = None
+    # Marked as furniture by names only.
+    named: bool = False
+    # An article that is not named as a comment or the like; within is also true for all inside it.
+    article: bool = False
+    within: bool = False
+    # Whether a main or h1 element is inside, and the characters of all text and of the articles inside.
+    heart: bool = False
+    size: int = 0
+    article_size: int = 0
 
 
 class SlotTree(HTMLParser):
@@ -76,6 +89,7 @@ class SlotTree(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.root = Slot("")
+        self.slots: list[Slot] = []
         self.open: list[tuple[str, Slot]] = [("", self.root)]
         self.blocks: list[tuple[Slot, str]] = []
         self.text: list[str] = []
@@ -97,15 +111,21 @@ class SlotTree(HTMLParser):
             return
         parent = self.open[-1][1]
         marks = {name: value for name, value in attrs if name in ("class", "id", "role") and value}
-        furniture = (tag in FURNITURE and not (tag == "header" and parent.in_article)) or (
-            tag not in UNNAMED and FURNITURE_NAMES.search(" ".join(marks.values())) is not None
-        )
+        furniture = tag in FURNITURE and not (tag == "header" and parent.in_article)
+        names = " ".join(marks.values())
+        marked = FURNITURE_NAMES.search(names) is not None and FURNITURE_NAMES.search(LAYOUT_NAMES.sub("", names)) is not None
+        named = marked and tag not in UNNAMED
         # Class names without their numbers tell kinds of elements apart; ids would give each its own slot.
         kind = re.sub(r"[\d\s]+", " ", marks.get("class", "")).strip()
-        label = f"{tag} {kind} {'furniture' if furniture else ''}".strip()
+        label = f"{tag} {kind} {'furniture' if furniture or named else ''}".strip()
         slot = parent.children.get(label)
         if slot is None:
-            slot = Slot(label, parent.furniture or furniture, parent.in_article or tag in ARTICLE)
+            article = tag == "article" and not marked
+            slot = Slot(
+                label, parent.furniture or furniture, parent.in_article or tag in ARTICLE, parent=parent, named=named,
+                article=article, within=parent.within or article, heart=tag in ("main", "h1"),
+            )
+            self.slots.append(slot)
             if len(self.open) < MAX_DEPTH:
                 parent.children[label] = slot
         self.open.append((tag, slot))
@@ -130,6 +150,29 @@ class SlotTree(HTMLParser):
             self.text_slot.texts.append(text)
             self.blocks.append((self.text_slot, text))
 
+    def settle_names(self) -> None:
+        """Mark elements with furniture names, now that it is known which of them hold the page's main part."""
+        if not any(slot.named for slot in self.slots):
+            return
+        for slot, text in self.blocks:
+            slot.size += len(text)
+        # Parents come before their children.
+        for slot in reversed(self.slots):
+            if not slot.furniture:
+                slot.parent.size += slot.size
+                slot.parent.article_size += slot.size if slot.article else slot.article_size
+                slot.parent.heart |= slot.heart
+        for slot in self.slots:
+            slot.furniture |= slot.parent.furniture or (slot.named and not self.holds_main_part(slot))
+
+    def holds_main_part(self, slot: Slot) -> bool:
+        """An h1 or main element, most text of the page's articles or, outside of which there is no article, most text."""
+        return (
+            slot.heart
+            or 2 * slot.article_size > self.root.article_size
+            or (2 * slot.size > self.root.size and (slot.within or not self.root.article_size))
+        )
+
 
 def parse_page(html: str) -> SlotTree:
     """Read a page; a tag that is cut off at the end is left out."""
@@ -140,6 +183,7 @@ def parse_page(html: str) -> SlotTree:
     tree.feed(html)
     tree.close()
     tree.end_block()
+    tree.settle_names()
     return tree
 
 

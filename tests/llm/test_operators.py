@@ -103,6 +103,18 @@ def test_copies_of_a_page_do_not_make_it_template(spark):
     assert found == {**dict(enumerate(texts)), 99: "Only here\n\nLast"}
 
 
+@pytest.mark.parametrize("names", ["layout with-sidebar", "container no-sidebar", "site has-header", "page-with-comments", "sidebar-right"])
+@pytest.mark.parametrize("body", ["<article>{}</article>", "<main>{}</main>", "<h1>Head</h1>{}", "{}"])
+def test_names_of_a_layout_do_not_hide_the_article(names, body):
+    page = f"<body><div>Top</div><div class='{names}'>{body.format('<p>The text of the page')}<div class=sidebar>Links</div></div></body>"
+    assert [text for text in wrappers.main_text(page).split("\n\n") if text != "Head"] == ["Top", "The text of the page"]
+
+
+def test_comments_longer_than_the_article_are_left_out():
+    page = "<main><article><p>Short</article><div id=comments><article class=comment>A long comment</article></div></main>"
+    assert wrappers.main_text(page) == "Short"
+
+
 def test_neighbours_recall_and_ties(spark):
     vectors = np.random.default_rng(1).normal(size=(6000, 16)).astype(np.float32)
     vectors[100:160] = vectors[100]
