@@ -164,10 +164,10 @@ def likely_frequent(chunks: DataFrame, min_count: int) -> np.ndarray:
         counted.where(F.col("n") >= min_count)
         .groupBy(F.shiftright("bucket", 6).alias("place"))
         .agg(F.bit_or(F.expr("shiftleft(1L, cast(bucket & 63 AS int))")).alias("bits"))
-        .toPandas()
+        .toArrow()
     )
     bitmap = np.zeros(2 ** (BUCKET_BITS - 6), np.int64)
-    bitmap[bits["place"]] = bits["bits"]
+    bitmap[bits["place"].to_numpy()] = bits["bits"].to_numpy()
     return bitmap.view(np.uint8)
 
 
