@@ -15,20 +15,30 @@ from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cellar.functions.sizing import broadcast_if_small
 from cellar.llm.staging import staged
-from cellar.llm.tokens import gathered, piece_tokenizer, plain_tokenizer, row_slices, spread, tokenizer_file
+from cellar.llm.tokens import (
+    WordIds,
+    encode_pieces,
+    encode_words,
+    gathered,
+    piece_tokenizer,
+    plain_tokenizer,
+    row_slices,
+    tokenizer_file,
+)
 from cellar.sources.tables import read_table
 
 TOKENIZER_A = "byte_bpe_50k.json"
 TOKENIZER_B = "piece_bpe_32k.model"
 
-# Steps of the merge path in one piece, and tokens of one tokenizer that are aligned at once.
+# Steps of the merge path in one piece, and words that are aligned at once.
 PIECE_STEPS = 256
-SLICE_TOKENS = 500_000
+SLICE_WORDS = 200_000
 
 # Counted id pairs that are sent to every executor; with more of them Spark shuffles both sides.
 MAX_BROADCAST_PAIRS = 4_000_000
@@ -78,7 +88,7 @@ def overlaps(a_ends: np.ndarray, b_ends: np.ndarray, steps: int = PIECE_STEPS) -
 
 
 @cache
-def bytes_of_a(path: str) -> list[bytes]:
+def bytes_of_a(path: str) -> pa.BinaryArray:
     """Bytes of each entry: printable Latin-1 characters stand for themselves, those from U+0100 on for the other bytes in order."""
     plain = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
     others = [byte for byte in range(256) if byte not in plain]
@@ -87,16 +97,28 @@ def bytes_of_a(path: str) -> list[bytes]:
     found = [b""] * (max(entries.values()) + 1)
     for entry, at in entries.items():
         found[at] = bytes(byte_of[c] for c in entry)
-    return found
+    return pa.array(found)
 
 
 @cache
-def bytes_of_b(path: str) -> list[bytes]:
+def bytes_of_b(path: str) -> pa.BinaryArray:
     pieces = piece_tokenizer(path)
-    return [
+    return pa.array(
         bytes([int(piece[3:5], 16)]) if pieces.is_byte(at) else piece.replace("▁", " ").encode()
         for at, piece in enumerate(map(pieces.id_to_piece, range(pieces.get_piece_size())))
-    ]
+    )
+
+
+def sizes_of(entries: pa.BinaryArray) -> np.ndarray:
+    return np.diff(np.frombuffer(entries.buffers()[1], np.int32)).astype(np.int64)
+
+
+def given_back(words: WordIds, entries: pa.BinaryArray) -> pa.BinaryArray:
+    """The bytes that the ids of each word stand for."""
+    sizes = sizes_of(entries)
+    joined = gathered(np.frombuffer(entries.buffers()[2], np.uint8), (np.cumsum(sizes) - sizes)[words.ids], sizes[words.ids])
+    ends = np.concatenate([[0], np.cumsum(sizes[words.ids])])[np.append(words.starts, len(words.ids))].astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(words.starts), [None, pa.py_buffer(ends), pa.py_buffer(joined)])
 
 
 def align_tokens(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
@@ -117,44 +139,29 @@ def align_tokens(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame
 
 def _align_batches(batches: Iterator[pa.RecordBatch], tokenizer_dir: str | None) -> Iterator[pa.RecordBatch]:
     a_path, b_path = (tokenizer_file(tokenizer_dir, name) for name in (TOKENIZER_A, TOKENIZER_B))
-    a_bytes, b_bytes = bytes_of_a(a_path), bytes_of_b(b_path)
-    a_sizes, b_sizes = (np.fromiter(map(len, found), np.int64) for found in (a_bytes, b_bytes))
     a_tokenizer, b_tokenizer = plain_tokenizer(a_path), piece_tokenizer(b_path)
-
+    a_bytes, b_bytes = bytes_of_a(a_path), bytes_of_b(b_path)
+    sizes = sizes_of(a_bytes), sizes_of(b_bytes)
     for batch in batches:
         words = batch.column("words")
         coded = words.flatten().dictionary_encode()
+        spaced = pc.binary_join_element_wise(" ", coded.dictionary, "")
+        a_words = WordIds(spaced, partial(encode_words, a_tokenizer))
+        b_words = WordIds(coded.dictionary, partial(encode_pieces, b_tokenizer))
+        whole = pc.and_(*(pc.equal(given_back(*side), spaced.cast(pa.binary())) for side in ((a_words, a_bytes), (b_words, b_bytes))))
+        whole = whole.to_numpy(zero_copy_only=False)
         which = coded.indices.to_numpy()
-        texts = [f" {word}" for word in coded.dictionary.to_pylist()]
-        found_a = [found.ids for found in a_tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        found_b = b_tokenizer.encode([text[1:] for text in texts], num_threads=1)  # adds the space itself
-        changed = np.fromiter(
-            (
-                not (b"".join(map(a_bytes.__getitem__, a)) == text.encode() == b"".join(map(b_bytes.__getitem__, b)))
-                for text, a, b in zip(texts, found_a, found_b, strict=True)
-            ),
-            bool,
-        )
         bounds = words.offsets.to_numpy().astype(np.int64)
         bounds -= bounds[0]
-        changed_before = np.concatenate([[0], np.cumsum(changed[which])])[bounds]
-        usable = np.diff(changed_before) == 0
-        (a_ids, a_bounds), (b_ids, b_bounds) = (
-            (ids, np.concatenate([[0], np.cumsum(lengths)])[bounds])
-            for ids, lengths in (spread(found_a, which), spread(found_b, which))
-        )
-        for start, stop in row_slices(np.diff(a_bounds), SLICE_TOKENS):
-            rows = slice(start, stop)
-            a_count, b_count = (np.where(usable, np.diff(ends), 0)[rows] for ends in (a_bounds, b_bounds))
-            yield _aligned_rows(
-                batch.column("doc_id")[rows],
-                gathered(a_ids, a_bounds[rows], a_count),
-                gathered(b_ids, b_bounds[rows], b_count),
-                a_count,
-                b_count,
-                a_sizes,
-                b_sizes,
-            )
+        for start, stop in row_slices(np.diff(bounds), SLICE_WORDS):
+            n_words = np.diff(bounds[start : stop + 1])
+            here = which[bounds[start] : bounds[stop]]
+            row = np.repeat(np.arange(stop - start), n_words)
+            usable = np.bincount(row, ~whole[here], stop - start) == 0
+            here, row = here[usable[row]], row[usable[row]]
+            (a, a_lengths), (b, b_lengths) = a_words.of(here), b_words.of(here)
+            counts = (np.bincount(row, lengths, stop - start).astype(np.int64) for lengths in (a_lengths, b_lengths))
+            yield _aligned_rows(batch.column("doc_id")[start:stop], a, b, *counts, *sizes)
 
 
 def _aligned_rows(

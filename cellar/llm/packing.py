@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cellar.llm.staging import staged
-from cellar.llm.tokens import spread, tokenizer_file, word_tokenizer
+from cellar.llm.tokens import WordIds, encode_words, row_slices, tokenizer_file, word_tokenizer
 from cellar.sources.tables import read_table
 
 TOKENIZER = "word_bpe_49k.json"
@@ -30,6 +30,10 @@ END_OF_DOCUMENT = 1
 # Groups that the documents of one length are ranked in, so that a common length is ranked by many tasks.
 SHARES = 64
 
+# The tokenizer drops white space and never joins a letter and the punctuation behind it.
+BETWEEN_WORDS = r"[ \t\n\x0B\f\r]+|(?<=\p{L})(?=[.,;:!?])"
+SLICE_WORDS = 500_000
+
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 SLOT = np.dtype([("length", "i8"), ("rank", "i8"), ("sequence", "i8"), ("each", "i8"), ("offset", "i8")])
 
@@ -41,7 +45,7 @@ def token_pieces(docs: DataFrame, capacity: int = CAPACITY, tokenizer_dir: str |
     text has only the closing id.  An empty table gives no rows; columns other
     than doc_id and text are left out.
     """
-    words = F.split(F.coalesce("text", F.lit("")), r"[ \t\n\x0B\f\r]+").alias("words")
+    words = F.split(F.coalesce("text", F.lit("")), BETWEEN_WORDS).alias("words")
     return docs.select(F.col("doc_id").cast("bigint"), words).mapInArrow(
         partial(_cut_documents, capacity=capacity, tokenizer_dir=tokenizer_dir), PIECES
     )
@@ -53,25 +57,34 @@ def _cut_documents(batches: Iterator[pa.RecordBatch], capacity: int, tokenizer_d
     for batch in batches:
         words = batch.column("words")
         coded = words.flatten().dictionary_encode()
-        found = tokenizer.encode_batch_fast(coded.dictionary.to_pylist(), add_special_tokens=False)
-        ids, per_word = spread([word.ids for word in found], coded.indices.to_numpy())
-        ends = np.concatenate([[0], np.cumsum(per_word)])[words.offsets.to_numpy() - words.offsets[0].as_py()]
-        ids = np.insert(ids, ends[1:], END_OF_DOCUMENT).astype("<u4")
-        sizes = np.diff(ends) + 1
-        pieces = -(-sizes // capacity)
-        piece = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
-        lengths = np.minimum(np.repeat(sizes, pieces) - piece * capacity, capacity)
-        offsets = np.concatenate([[0], np.cumsum(lengths * 4)]).astype(np.int32)
-        yield pa.RecordBatch.from_arrays(
-            [
-                batch.column("doc_id").take(pa.array(np.repeat(np.arange(batch.num_rows), pieces))),
-                pa.array(piece.astype(np.int32)),
-                pa.array(piece * capacity),
-                pa.array(lengths),
-                pa.Array.from_buffers(pa.binary(), len(lengths), [None, pa.py_buffer(offsets), pa.py_buffer(ids)]),
-            ],
-            names=["doc_id", "piece", "start", "length", "ids"],
-        )
+        known = WordIds(coded.dictionary, partial(encode_words, tokenizer))
+        which = coded.indices.to_numpy()
+        bounds = words.offsets.to_numpy().astype(np.int64)
+        bounds -= bounds[0]
+        for start, stop in row_slices(np.diff(bounds), SLICE_WORDS):
+            ids, per_word = known.of(which[bounds[start] : bounds[stop]])
+            ends = np.concatenate([[0], np.cumsum(per_word)])[bounds[start : stop + 1] - bounds[start]]
+            yield _pieces_of(batch.column("doc_id")[start:stop], ids, ends, capacity)
+
+
+def _pieces_of(doc_ids: pa.Array, ids: np.ndarray, ends: np.ndarray, capacity: int) -> pa.RecordBatch:
+    """Rows of PIECES for documents whose ids lie between neighbouring ``ends``."""
+    ids = np.insert(ids, ends[1:], END_OF_DOCUMENT).astype("<u4")
+    sizes = np.diff(ends) + 1
+    pieces = -(-sizes // capacity)
+    piece = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+    lengths = np.minimum(np.repeat(sizes, pieces) - piece * capacity, capacity)
+    offsets = np.concatenate([[0], np.cumsum(lengths * 4)]).astype(np.int32)
+    return pa.RecordBatch.from_arrays(
+        [
+            doc_ids.take(pa.array(np.repeat(np.arange(len(doc_ids)), pieces))),
+            pa.array(piece.astype(np.int32)),
+            pa.array(piece * capacity),
+            pa.array(lengths),
+            pa.Array.from_buffers(pa.binary(), len(lengths), [None, pa.py_buffer(offsets), pa.py_buffer(ids)]),
+        ],
+        names=["doc_id", "piece", "start", "length", "ids"],
+    )
 
 
 def plan_slots(histogram: dict[int, int], capacity: int = CAPACITY) -> np.ndarray:
@@ -123,7 +136,7 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """
     rows = staged(pieces.withColumn("_row", F.monotonically_increasing_id()), "pieces")
     rows = rows.withColumn("_share", F.pmod(F.xxhash64("_row"), F.lit(SHARES)).cast("int"))
-    sizes = rows.groupBy("length", "_share").agg(F.count(F.lit(1)).alias("n")).toPandas()
+    sizes = rows.groupBy("length", "_share").agg(F.count(F.lit(1)).alias("n")).toArrow().to_pandas()
     sizes = sizes.sort_values(["length", "_share"], ignore_index=True)
     before = np.zeros((capacity + 1, SHARES), np.int64)
     before[sizes["length"], sizes["_share"]] = sizes.groupby("length")["n"].cumsum() - sizes["n"]

@@ -9,7 +9,7 @@ executors, and stay open there.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cache
 from itertools import chain
 
@@ -18,6 +18,8 @@ import pyarrow as pa
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
+WORDS_AT_ONCE = 5000
+
 
 def tokenizer_file(folder: str | None, name: str) -> str:
     """``name`` in ``folder``; without a folder, in the one that TOKENIZER_DIR names on this machine."""
@@ -48,11 +50,33 @@ def gathered(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.
     return values[np.repeat(starts - before, lengths) + np.arange(lengths.sum())]
 
 
-def spread(found: list[list[int]], which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of ``found[k]`` for every k of ``which``, one behind the other, and how many each has."""
-    lengths = np.fromiter(map(len, found), np.int64, len(found))
-    ids = np.fromiter(chain.from_iterable(found), np.int32, int(lengths.sum()))
-    return gathered(ids, (np.cumsum(lengths) - lengths)[which], lengths[which]), lengths[which]
+def encode_words(tokenizer: Tokenizer, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of all words, each encoded as a text of its own, and how many each has."""
+    found = tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+    return np.array(found.ids, np.int32), np.bincount(np.array(found.word_ids, np.int64), minlength=len(words))
+
+
+def encode_pieces(processor: SentencePieceProcessor, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The same with pieces; a space is put before each word."""
+    found = processor.encode(words, num_threads=1)
+    return np.fromiter(chain.from_iterable(found), np.int32), np.fromiter(map(len, found), np.int64, len(found))
+
+
+class WordIds:
+    """Token ids of distinct words, kept as one flat array.
+
+    ``encode`` gets a few thousand words at a time, because tokenizers return far more than ids.
+    """
+
+    def __init__(self, words: pa.StringArray, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]]):
+        parts = [encode(words[start : start + WORDS_AT_ONCE].to_pylist()) for start in range(0, len(words), WORDS_AT_ONCE)]
+        nothing = np.zeros(0, np.int32), np.zeros(0, np.int64)
+        self.ids, self.lengths = map(np.concatenate, zip(nothing, *parts, strict=True))
+        self.starts = np.cumsum(self.lengths) - self.lengths
+
+    def of(self, which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the words numbered ``which``, one behind the other, and how many each has."""
+        return gathered(self.ids, self.starts[which], self.lengths[which]), self.lengths[which]
 
 
 def row_slices(sizes: np.ndarray, most: int) -> Iterator[tuple[int, int]]:

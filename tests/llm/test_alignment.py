@@ -20,7 +20,7 @@ ODD = [
 
 def expected(texts):
     a_path, b_path = tokenizer_file(None, alignment.TOKENIZER_A), tokenizer_file(None, alignment.TOKENIZER_B)
-    a_bytes, b_bytes = alignment.bytes_of_a(a_path), alignment.bytes_of_b(b_path)
+    a_bytes, b_bytes = alignment.bytes_of_a(a_path).to_pylist(), alignment.bytes_of_b(b_path).to_pylist()
     rows, links = {}, defaultdict(list)
     for doc, text in enumerate(texts):
         rows[doc] = (0, 0, 0, 0), ""
