@@ -307,32 +307,30 @@ FROM named GROUP BY column_name, role
 def load_train_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What the training and the validation exports hold, kept apart.
 
-    Fails when either role has no data lines.
+    Each role has its row, even without files; ``non_empty`` tells whether it
+    has data lines.  Jobs that train or evaluate on an empty role fail themselves.
     """
     path = F.col("file_path")
     wanted = read_table(spark, tables_dir, CSV_LINES).where(path.contains("training_") | path.contains("validation_"))
     lines = ex.export_lines(wanted)
-    heads = ex.export_headers(lines).where(F.col("role").isin("training", "validation"))
+    heads = ex.export_headers(lines)
     body = ex.with_headers(lines, heads.select("file_path", "header_text"))
     data = body.where((F.col("text") != "") & (F.col("text") != F.col("header_text")))
     per_file = data.groupBy("file_path").agg(F.count(F.lit(1)).alias("n_data"))
-    files = heads.join(per_file, "file_path", "left").select(
-        "role", "n_columns", F.coalesce("n_data", F.lit(0)).alias("n_data")
-    )
+    files = heads.join(per_file, "file_path", "left").select("role", "n_columns", F.coalesce("n_data", F.lit(0)).alias("n_data"))
     per_role = files.groupBy("role").agg(
         F.count(F.lit(1)).alias("n_files"),
         F.count_if(F.col("n_data") == 0).alias("n_empty_files"),
-        F.sum("n_data").cast("bigint").alias("n_data_lines"),
-        F.min("n_columns").alias("n_columns_min"),
-        F.max("n_columns").alias("n_columns_max"),
+        F.sum("n_data").alias("n_data_lines"),
+        F.min("n_columns").cast("int").alias("n_columns_min"),
+        F.max("n_columns").cast("int").alias("n_columns_max"),
     )
-    rows = {r["role"]: r for r in per_role.collect()}
-    for role in ("training", "validation"):
-        if role not in rows or not rows[role]["n_data_lines"]:
-            raise ValueError(f"no {role} data lines")
-    return spark.createDataFrame(
-        [tuple(rows[r]) for r in ("training", "validation")],
-        "role string, n_files bigint, n_empty_files bigint, n_data_lines bigint, n_columns_min int, n_columns_max int",
+    roles = spark.createDataFrame([("training",), ("validation",)], "role string")
+    counts = [F.coalesce(name, F.lit(0)).cast("bigint").alias(name) for name in ("n_files", "n_empty_files", "n_data_lines")]
+    return (
+        roles.join(per_role, "role", "left")
+        .select("role", *counts, "n_columns_min", "n_columns_max")
+        .withColumn("non_empty", F.col("n_data_lines") > 0)
     )
 
 
@@ -345,10 +343,10 @@ f AS (
          (SELECT count(*) FROM lines l WHERE l.file_path = h.file_path AND l.line_no > 1
             AND l.text <> '' AND l.text <> h.header_text) AS n_data
   FROM heads h)
-SELECT role, count(*) AS n_files, count(*) FILTER (WHERE n_data = 0) AS n_empty_files,
-       CAST(sum(n_data) AS BIGINT) AS n_data_lines, CAST(min(n_columns) AS INTEGER) AS n_columns_min,
-       CAST(max(n_columns) AS INTEGER) AS n_columns_max
-FROM f WHERE role IS NOT NULL GROUP BY role
+SELECT role, count(f.file_path) AS n_files, count(*) FILTER (WHERE n_data = 0) AS n_empty_files,
+       CAST(coalesce(sum(n_data), 0) AS BIGINT) AS n_data_lines, CAST(min(n_columns) AS INTEGER) AS n_columns_min,
+       CAST(max(n_columns) AS INTEGER) AS n_columns_max, coalesce(sum(n_data), 0) > 0 AS non_empty
+FROM (VALUES ('training'), ('validation')) r(role) LEFT JOIN f USING (role) GROUP BY role
 """
 
 

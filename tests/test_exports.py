@@ -1,3 +1,5 @@
+import os
+
 import pytest
 
 from cellar.plans import exports as xp
@@ -20,14 +22,15 @@ def test_matches_sql(spark, sf001, odd, job, sql):
     assert_matches(job(spark, odd), odd, sql)
 
 
-def test_load_train_validation(spark, sf001):
-    import os
-
-    # The small tables hold a header-only validation export: the job must refuse.
-    with pytest.raises(ValueError):
-        xp.load_train_validation(spark, sf001)
-    big = os.path.join(os.path.dirname(sf001), "sf0.1")
-    assert_matches(xp.load_train_validation(spark, big), big, xp.LOAD_TRAIN_VALIDATION_SQL)
+def test_load_train_validation(spark, sf001, sf0001, odd, scratch):
+    for tables in (sf0001, sf001, os.path.join(os.path.dirname(sf001), "sf0.1"), odd):
+        assert assert_matches(xp.load_train_validation(spark, tables), tables, xp.LOAD_TRAIN_VALIDATION_SQL) == 2
+    # A role without files still has its row.
+    lines = spark.read.parquet(f"{sf001}/csv_lines.parquet")
+    lines.where("file_path LIKE '%training_%'").write.parquet(f"{scratch}/csv_lines.parquet")
+    rows = {r.role: r for r in xp.load_train_validation(spark, scratch).collect()}
+    assert tuple(rows["validation"]) == ("validation", 0, 0, 0, None, None, False)
+    assert rows["training"].non_empty and rows["training"].n_files > 0
 
 
 def test_ingest_counts_add_up(spark, sf001, scratch):
