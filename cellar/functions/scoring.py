@@ -85,6 +85,18 @@ def logistic_params(spark: SparkSession, tables_dir: str, model_ids: list[int] |
     return out
 
 
+def fitted_logistic(pipeline_model, model_id: int = 0) -> LogisticParams:
+    """Parameters of a freshly fitted assemble-scale-classify chain."""
+    assembler, scaler, classifier = pipeline_model.stages
+    return LogisticParams(
+        model_id=model_id,
+        feature_names=list(assembler.getInputCols()),
+        feature_std=[float(x) for x in scaler.std.toArray()],
+        intercepts=[float(x) for x in classifier.interceptVector.toArray()],
+        coefficients=[[float(x) for x in row] for row in classifier.coefficientMatrix.toArray()],
+    )
+
+
 def tree_params(spark: SparkSession, tables_dir: str, model_id: int) -> TreeParams:
     """Nodes of a stored tree or forest model, per tree."""
     reg = [r for r in registry_rows(spark, tables_dir) if r["model_id"] == model_id]
@@ -237,6 +249,6 @@ def score_forest(df: DataFrame, p: TreeParams, keep: list[str], columns: dict[st
     return out.select(*keep, argmax(F.col("probability")).alias("prediction"), "probability")
 
 
-def scaled_feature(p: LogisticParams, j: int) -> Column:
+def scaled_feature(p: LogisticParams | TreeParams, j: int) -> Column:
     """Measurement ``j`` of a stored model, divided by its stored deviation."""
     return _scaled(p.feature_names, p.feature_std, j, None)
