@@ -1,15 +1,21 @@
-"""Why a stored logistic model chose a grade, and what it would say of incomplete samples."""
+"""Why a stored model chose a grade, and what it would say of incomplete samples."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellar.functions import scoring as sc
+from cellar.functions import tree_shares
 from cellar.functions.samples import latest_per_sample, missing, present
 from cellar.sources.tables import HOLDOUT_SAMPLES, WINE_SAMPLES, read_table
 
 DEFAULT_MODEL = 9002
+DEFAULT_FOREST = 9004
 
 
 def score_incomplete_samples(spark: SparkSession, tables_dir: str, model_id: int = DEFAULT_MODEL) -> DataFrame:
@@ -57,3 +63,27 @@ def explain_predictions(spark: SparkSession, tables_dir: str, model_id: int = DE
         "contributions",
         F.try_element_at(F.lit(params.feature_names), top).alias("top_feature"),
     )
+
+
+def explain_tree_predictions(spark: SparkSession, tables_dir: str, model_id: int = DEFAULT_FOREST) -> DataFrame:
+    """How much each measurement raised or lowered the probability of the grade a stored forest or tree predicts.
+
+    The contributions are Shapley values; with ``base_value``, the probability
+    when no measurement is known, they sum to the predicted probability.
+    """
+    params = sc.tree_params(spark, tables_dir, model_id)
+    names = params.feature_names
+    scaled = F.array(*(sc.scaled_feature(params, j) for j in range(len(names))))
+    holdout = read_table(spark, tables_dir, HOLDOUT_SAMPLES).withColumn("scaled", scaled)
+
+    def explain(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for part in filter(len, parts):
+            base, found = tree_shares.explain(params, np.stack(part["scaled"]), part["prediction"].to_numpy().astype(int))
+            top = [names[j] for j in found.argmax(axis=1)]
+            yield pd.DataFrame(
+                {"holdout_id": part["holdout_id"], "prediction": part["prediction"], "base_value": base, "contributions": list(found), "top_feature": top}
+            )
+
+    return sc.score_forest(holdout, params, ["holdout_id", "scaled"]).select("holdout_id", "scaled", "prediction").mapInPandas(
+        explain, "holdout_id bigint, prediction double, base_value double, contributions array<double>, top_feature string"
+    )
