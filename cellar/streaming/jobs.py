@@ -46,7 +46,7 @@ def read_stream(spark: SparkSession, path: str, max_files_per_trigger: int | Non
     return reader.parquet(path)
 
 
-def _run(writer, checkpoint: str) -> None:
+def run_available(writer, checkpoint: str) -> None:
     """Process everything available, then stop (resumable from ``checkpoint``)."""
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
@@ -93,7 +93,7 @@ def ingest_deliveries(stream: DataFrame, target: str, checkpoint: str, state_hor
     """
     fresh = distinct_deliveries(stream, state_horizon)
     writer = fresh.writeStream.format("parquet").outputMode("append")
-    _run(writer.option("path", target), checkpoint)
+    run_available(writer.option("path", target), checkpoint)
 
 
 def incremental_sample_ingest(
@@ -130,7 +130,7 @@ def score_deliveries(stream: DataFrame, params: sc.LogisticParams, target: str,
         finally:
             batch.unpersist()
 
-    _run(distinct.writeStream.foreachBatch(write), checkpoint)
+    run_available(distinct.writeStream.foreachBatch(write), checkpoint)
 
 
 def streaming_score_samples(
@@ -164,7 +164,7 @@ def running_missing_counts(stream: DataFrame, target: str, checkpoint: str) -> N
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{target}/batch_id={batch_id}")
 
-    _run(counts.writeStream.outputMode("complete").foreachBatch(write), checkpoint)
+    run_available(counts.writeStream.outputMode("complete").foreachBatch(write), checkpoint)
 
 
 def _latest_batch(spark: SparkSession, target: str) -> DataFrame:
@@ -205,7 +205,7 @@ def running_confusion(stream: DataFrame, target: str, checkpoint: str) -> None:
         )
         .agg(F.count(F.lit(1)).alias("n_rows"))
     )
-    _run(cm.writeStream.outputMode("update").foreachBatch(_batch_writer(target)), checkpoint)
+    run_available(cm.writeStream.outputMode("update").foreachBatch(_batch_writer(target)), checkpoint)
 
 
 def streaming_windowed_f1(
@@ -241,7 +241,7 @@ def current_version_updates(stream: DataFrame, target: str, checkpoint: str) ->
         F.max_by(F.struct(utc_date("measured_at").alias("day"), F.col(GRADE).alias("quality")), "loaded_at").alias("cur"),
     )
     rows = current.select("sample_id", "loaded_at", "cur.day", "cur.quality")
-    _run(rows.writeStream.outputMode("update").foreachBatch(_batch_writer(target)), checkpoint)
+    run_available(rows.writeStream.outputMode("update").foreachBatch(_batch_writer(target)), checkpoint)
 
 
 def streaming_grade_counts(
@@ -279,7 +279,7 @@ def count_on_time(stream: DataFrame, target: str, checkpoint: str) -> None:
         per_day = batch.groupBy(utc_date("measured_at").alias("day")).agg(F.count(F.lit(1)).alias("n_counted"))
         per_day.write.mode("overwrite").parquet(f"{target}/batch_id={batch_id}")
 
-    _run(kept.writeStream.outputMode("append").foreachBatch(write), checkpoint)
+    run_available(kept.writeStream.outputMode("append").foreachBatch(write), checkpoint)
 
 
 def streaming_late_measurements(
