@@ -17,10 +17,13 @@ import sys
 from pyspark.sql import SparkSession
 
 from cellar.plans import (
+    confidence,
     curation,
+    day_summaries,
     exports,
     model_insight,
     model_quality,
+    model_selection,
     sample_profile,
     sample_versions,
     stored_models,
@@ -28,8 +31,12 @@ from cellar.plans import (
 )
 from cellar.sources.storage import write_table
 from cellar.streaming import jobs as streaming
+from cellar.streaming import quality_alarm
 
-JOB_MODULES = [model_quality, sample_profile, curation, exports, stored_models, training, sample_versions, model_insight, streaming]
+JOB_MODULES = [
+    model_quality, sample_profile, curation, exports, stored_models, training, sample_versions, model_insight,
+    model_selection, confidence, day_summaries, streaming, quality_alarm,
+]
 
 
 # Jobs whose function name differs from the job name (the plain name is taken
