@@ -3,11 +3,11 @@
 Every job reads its table as a file stream, keeps its progress and state in
 a checkpoint folder and writes its sink exactly once:
 
-* append-only results use Spark's file sink, whose commit log makes replayed
-  micro-batches invisible;
-* ``foreachBatch`` sinks write each micro-batch to a folder named by its batch
-  id with overwrite, so a batch replayed after a failure replaces its own
-  earlier attempt instead of adding to it.
+* each micro-batch is written to a folder named by its batch id with
+  overwrite, so a batch replayed after a failure replaces its own earlier
+  attempt instead of adding to it;
+* repeated deliveries are recognised by what is already stored for their load
+  day, not by a state that grows with the stream.
 
 Run with ``trigger(availableNow=True)`` the jobs process what has arrived and
 stop; run again with the same checkpoint they pick up only new files.  Each
@@ -16,13 +16,14 @@ job function returns the final table read back from its sink.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cellar.functions import metrics
 from cellar.functions import scoring as sc
 from cellar.functions.samples import FEATURES, GRADE, all_present, missing, utc_date
 from cellar.session import work_dir
+from cellar.sources.storage import try_read
 from cellar.sources.tables import SCORED_SAMPLES, WINE_SAMPLES, table_path
 
 DELIVERY_KEY = ["sample_id", "loaded_at"]
@@ -71,29 +72,35 @@ def _folders(spark: SparkSession, job: str, target: str | None, checkpoint: str
 # ------------------------------------------------------------ ingestion
 
 
-def distinct_deliveries(stream: DataFrame, state_horizon: str | None = None) -> DataFrame:
-    """Deliveries not seen before, by (sample_id, loaded_at).
+def new_deliveries(batch: DataFrame, batch_id: int, target: str) -> DataFrame:
+    """Deliveries of a micro-batch that no earlier one stored below ``target``, with their ``load_day``.
 
-    By default every key ever seen stays in the checkpointed state, which is
-    exact whatever the arrival order.  ``state_horizon`` (e.g. ``"2 days"``)
-    bounds the state with a watermark on ``loaded_at``: keys older than the
-    horizon are forgotten, and deliveries that old arriving later are dropped.
-    Load times are delivery times, so the stream arrives nearly in that order.
+    What was stored is the only memory, so no state grows with the stream, and a
+    delivery is recognised however late its copy arrives.  Stored files are
+    ordered by load day: parts without the days that the batch touches are skipped.
     """
-    if state_horizon is None:
-        return stream.dropDuplicates(DELIVERY_KEY)
-    return stream.withWatermark("loaded_at", state_horizon).dropDuplicates(DELIVERY_KEY)
+    rows = batch.dropDuplicates(DELIVERY_KEY).withColumn("load_day", utc_date("loaded_at"))
+    stored = try_read(batch.sparkSession, target)
+    if stored is None:
+        return rows
+    touched = [r[0] for r in rows.select("load_day").distinct().collect()]  # calendar days
+    earlier = stored.where((F.col("batch_id") < batch_id) & F.col("load_day").isin(touched))
+    return rows.join(earlier.select(*DELIVERY_KEY), DELIVERY_KEY, "left_anti").select(*rows.columns)
 
 
-def ingest_deliveries(stream: DataFrame, target: str, checkpoint: str, state_horizon: str | None = None) -> None:
-    """Append each delivery not seen before; repeats are dropped by key.
+def store_deliveries(rows: DataFrame, batch_id: int, target: str) -> None:
+    """Write a micro-batch's new deliveries in order of load day; run again, it replaces its own folder."""
+    ordered = rows.repartitionByRange("load_day", "sample_id").sortWithinPartitions("load_day")
+    ordered.write.mode("overwrite").parquet(f"{target}/batch_id={batch_id}")
 
-    Deduplication state lives in the checkpoint (partitioned by key across
-    tasks), so a restart neither forgets seen deliveries nor writes twice.
-    """
-    fresh = distinct_deliveries(stream, state_horizon)
-    writer = fresh.writeStream.format("parquet").outputMode("append")
-    run_available(writer.option("path", target), checkpoint)
+
+def ingest_deliveries(stream: DataFrame, target: str, checkpoint: str) -> None:
+    """Store each delivery once, whenever and however often it arrives."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        store_deliveries(new_deliveries(batch, batch_id, target), batch_id, target)
+
+    run_available(stream.writeStream.foreachBatch(write), checkpoint)
 
 
 def incremental_sample_ingest(
@@ -101,12 +108,14 @@ def incremental_sample_ingest(
     tables_dir: str,
     target: str | None = None,
     checkpoint: str | None = None,
-    state_horizon: str | None = None,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Stream deliveries into a curated table, each distinct delivery once."""
     tgt, ckpt = _folders(spark, "incremental_sample_ingest", target, checkpoint)
-    ingest_deliveries(read_stream(spark, table_path(tables_dir, WINE_SAMPLES)), tgt, ckpt, state_horizon)
-    return spark.read.parquet(tgt)
+    stream = read_stream(spark, table_path(tables_dir, WINE_SAMPLES), max_files_per_trigger)
+    ingest_deliveries(stream, tgt, ckpt)
+    stored = try_read(spark, tgt)
+    return spark.createDataFrame([], stream.schema) if stored is None else stored.select(*stream.columns)
 
 
 # -------------------------------------------------------------- scoring
@@ -114,11 +123,11 @@ def incremental_sample_ingest(
 
 def score_deliveries(stream: DataFrame, params: sc.LogisticParams, target: str, checkpoint: str) -> None:
     """Score each distinct complete delivery; count those left unscored per batch."""
-    distinct = stream.dropDuplicates(DELIVERY_KEY)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        batch = new_deliveries(batch, batch_id, f"{target}/seen").persist()
         try:
+            store_deliveries(batch.select("load_day", *DELIVERY_KEY), batch_id, f"{target}/seen")
             ok = all_present(batch, FEATURES)
             scored = sc.score_logistic(batch.where(ok), params, DELIVERY_KEY).select(
                 *DELIVERY_KEY, F.lit(params.model_id).cast("bigint").alias("model_id"), "prediction", "probability"
@@ -130,7 +139,7 @@ def score_deliveries(stream: DataFrame, params: sc.LogisticParams, target: str,
         finally:
             batch.unpersist()
 
-    run_available(distinct.writeStream.foreachBatch(write), checkpoint)
+    run_available(stream.writeStream.foreachBatch(write), checkpoint)
 
 
 def streaming_score_samples(
@@ -264,22 +273,24 @@ def streaming_grade_counts(
 
 # -------------------------------------------------- watermark and lateness
 
-WATERMARK_DELAY = "7 days"
+WATERMARK_DAYS = 7
 
 
-def count_on_time(stream: DataFrame, target: str, checkpoint: str) -> None:
-    """Distinct deliveries per measurement day, dropping rows behind a 7-day watermark.
-
-    The deduplication carries the watermark, so its state is evicted once a
-    day can no longer receive rows, and rows arriving behind it are dropped.
-    """
-    kept = stream.withWatermark("measured_at", WATERMARK_DELAY).dropDuplicates([*DELIVERY_KEY, "measured_at"])
+def count_by_day(stream: DataFrame, target: str, checkpoint: str) -> None:
+    """Count new deliveries per load day and measurement day, with the newest measurement of each."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        per_day = batch.groupBy(utc_date("measured_at").alias("day")).agg(F.count(F.lit(1)).alias("n_counted"))
-        per_day.write.mode("overwrite").parquet(f"{target}/batch_id={batch_id}")
+        fresh = new_deliveries(batch.select(*DELIVERY_KEY, "measured_at"), batch_id, f"{target}/seen").persist()
+        try:
+            store_deliveries(fresh.drop("measured_at"), batch_id, f"{target}/seen")
+            counts = fresh.groupBy("load_day", utc_date("measured_at").alias("day")).agg(
+                F.count(F.lit(1)).alias("n"), F.max("measured_at").alias("newest")
+            )
+            counts.coalesce(1).write.mode("overwrite").parquet(f"{target}/counts/batch_id={batch_id}")
+        finally:
+            fresh.unpersist()
 
-    run_available(kept.writeStream.outputMode("append").foreachBatch(write), checkpoint)
+    run_available(stream.writeStream.foreachBatch(write), checkpoint)
 
 
 def streaming_late_measurements(
@@ -291,25 +302,26 @@ def streaming_late_measurements(
 ) -> DataFrame:
     """Deliveries counted per measurement day under a 7-day watermark, and those dropped as late.
 
-    Dropped rows are reported by reconciling the counts with the distinct
-    deliveries of each day in the source.
+    The watermark of a load day is the newest measurement loaded before that
+    day, less 7 days; deliveries of earlier measurement days are late.  It
+    follows the load times, so the order in which files arrive changes nothing.
     """
     tgt, ckpt = _folders(spark, "streaming_late_measurements", target, checkpoint)
-    path = table_path(tables_dir, WINE_SAMPLES)
-    count_on_time(read_stream(spark, path, max_files_per_trigger), tgt, ckpt)
-    counted = spark.read.parquet(tgt).groupBy("day").agg(F.sum("n_counted").alias("n_counted"))
-    distinct = (
-        spark.read.parquet(path)
-        .dropDuplicates([*DELIVERY_KEY, "measured_at"])
-        .groupBy(utc_date("measured_at").alias("day"))
-        .agg(F.count(F.lit(1)).alias("n_distinct"))
+    count_by_day(read_stream(spark, table_path(tables_dir, WINE_SAMPLES), max_files_per_trigger), tgt, ckpt)
+    counts = try_read(spark, f"{tgt}/counts")
+    if counts is None:
+        return spark.createDataFrame([], "day date, n_counted bigint, n_dropped bigint")
+    # One row per load day: few enough for one sorted pass.
+    earlier_days = Window.orderBy("load_day").rowsBetween(Window.unboundedPreceding, -1)
+    marks = counts.groupBy("load_day").agg(F.max("newest").alias("newest"))
+    marks = marks.select("load_day", F.date_sub(utc_date(F.max("newest").over(earlier_days)), WATERMARK_DAYS).alias("watermark"))
+    late = F.coalesce(F.col("day") < F.col("watermark"), F.lit(False))
+    return (
+        counts.join(marks, "load_day")
+        .groupBy("day")
+        .agg(F.sum(F.when(late, 0).otherwise(F.col("n"))).alias("n_counted"), F.sum(F.when(late, F.col("n")).otherwise(0)).alias("n_dropped"))
+        .where("n_counted > 0")
     )
-    j = distinct.join(counted, "day", "left")
-    return j.select(
-        "day",
-        F.coalesce("n_counted", F.lit(0)).cast("bigint").alias("n_counted"),
-        (F.col("n_distinct") - F.coalesce("n_counted", F.lit(0))).cast("bigint").alias("n_dropped"),
-    ).where("n_counted > 0")
 
 
 # DuckDB statements of the final tables the streaming jobs converge to.

@@ -1,4 +1,5 @@
 import datetime as dt
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -31,13 +32,49 @@ def test_grade_counts(spark, sf001):
     assert_matches(st.streaming_grade_counts(spark, sf001), sf001, st.STREAMING_GRADE_COUNTS_SQL)
 
 
-def test_late_measurements_laws(spark, sf001):
-    rows = st.streaming_late_measurements(spark, sf001).collect()
-    distinct = (
-        read_table(spark, sf001, "wine_samples").dropDuplicates(["sample_id", "loaded_at"]).count()
-    )
-    assert sum(r.n_counted + r.n_dropped for r in rows) <= distinct
-    assert all(r.n_counted > 0 and r.n_dropped >= 0 for r in rows)
+def bounds_per_day(spark, tables):
+    """Per measurement day: the distinct deliveries, and those on time beyond doubt by load time."""
+    rows = read_table(spark, tables, "wine_samples").select("sample_id", "loaded_at", "measured_at").distinct().collect()
+    distinct, on_time = Counter(), Counter()
+    newest, waiting = None, []
+    for r in sorted(rows, key=lambda r: r.loaded_at):
+        if waiting and waiting[-1].loaded_at < r.loaded_at:
+            newest = max([w.measured_at for w in waiting] + ([newest] if newest else []))
+            waiting = []
+        waiting.append(r)
+        distinct[r.measured_at.date()] += 1
+        on_time[r.measured_at.date()] += newest is None or r.measured_at >= newest - dt.timedelta(days=7)
+    return distinct, on_time
+
+
+def check_late(rows, distinct, on_time):
+    assert {r.day for r in rows} >= {day for day, n in on_time.items() if n}
+    for r in rows:
+        assert max(1, on_time[r.day]) <= r.n_counted <= distinct[r.day] == r.n_counted + r.n_dropped
+
+
+def test_late_measurements_laws(spark, sf001, odd):
+    for tables in (sf001, odd):
+        rows = st.streaming_late_measurements(spark, tables).collect()
+        check_late(rows, *bounds_per_day(spark, tables))
+    assert sum(r.n_dropped for r in st.streaming_late_measurements(spark, sf001).collect()) > 0
+
+
+def test_order_of_files_changes_nothing(spark, sf001, scratch):
+    """Files come newest first, overlap, and the job stops after each."""
+    whole = sorted(st.streaming_late_measurements(spark, sf001).collect())
+    src = read_table(spark, sf001, "wine_samples")
+    folder = f"{scratch}/samples"
+    tables = _tables_with({"wine_samples": folder})
+    late = dict(target=f"{scratch}/lt", checkpoint=f"{scratch}/lt_ckpt", max_files_per_trigger=1)
+    ingest = dict(target=f"{scratch}/in", checkpoint=f"{scratch}/in_ckpt", max_files_per_trigger=1)
+    for low, high in (("2025-06-01", "2027-01-01"), ("2024-09-01", "2025-07-01"), ("2024-01-01", "2024-10-01")):
+        src.where(f"loaded_at >= '{low}' AND loaded_at < '{high}'").repartition(2).write.mode("append").parquet(folder)
+        rows = st.streaming_late_measurements(spark, tables, **late).collect()
+        ingested = st.incremental_sample_ingest(spark, tables, **ingest)
+    assert sorted(rows) == whole
+    check_late(rows, *bounds_per_day(spark, sf001))
+    assert_matches(ingested, sf001, st.INCREMENTAL_SAMPLE_INGEST_SQL)
 
 
 @pytest.fixture()
@@ -135,33 +172,3 @@ def test_score_samples_restart_is_exactly_once(spark, sf001, scratch):
     w2.write.mode("append").parquet(samples_dir)
     out = st.streaming_score_samples(spark, tables, **kw)
     assert_matches(out, sf001, st.STREAMING_SCORE_SAMPLES_SQL, tol=1e-7)
-
-
-def test_late_rows_are_dropped_and_reported(spark, sf001, scratch):
-    """Deliveries of old measurements arriving after newer ones fall behind the watermark."""
-    src = read_table(spark, sf001, "wine_samples")
-    cut = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
-    folder = f"{scratch}/late"
-    src.where(F.col("loaded_at") < F.lit(cut)).write.parquet(folder)
-    tables = _tables_with({"wine_samples": folder})
-    kw = dict(target=f"{scratch}/lt", checkpoint=f"{scratch}/lt_ckpt")
-    st.streaming_late_measurements(spark, tables, **kw)
-    src.where(F.col("loaded_at") >= F.lit(cut)).write.mode("append").parquet(folder)
-    rows = st.streaming_late_measurements(spark, tables, **kw).collect()
-    per_day = {
-        r.day: r.n
-        for r in src.dropDuplicates(["sample_id", "loaded_at"])
-        .groupBy(st.utc_date("measured_at").alias("day"))
-        .agg(F.count(F.lit(1)).alias("n"))
-        .collect()
-    }
-    assert all(r.n_counted > 0 and r.n_counted + r.n_dropped == per_day[r.day] for r in rows)
-    assert sum(r.n_dropped for r in rows) > 0
-
-
-def test_ingest_with_bounded_state(spark, sf001, scratch):
-    out = st.incremental_sample_ingest(
-        spark, sf001, target=f"{scratch}/t", checkpoint=f"{scratch}/c", state_horizon="2 days"
-    )
-    # One micro-batch: the watermark never passes any row, so nothing is lost.
-    assert_matches(out, sf001, st.INCREMENTAL_SAMPLE_INGEST_SQL)
