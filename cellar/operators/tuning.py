@@ -69,10 +69,14 @@ def cross_validate_and_refit(
     fold_col: str = "fold",
     parallelism: int | None = None,
     refit: bool = True,
+    cached: bool = False,
 ):
-    """Per-fold scores plus (optionally) the pipeline refitted on all rows."""
+    """Per-fold scores plus (optionally) the pipeline refitted on all rows.
+
+    ``cached`` tells that the rows behind ``df`` are cached already.
+    """
     parallelism = parallelism or fit_parallelism(df)
-    data = df.persist(StorageLevel.MEMORY_AND_DISK)
+    data = df if cached else df.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         sizes = {r[0]: r[1] for r in data.groupBy(fold_col).count().collect()}
         total = sum(sizes.values())
@@ -91,7 +95,8 @@ def cross_validate_and_refit(
             model = refit_future.result() if refit_future is not None else None
         return scores, model
     finally:
-        data.unpersist()
+        if not cached:
+            data.unpersist()
 
 
 def mean_score(scores: list[FoldScore]) -> float:

@@ -254,7 +254,7 @@ def train_and_evaluate_model(
         n_train, n_test = train.count(), test.count()
         if not n_train or not n_test:
             raise ValueError("the split left no training or no test rows")
-        scores, model = tuning.cross_validate_and_refit(feature_pipeline(mdl.logistic()), train, num_folds)
+        scores, model = tuning.cross_validate_and_refit(feature_pipeline(mdl.logistic()), train, num_folds, cached=True)
         test_f1 = weighted_f1_value(model.transform(test))
         return (n_train, n_test, tuning.mean_score(scores), test_f1), model
     finally:
