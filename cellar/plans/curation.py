@@ -119,37 +119,64 @@ _DELIVERY_COLUMNS = [
 ]
 
 
-def current_version(spark: SparkSession, target: str) -> tuple[DataFrame | None, int]:
-    """The newest version of a current-sample table and its number."""
-    table = try_read(spark, target)
-    if table is None:
-        return None, 0
-    version = table.agg(F.max("version")).first()[0]
-    return table.where(F.col("version") == version).drop("version"), int(version)
+N_BUCKETS = 32
 
 
-def merge_deliveries(spark: SparkSession, target: str, deliveries: DataFrame) -> DataFrame:
+def completed_merges(spark: SparkSession, target: str) -> DataFrame | None:
+    """The merges whose rows count: version, batch_id and the buckets that each wrote.
+
+    This record is written after the rows, so those of a merge that stopped halfway are never read.
+    """
+    return try_read(spark, f"{target}/merges")
+
+
+def current_samples(spark: SparkSession, target: str) -> DataFrame | None:
+    """The current table with its ``bucket`` and ``loads``; None before the first merge."""
+    merges = completed_merges(spark, target)
+    if merges is None:
+        return None
+    newest = merges.select("version", F.explode("buckets").alias("bucket")).groupBy("bucket").agg(F.max("version").alias("version"))
+    wanted = F.lit(False)
+    for row in newest.groupBy("version").agg(F.collect_list("bucket").alias("buckets")).collect():
+        wanted |= (F.col("version") == row["version"]) & F.col("bucket").isin(row["buckets"])
+    return spark.read.parquet(f"{target}/rows").where(wanted).drop("version")
+
+
+def merge_deliveries(spark: SparkSession, target: str, deliveries: DataFrame, batch_id: str | None = None) -> DataFrame:
     """Merge a delivery log into the current table at ``target``, keyed by sample_id.
 
     A delivery is known by its sample and load time.  The table keeps the load
     times of every sample with their number of copies, so late deliveries and
-    deliveries that share a load time are merged whatever the order of batches,
-    and merging the same log again changes nothing.  Copies of one delivery
-    must come in one batch: seen again in a later one, they count as a rerun.
+    deliveries that share a load time are merged whatever the order of batches.
+
+    With a ``batch_id`` the copies in a batch add to those merged before, and a
+    batch merged already changes nothing.  Without one, ``deliveries`` is taken
+    as the log up to now: copies known already are not counted again.
 
-    Each merge writes a new version partition (copy-on-write) and leaves
-    the previous version readable until it completes.
+    Samples are kept in buckets.  A merge writes new versions of the buckets it
+    changes and leaves the old ones readable; it counts once its record is written.
     """
-    current, version = current_version(spark, target)
+    current, merges = current_samples(spark, target), completed_merges(spark, target)
+    version = 1 if merges is None else merges.agg(F.max("version")).first()[0] + 1
+    if batch_id is not None and merges is not None and not merges.where(F.col("batch_id") == batch_id).isEmpty():
+        return _without_bookkeeping(current)
     incoming = deliveries.select(*_DELIVERY_COLUMNS)
+    bucket = F.pmod(F.xxhash64("sample_id"), F.lit(N_BUCKETS)).cast("int")
     counts = incoming.groupBy("sample_id", "loaded_at").agg(F.count(F.lit(1)).alias("n"))
+    changed = counts
     if current is not None:
         known = current.select("sample_id", F.inline("loads"))
-        fresh = counts.join(known.withColumnRenamed("n", "known"), ["sample_id", "loaded_at"], "left")
-        if fresh.where("known IS NULL OR known < n").isEmpty():
-            return current.drop("loads")
-        counts = counts.unionByName(known).groupBy("sample_id", "loaded_at").agg(F.max("n").alias("n"))
-        incoming = incoming.unionByName(current.select(*_DELIVERY_COLUMNS))
+        if batch_id is None:
+            before = known.withColumnRenamed("n", "known")
+            changed = counts.join(before, ["sample_id", "loaded_at"], "left").where("known IS NULL OR known < n")
+    buckets = sorted(r[0] for r in changed.select(bucket.alias("bucket")).distinct().collect())
+    if current is not None and not buckets:
+        return _without_bookkeeping(current)
+    counts, incoming = (rows.where(bucket.isin(buckets)) for rows in (counts, incoming))
+    if current is not None:
+        combined = F.max("n") if batch_id is None else F.sum("n")
+        counts = counts.unionByName(known.where(bucket.isin(buckets))).groupBy("sample_id", "loaded_at").agg(combined.alias("n"))
+        incoming = incoming.unionByName(current.where(F.col("bucket").isin(buckets)).select(*_DELIVERY_COLUMNS))
     loads = counts.groupBy("sample_id").agg(
         F.sum("n").alias("n_deliveries"),
         F.min("loaded_at").alias("first_loaded_at"),
@@ -158,11 +185,17 @@ def merge_deliveries(spark: SparkSession, target: str, deliveries: DataFrame) ->
     latest = Window.partitionBy("sample_id").orderBy(F.col("loaded_at").desc())
     newest = incoming.withColumn("_rank", F.row_number().over(latest)).where("_rank = 1").drop("_rank")
     merged = newest.join(loads, "sample_id")
-    if current is None and incoming.isEmpty():
+    if not buckets:  # an empty log into a new table
         return merged.drop("loads")
-    merged = merged.withColumn("version", F.lit(version + 1))
-    merged.write.mode("append").partitionBy("version").parquet(target)
-    return current_version(spark, target)[0].drop("loads")
+    rows = merged.withColumn("bucket", bucket).hint("rebalance", "bucket")
+    rows.write.mode("overwrite").partitionBy("bucket").parquet(f"{target}/rows/version={version}")
+    done = spark.createDataFrame([(batch_id, buckets)], "batch_id string, buckets array<int>")
+    done.coalesce(1).write.parquet(f"{target}/merges/version={version}")
+    return _without_bookkeeping(current_samples(spark, target))
+
+
+def _without_bookkeeping(current: DataFrame) -> DataFrame:
+    return current.drop("loads", "bucket")
 
 
 def upsert_sample_corrections(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:

@@ -1,6 +1,8 @@
 import datetime as dt
+import os
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from cellar.plans import curation as cu
@@ -38,8 +40,7 @@ def test_upsert_batches_and_rerun(spark, sf001, scratch):
     b = sorted(map(tuple, again.fillna(-1).collect()), key=repr)
     assert len(a) == log.select("sample_id").distinct().count()
     assert a == b
-    versions = spark.read.parquet(batched).select("version").distinct().count()
-    assert versions == 2
+    assert cu.completed_merges(spark, batched).count() == 2
 
 
 def test_uri_io_refuses_existing(spark, sf0001, scratch):
@@ -78,3 +79,42 @@ def test_upsert_keeps_late_and_simultaneous_deliveries(spark, sf0001, scratch):
     columns = ["sample_id", "loaded_at", "n_deliveries", "first_loaded_at"]
     assert whole.count() > 20
     assert sorted(map(tuple, parts.select(columns).collect())) == sorted(map(tuple, whole.select(columns).collect()))
+
+
+def as_rows(table):
+    return sorted(map(tuple, table.fillna(-1).collect()), key=repr)
+
+
+def test_copies_split_over_batches_are_added(spark, odd, scratch):
+    log = read_table(spark, odd, "wine_samples")
+    whole = as_rows(cu.merge_deliveries(spark, f"{scratch}/whole", log))
+    # Copies of one delivery fall into different batches, which are ordered by load time otherwise.
+    order = Window.orderBy("loaded_at", "sample_id")
+    parts = log.withColumn("part", F.ntile(3).over(order)).cache()
+    twice = parts.where("part = 1").orderBy(F.desc("loaded_at")).limit(5).withColumn("part", F.lit(2))
+    extended = parts.unionByName(twice)
+    expected = as_rows(cu.merge_deliveries(spark, f"{scratch}/extended", extended.drop("part")))
+    assert expected != whole
+    for part in (1, 2, 2, 3, 1):
+        found = cu.merge_deliveries(spark, f"{scratch}/parts", extended.where(F.col("part") == part).drop("part"), batch_id=f"part {part}")
+    assert as_rows(found) == expected
+    assert cu.completed_merges(spark, f"{scratch}/parts").count() == 3
+
+
+def test_only_touched_buckets_are_written(spark, sf0001, scratch):
+    log = read_table(spark, sf0001, "wine_samples")
+    cu.merge_deliveries(spark, scratch, log)
+    one = log.limit(1).withColumn("loaded_at", F.lit(dt.datetime(2027, 1, 1, tzinfo=dt.timezone.utc))).withColumn("quality", F.lit(0))
+    found = cu.merge_deliveries(spark, scratch, one)
+    assert len([name for name in os.listdir(f"{scratch}/rows/version=2") if name.startswith("bucket=")]) == 1
+    assert found.count() == log.select("sample_id").distinct().count() and found.where("quality = 0").count() == 1
+
+
+def test_merge_that_stopped_halfway_does_not_count(spark, sf0001, scratch):
+    log = read_table(spark, sf0001, "wine_samples")
+    first, second = log.where("sample_id % 2 = 0"), log.where("sample_id % 2 = 1")
+    before = as_rows(cu.merge_deliveries(spark, scratch, first))
+    # Rows of a second version without its record, as a lost driver leaves them.
+    spark.read.parquet(f"{scratch}/rows/version=1").withColumn("quality", F.lit(0)).write.partitionBy("bucket").parquet(f"{scratch}/rows/version=2")
+    assert as_rows(cu.merge_deliveries(spark, scratch, first)) == before
+    assert as_rows(cu.merge_deliveries(spark, scratch, second)) == as_rows(cu.merge_deliveries(spark, f"{scratch}/whole", log))
