@@ -1,7 +1,9 @@
 import math
 
 import pytest
-from cellar.functions.metrics import majority_f1_value
+from cellar.functions import scoring as sc
+from cellar.functions.metrics import majority_f1_value, weighted_f1_value
+from cellar.functions.samples import FEATURES
 from cellar.plans import training as tr
 
 
@@ -30,14 +32,31 @@ def test_split_is_stable_and_near_70(spark, sf001, graded):
             assert abs(sum(flags) / len(flags) - 0.7) <= 0.05, g
 
 
-def test_logistic_regression(spark, sf001, graded):
+@pytest.fixture(scope="module")
+def deviations(graded):
+    return [graded.agg({name: "stddev_samp"}).first()[0] for name in FEATURES]
+
+
+def forest_of(rows, deviations):
+    trees = {}
+    for r in rows:
+        node = sc.TreeNode(r.node_id, r.feature_index, r.threshold, r.left_child, r.right_child, r.class_weights)
+        trees.setdefault(getattr(r, "tree_id", 0), {})[r.node_id] = node
+    return sc.TreeParams(0, "forest", FEATURES, deviations, trees)
+
+
+def test_logistic_regression(spark, sf001, graded, deviations):
     coef = tr.logistic_regression(spark, sf001).orderBy("class_index").collect()
     assert [r.class_index for r in coef] == list(range(9))
     assert all(math.isfinite(x) for r in coef for x in [r.intercept, *r.coefficients])
+    params = sc.LogisticParams(0, FEATURES, deviations, [r.intercept for r in coef], [r.coefficients for r in coef])
+    assert weighted_f1_value(sc.score_logistic(graded, params, ["label"])) > majority_f1_value(graded) + 0.05
 
 
-def test_decision_tree_laws(spark, sf001):
+def test_decision_tree_laws(spark, sf001, graded, deviations):
     nodes = {r.node_id: r for r in tr.decision_tree(spark, sf001).collect()}
+    scored = sc.score_forest(graded, forest_of(nodes.values(), deviations), ["label"])
+    assert weighted_f1_value(scored) > majority_f1_value(graded) + 0.05
     assert 0 in nodes
 
     def walk(nid, depth):
@@ -52,9 +71,10 @@ def test_decision_tree_laws(spark, sf001):
     assert len(depths) == sum(1 for n in nodes.values() if n.feature_index is None)
 
 
-def test_random_forest_and_importance(spark, sf001):
-    nodes = tr.random_forest(spark, sf001)
-    assert nodes.select("tree_id").distinct().count() == 20
+def test_random_forest_and_importance(spark, sf001, graded, deviations):
+    forest = forest_of(tr.random_forest(spark, sf001).collect(), deviations)
+    assert len(forest.trees) == 20
+    assert weighted_f1_value(sc.score_forest(graded, forest, ["label"])) > majority_f1_value(graded) + 0.05
     imp = tr.feature_importance(spark, sf001).collect()
     assert len(imp) == 11 and abs(sum(r.importance for r in imp) - 1) < 1e-9
     assert sorted(r.rank for r in imp) == list(range(1, 12))
