@@ -24,7 +24,8 @@ from cellar.llm.staging import staged
 from cellar.session import work_dir
 from cellar.sources.tables import read_table
 
-VERSION = b"WARC/1.1\r\n"
+# What every record begins with, whichever 1.x version follows.
+VERSION = b"WARC/1."
 RECORD_END = "\r\n\r\n"
 SEGMENT_BYTES = 16 * 1024
 CHUNK_BYTES = 4 * 1024
@@ -97,7 +98,7 @@ def records_of(page: dict, date: str, segment_bytes: int) -> Iterator[bytes]:
 
 
 def record(fields: dict[str, object], block: bytes) -> bytes:
-    return VERSION + header_lines(fields | {"Content-Length": len(block)}) + b"\r\n" + block
+    return VERSION + b"1\r\n" + header_lines(fields | {"Content-Length": len(block)}) + b"\r\n" + block
 
 
 def write_archives(pages: DataFrame, path: str, segment_bytes: int = SEGMENT_BYTES) -> None:
@@ -128,8 +129,9 @@ def write_archives(pages: DataFrame, path: str, segment_bytes: int = SEGMENT_BYT
 def whole_records(pieces: Iterable[bytes]) -> Iterator[tuple[dict[str, str], bytes]]:
     """Header fields and block of each record.
 
-    ``pieces`` are an archive's bytes between version lines.  A block may hold
-    such a line itself; then it goes on in the next piece.
+    ``pieces`` are an archive's bytes between the beginnings of version lines.  A
+    block may hold such a beginning itself; then it goes on in the next piece, as
+    its declared length tells.  Anything but line breaks behind a block is an error.
     """
     held = b""
     for piece in pieces:
@@ -137,11 +139,15 @@ def whole_records(pieces: Iterable[bytes]) -> Iterator[tuple[dict[str, str], byt
         if not text:
             continue
         head, _, block = text.partition(b"\r\n\r\n")
+        if not head[:1].isdigit() or b"\r\n" not in head:
+            raise ValueError(f"an archive does not begin with a record: {text[:200]!r}")
         names = (line.partition(":") for line in head.decode("utf-8", "replace").split("\r\n"))
         fields = {name.strip().lower(): value.strip() for name, _, value in names}
         length = int(fields.get("content-length", 0))
         held = text if len(block) < length else b""
         if not held:
+            if block[length:].strip(b"\r\n"):
+                raise ValueError(f"an archive has bytes that belong to no record: {block[length:][:200]!r}")
             yield fields, block[:length]
     if held:
         raise ValueError(f"an archive ends inside a record: {held[:200]!r}")
