@@ -2,11 +2,12 @@
 
 Pages of a host share a template.  Every page becomes a small tree of slots:
 elements of the same kind under the same parent share a slot.  Simple tree
-matching aligns it with the tree of the host's reference page.  A text that
-fills the same slot on nearly all different pages of the host is template, any
-other text is content, unless its element or the names of that mark it as page
-furniture (menus, adverts, forms, comments and the like).  Names alone do not
-mark an element that holds the page's main part.
+matching aligns it with the tree of the host's reference page.  A text block that
+stands in the same slot on nearly all different pages of the host is template,
+whatever else the slot holds; any other block is content, unless its element or
+the names of that mark it as page furniture (menus, adverts, forms, comments and
+the like).  Names alone mark neither an element that holds the page's main part
+nor text, tables and figures inside an article.
 """
 
 from __future__ import annotations
@@ -25,22 +26,28 @@ from cellar.llm.staging import staged
 from cellar.llm.url_rules import url_host
 from cellar.sources.tables import read_table
 
-# A text is template if it fills a slot on this share of at least so many different pages of the host.
+# A text block is template if it stands in a slot on this share of at least so many different pages of the host.
 CONSTANT_SHARE = 0.8
 MIN_PAGES = 5
 
 # Elements that never hold main text.
 FURNITURE = frozenset(
-    "head script style noscript template iframe object svg canvas nav header footer aside form button select textarea dialog menu".split()
+    "head nav header footer aside form dialog menu".split()
 )
+# Elements without text of their own that may stand in the middle of a sentence.
+SILENT = frozenset("script style noscript template iframe object svg canvas button select textarea".split())
 # Words in class, id or role that mark page furniture.
 FURNITURE_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menu|breadcrumbs?|header|footer|side-?bar|aside|"
-    r"comments?|replies|cookies?|consent|notice|popup|modal|newsletter|subscribe|share|social|related|complementary|search)(?:$|[\s_-])",
+    r"comments?(?:list|area|section|thread|box|form)?|disqus|replies|cookies?(?:bar|banner|notice)?|consent|notice|popup|modal|newsletter|subscribe|share|social|related|complementary|search)(?:$|[\s_-])",
     re.IGNORECASE,
 )
 # Names such as "with-sidebar" or "no-comments" tell what a layout has, not what an element is.
 LAYOUT_NAMES = re.compile(r"(?<![^\s_-])(?:with|without|no|has)[_-]+[^\s_-]+", re.IGNORECASE)
+# Where a small letter meets a capital, as in "commentList", a new word begins.
+NEW_WORD = re.compile(r"(?<=[a-z])(?=[A-Z])")
+# Inside an article these are content, whatever they are called.
+CONTENT = frozenset("p table thead tbody tr td th figure figcaption pre blockquote dl dt dd h1 h2 h3 h4 h5 h6".split())
 # A page's own heading may be marked as header inside these.
 ARTICLE = frozenset(("article", "main"))
 # Names of these describe the whole page, not a part of it.
@@ -64,13 +71,12 @@ WHOLE_PAGE = -1
 
 @dataclass
 class Slot:
-    """Elements of one kind under one parent, with the text blocks directly inside them."""
+    """Elements of one kind under one parent."""
 
     name: str
     furniture: bool = False
     in_article: bool = False
     children: dict[str, Slot] = field(default_factory=dict)
-    texts: list[str] = field(default_factory=list)
     parent: Slot | None = None
     # Marked as furniture by names only.
     named: bool = False
@@ -94,8 +100,13 @@ class SlotTree(HTMLParser):
         self.blocks: list[tuple[Slot, str]] = []
         self.text: list[str] = []
         self.text_slot = self.root
+        self.silent = Slot("silent", furniture=True)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag in SILENT or self.open[-1][1] is self.silent:
+            if tag not in VOID:
+                self.open.append((tag, self.silent))
+            return
         if tag == "br":
             self.text.append(" ")
         if tag in INLINE:
@@ -112,9 +123,9 @@ class SlotTree(HTMLParser):
         parent = self.open[-1][1]
         marks = {name: value for name, value in attrs if name in ("class", "id", "role") and value}
         furniture = tag in FURNITURE and not (tag == "header" and parent.in_article)
-        names = " ".join(marks.values())
+        names = NEW_WORD.sub("-", " ".join(marks.values()))
         marked = FURNITURE_NAMES.search(names) is not None and FURNITURE_NAMES.search(LAYOUT_NAMES.sub("", names)) is not None
-        named = marked and tag not in UNNAMED
+        named = marked and tag not in UNNAMED and not (parent.in_article and tag in CONTENT)
         # Class names without their numbers tell kinds of elements apart; ids would give each its own slot.
         kind = re.sub(r"[\d\s]+", " ", marks.get("class", "")).strip()
         label = f"{tag} {kind} {'furniture' if furniture or named else ''}".strip()
@@ -131,15 +142,21 @@ class SlotTree(HTMLParser):
         self.open.append((tag, slot))
 
     def handle_endtag(self, tag: str) -> None:
-        if tag in INLINE:
+        within = self.open[-1][1] is self.silent
+        if tag in INLINE and not within:
             return
-        self.end_block()
         for at in range(len(self.open) - 1, 0, -1):
             if self.open[at][0] == tag:
+                if self.open[at][1] is not self.silent:
+                    self.end_block()
                 del self.open[at:]
                 return
+        if not within:
+            self.end_block()
 
     def handle_data(self, data: str) -> None:
+        if self.open[-1][1] is self.silent:
+            return
         self.text_slot = self.open[-1][1]
         self.text.append(data)
 
@@ -147,7 +164,6 @@ class SlotTree(HTMLParser):
         text = " ".join("".join(self.text).split())
         self.text = []
         if text:
-            self.text_slot.texts.append(text)
             self.blocks.append((self.text_slot, text))
 
     def settle_names(self) -> None:
@@ -268,18 +284,16 @@ def main_text(
 ) -> str:
     """The page's content blocks in page order, joined by an empty line.
 
-    ``constant`` has the slot and text_key of the host's template texts; a slot
-    filled with another text is content.
+    ``constant`` has the slot and text_key of the host's template texts.
     """
     tree = parse_page(html or "")
     numbers = (aligner or Aligner()).align(tree, reference) if constant else {}
-    keys = {one["slot"]: one["text_key"] for one in constant or ()}
-    template = {
-        id(slot)
-        for slot in {id(slot): slot for slot, _ in tree.blocks}.values()
-        if numbers.get(id(slot)) in keys and text_key("\n".join(slot.texts)) == keys[numbers[id(slot)]]
-    }
-    return "\n\n".join(text for slot, text in tree.blocks if not slot.furniture and id(slot) not in template)
+    template = {(one["slot"], one["text_key"]) for one in constant or ()}
+    return "\n\n".join(
+        text
+        for slot, text in tree.blocks
+        if not slot.furniture and not (id(slot) in numbers and (numbers[id(slot)], text_key(text)) in template)
+    )
 
 
 def learn_wrappers(pages: DataFrame) -> DataFrame:
@@ -313,12 +327,11 @@ def learn_wrappers(pages: DataFrame) -> DataFrame:
                 slots.append(WHOLE_PAGE)
                 texts.append(0)
                 pages.append(page)
-                for slot in {id(slot): slot for slot, _ in tree.blocks if not slot.furniture}.values():
-                    if id(slot) in numbers:
-                        hosts.append(host)
-                        slots.append(numbers[id(slot)])
-                        texts.append(text_key("\n".join(slot.texts)))
-                        pages.append(page)
+                for number, text in {(numbers[id(slot)], text) for slot, text in tree.blocks if not slot.furniture and id(slot) in numbers}:
+                    hosts.append(host)
+                    slots.append(number)
+                    texts.append(text_key(text))
+                    pages.append(page)
             yield pa.record_batch(
                 [pa.array(hosts, pa.string()), pa.array(slots, pa.int32()), pa.array(texts, pa.int64()), pa.array(pages, pa.int64())],
                 ["host", "slot", "text_key", "page_key"],

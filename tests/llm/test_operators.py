@@ -1,5 +1,6 @@
 """Operators for training data, against brute force or exact round trips on small made-up rows."""
 
+import gzip
 import hashlib
 from collections import defaultdict
 
@@ -90,8 +91,8 @@ def test_wrapper_drops_template_and_furniture(spark):
     page = "<body><div class=x>Same on all</div><nav>menu {0}</nav><div class=text><p>Body &amp; {0}<p>two<br>lines</div><div id=comments>hi {0}</div></body><"
     rows = [(i, f"http://h/{i}", page.format(i)) for i in range(6)] + [(9, None, None)]
     found = {r.page_id: r.text for r in wrappers.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
-    # One slot holds both paragraphs, so the constant second one stays with the varying first.
-    assert found == {**{i: f"Body & {i}\n\ntwo lines" for i in range(6)}, 9: ""}
+    # One slot holds both paragraphs; only the constant second one is template.
+    assert found == {**{i: f"Body & {i}" for i in range(6)}, 9: ""}
 
 
 def test_copies_of_a_page_do_not_make_it_template(spark):
@@ -110,6 +111,45 @@ def test_names_of_a_layout_do_not_hide_the_article(names, body):
     assert [text for text in wrappers.main_text(page).split("\n\n") if text != "Head"] == ["Top", "The text of the page"]
 
 
+@pytest.mark.parametrize("silent", ["<script>x('</p>')</script>", "<style>p{}</style>", "<svg><g><text>x</text></g></svg>", "<button>x <b>y</b></button>", "<select><option>x<option>y</select>"])
+def test_silent_elements_do_not_end_a_block(silent):
+    assert wrappers.main_text(f"<article><p>one {silent}two</p><p>three{silent}</p>{silent}<p>four</article>") == "one two\n\nthree\n\nfour"
+
+
+@pytest.mark.parametrize("marks", ['class="commentlist"', 'id="CommentList"', 'class="disqus_thread"', 'class="cookiebar"', 'id="commentForm"'])
+def test_names_of_comments_and_notices(marks):
+    assert wrappers.main_text(f"<article><h1>Head</h1><p>Text</p></article><div {marks}><p>Not this</p></div>") == "Head\n\nText"
+
+
+def test_names_drop_no_content_inside_an_article():
+    page = "<article><p>Text<table class='search results'><tr><td>a cell</table><p class=notice>More</p><div class=ad>Buy</div></article>"
+    assert wrappers.main_text(page) == "Text\n\na cell\n\nMore"
+
+
+def gzip_archive(records: list[tuple[str, bytes]]) -> bytes:
+    """Records of the given version, each compressed on its own."""
+    pieces = []
+    for number, (version, block) in enumerate(records):
+        head = f"WARC/{version}\r\nWARC-Type: resource\r\nWARC-Record-ID: <r{number}>\r\nContent-Length: {len(block)}\r\n\r\n"
+        pieces.append(gzip.compress(head.encode() + block + b"\r\n\r\n"))
+    return b"".join(pieces)
+
+
+def test_archives_of_any_version_give_all_records(spark, scratch):
+    # Made-up blocks, some of which look like the beginning of a record.
+    blocks = [b"", b"one", b"WARC/1.0\r\nContent-Length: 1\r\n\r\nx", b"two WARC/1.", b"\r\n\r\n", b"last"]
+    with open(f"{scratch}/a.warc.gz", "wb") as file:
+        file.write(gzip_archive([("1.0" if k % 3 else "1.1", b"HTTP/1.1 200 OK\r\n\r\n" + block) for k, block in enumerate(blocks)]))
+    found = warc.read_archives(spark, scratch).collect()
+    assert sorted(bytes(r.payload) for r in found) == sorted(blocks)
+
+
+@pytest.mark.parametrize("pieces", [[b"", b"0\r\nContent-Length: 1\r\n\r\nxy\r\n\r\n"], [b"0\r\nContent-Length: 9\r\n\r\nx"], [b"no archive"]])
+def test_broken_archives_are_refused(pieces):
+    with pytest.raises(ValueError):
+        list(warc.whole_records(pieces))
+
+
 def test_comments_longer_than_the_article_are_left_out():
     page = "<main><article><p>Short</article><div id=comments><article class=comment>A long comment</article></div></main>"
     assert wrappers.main_text(page) == "Short"
