@@ -1,10 +1,11 @@
 """Approximate nearest neighbours by largest inner product, with an adaptive scan of dimensions.
 
-Vectors are dealt to lists by their nearest centroid, and a query probes the
-lists whose centroids are nearest to it.  In a list, rotated vectors are read in
-blocks of columns.  After each block a hypothesis test on the partial products
-abandons the candidates that are unlikely to reach the score that the query
-already has for sure; the rest are scored exactly on the original vectors.
+Vectors are dealt to lists by their nearest centroid.  Each list knows its widest
+angle and its longest vector, and a query probes every list that could hold a
+vector with the score that a sample promises it.  In a list, rotated vectors are
+read in blocks of columns.  After each block a hypothesis test on the partial
+products abandons the candidates that are unlikely to reach that score; the rest
+are scored exactly on the original vectors.
 """
 
 from __future__ import annotations
@@ -20,13 +21,14 @@ from cellar.llm.staging import staged
 from cellar.sources.tables import read_table
 
 NEIGHBOURS = 20
-LISTS = 128
+# The number of lists grows with the square root of the table, between these limits.
+MIN_LISTS, MAX_LISTS = 16, 4096
 
-# Share of the lists that a query probes.  Vectors without cluster structure need most of them.
-PROBED_SHARE = 0.6
-
-# Vectors, smallest hashes first, that fit the centroids and give each query its first neighbours.
+# Vectors, smallest hashes first, that fit the centroids (so many for each) and promise each query a score.
 SAMPLE = 4096
+SAMPLE_OF_LIST = 16
+# The promised score is that of a few places further down, so that a neighbour abandoned by mistake leaves no gap.
+SPARE = 5
 
 # Vectors of a list that one task scans; larger lists are divided.
 BLOCK_VECTORS = 8192
@@ -49,7 +51,7 @@ def rotation(dimensions: int) -> np.ndarray:
     return turned
 
 
-def centroids(sample: np.ndarray, lists: int = LISTS, turns: int = 10) -> np.ndarray:
+def centroids(sample: np.ndarray, lists: int, turns: int = 10) -> np.ndarray:
     """Directions that k-means finds in the sample."""
     unit = sample / np.linalg.norm(sample, axis=1, keepdims=True)
     centres = unit[:lists].copy()
@@ -114,6 +116,16 @@ def adaptive_scan(queries: np.ndarray, least: np.ndarray, vectors: np.ndarray) -
     return rows, columns
 
 
+def best_possible(cosines: np.ndarray, widest: np.ndarray, longest: np.ndarray) -> np.ndarray:
+    """The highest score that a query of length 1 can reach in each list.
+
+    ``cosines`` are those of the query with the centroids; ``widest`` is the
+    smallest cosine of a list's vectors with its centroid, ``longest`` their greatest length.
+    """
+    apart = np.arccos(np.clip(cosines, -1, 1)) - np.arccos(np.clip(widest, -1, 1))
+    return longest * np.maximum(np.cos(np.maximum(apart, 0)), 0) + 1e-9 * longest
+
+
 def search_block(vectors: pa.Table, probes: pa.Table) -> pa.Table:
     if not vectors.num_rows or not probes.num_rows:
         return best(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))
@@ -143,52 +155,58 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame) -> DataFrame:
     if common is None:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     valid = valid.where(F.size("embedding") == common["size"])
-    sample = valid.orderBy(F.xxhash64("vec_id"), "embedding").limit(SAMPLE).toArrow()
-    first, first_ids = matrix(sample["embedding"]), sample["vec_id"].to_numpy()
-    centres = centroids(first)
-    index = spark.sparkContext.broadcast((first, first_ids, centres))
+    n_lists = min(MAX_LISTS, max(MIN_LISTS, int(valid.count() ** 0.5 / 2)))
+    sample = valid.orderBy(F.xxhash64("vec_id"), "embedding").limit(max(SAMPLE, SAMPLE_OF_LIST * n_lists)).toArrow()
+    fitted = centroids(matrix(sample["embedding"]), n_lists)
+    first, first_ids = matrix(sample["embedding"].slice(0, SAMPLE)), sample["vec_id"].slice(0, SAMPLE).to_numpy()
 
     def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        centres = index.value[2]
         for batch in batches:
-            nearest = (matrix(batch["embedding"]) @ centres.T).argmax(axis=1).astype(np.int32)
-            yield pa.record_batch([*batch.columns, pa.array(nearest)], ["vec_id", "embedding", "list"])
+            x = matrix(batch["embedding"])
+            products, length = x @ fitted.T, np.linalg.norm(x, axis=1)
+            nearest = products.argmax(axis=1).astype(np.int32)
+            cosine = products[np.arange(len(x)), nearest] / length
+            yield pa.record_batch(
+                [*batch.columns, *map(pa.array, (nearest, cosine, length))], ["vec_id", "embedding", "list", "cosine", "length"]
+            )
+
+    element = valid.schema["embedding"].dataType.simpleString()
+    dealt = staged(valid.mapInArrow(deal, f"vec_id long, embedding {element}, list int, cosine double, length double"), "vector_lists")
+    blocks = dealt.groupBy("list").agg(
+        F.ceil(F.count(F.lit(1)) / BLOCK_VECTORS).cast("int").alias("blocks"), F.min("cosine").alias("widest"), F.max("length").alias("longest")
+    )
+    blocks = F.broadcast(staged(blocks, "list_blocks"))  # one row per list
+    used = blocks.toArrow()
+    lists, widest, longest = (used[name].to_numpy() for name in ("list", "widest", "longest"))
+    index = spark.sparkContext.broadcast((first, first_ids, fitted[lists]))
 
     def probe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The lists that each query probes, the score it has for sure, and its neighbours in the sample."""
+        """The score that each query has for sure, and the lists that may hold vectors with it."""
         first, first_ids, centres = index.value
-        n = max(1, round(len(centres) * PROBED_SHARE))
+        place = NEIGHBOURS + SPARE
         for whole in batches:
             for at in range(0, whole.num_rows, 512):
                 batch = whole.slice(at, 512)
                 q, ids = matrix(batch["embedding"]), batch["vec_id"].to_numpy()
                 scores = q @ first.T
                 scores[ids[:, None] == first_ids[None, :]] = -np.inf
-                top = np.argsort(-scores, axis=1)[:, :NEIGHBOURS]
-                least = np.take_along_axis(scores, top, 1)[:, -1] if top.shape[1] == NEIGHBOURS else np.full(len(q), -np.inf)
-                lists = np.argsort(-(q @ centres.T), axis=1)[:, :n].astype(np.int32)
-                known = [[int(first_ids[i]) for i, score in zip(row, own[row], strict=True) if score > -np.inf] for row, own in zip(top, scores, strict=True)]
-                values = [[float(s) for s in exact_scores(q, first, np.full(len(row), i), row) if s > -np.inf] for i, row in enumerate(top)]
-                values = [v[: len(k)] for v, k in zip(values, known, strict=True)]
-                yield pa.record_batch(
-                    [*batch.columns, pa.array(least), pa.array(lists.tolist(), pa.list_(pa.int32())),
-                     pa.array(known, pa.list_(pa.int64())), pa.array(values, pa.list_(pa.float64()))],
-                    ["query_id", "embedding", "least", "lists", "known", "known_scores"],
-                )
+                least = np.full(len(q), -np.inf) if scores.shape[1] < place else -np.partition(-scores, place - 1, axis=1)[:, place - 1]
+                length = np.linalg.norm(q, axis=1, keepdims=True)
+                may_hold = best_possible(q @ centres.T / length, widest, longest) * length >= least[:, None]
+                may_hold |= least[:, None] <= 0
+                probed = pa.array([lists[row].tolist() for row in may_hold], pa.list_(pa.int32()))
+                yield pa.record_batch([*batch.columns, pa.array(least), probed], ["query_id", "embedding", "least", "lists"])
 
-    element = valid.schema["embedding"].dataType.simpleString()
-    dealt = staged(valid.mapInArrow(deal, f"vec_id long, embedding {element}, list int"), "vector_lists")
-    blocks = dealt.groupBy("list").agg(F.ceil(F.count(F.lit(1)) / BLOCK_VECTORS).cast("int").alias("blocks"))
-    blocks = F.broadcast(staged(blocks, "list_blocks"))  # one row per list
     asked = queries.where(usable(F.col("embedding")) & F.col("vec_id").isNotNull() & (F.size("embedding") == common["size"]))
     asked = asked.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
-    probing = staged(
-        asked.mapInArrow(
-            probe, f"query_id long, embedding {element}, least double, lists array<int>, known array<long>, known_scores array<double>"
-        ),
-        "probing_queries",
+    probing = asked.mapInArrow(probe, f"query_id long, embedding {element}, least double, lists array<int>")
+    blocks = blocks.select("list", "blocks")
+    stored = (
+        dealt.select("vec_id", "embedding", "list")
+        .join(blocks, "list")
+        .withColumn("block", F.pmod(F.xxhash64("vec_id"), "blocks").cast("int"))
+        .drop("blocks")
     )
-    stored = dealt.join(blocks, "list").withColumn("block", F.pmod(F.xxhash64("vec_id"), "blocks").cast("int")).drop("blocks")
     probes = (
         probing.select("query_id", "embedding", "least", F.explode("lists").alias("list"))
         .join(blocks, "list")
@@ -196,8 +214,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame) -> DataFrame:
         .drop("blocks")
     )
     scanned = stored.groupBy("list", "block").cogroup(probes.groupBy("list", "block")).applyInArrow(search_block, FOUND)
-    known = probing.select("query_id", F.inline(F.arrays_zip("known", "known_scores"))).toDF("query_id", "vec_id", "score")
-    found = scanned.union(known).groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+    found = scanned.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= NEIGHBOURS).select("query_id", "rank", "vec_id", "score")
 

@@ -5,6 +5,7 @@ import hashlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from cellar.llm import chat, decontamination, line_dedup, mixing, near_duplicates, neighbours, resampling, url_rules, warc, wrappers
@@ -171,6 +172,29 @@ def test_neighbours_recall_and_ties(spark):
     assert len(found) == 60 and all(len(near) == 20 for near in found.values()) and hits >= 0.9 * 1200
 
 
+@pytest.mark.parametrize("kind", ["clustered", "random", "of varying length"])
+def test_neighbours_of_large_tables(spark, kind):
+    """Most vectors lie outside the sample, so neighbours come from the probed lists."""
+    random = np.random.default_rng(4)
+    vectors = random.normal(size=(30_000, 32))
+    if kind == "clustered":
+        vectors = random.normal(size=(200, 32))[random.integers(0, 200, len(vectors))] + 0.2 * vectors
+    if kind == "of varying length":
+        vectors *= random.lognormal(sigma=0.5, size=(len(vectors), 1))
+    vectors = vectors.astype(np.float32)
+    table = spark.createDataFrame(pa.table({"vec_id": np.arange(len(vectors)), "embedding": pa.array(list(vectors), pa.list_(pa.float32()))})).repartition(8).cache()
+    found = defaultdict(set)
+    for r in neighbours.nearest_neighbours(table, table.where("vec_id % 200 = 0")).collect():
+        found[r.query_id].add(r.vec_id)
+    exact, hits = vectors.astype(float), 0
+    for query, near in found.items():
+        scores = exact @ exact[query]
+        scores[query] = -np.inf
+        hits += len(near & set(np.argsort(-scores)[:20].tolist()))
+        assert len(near) == 20
+    assert len(found) == 150 and hits >= 0.98 * 150 * 20
+
+
 @pytest.mark.parametrize("block", [2, 1024])
 def test_near_duplicates_match_brute_force(spark, monkeypatch, block):
     monkeypatch.setattr(near_duplicates, "BLOCK", block)
