@@ -8,11 +8,11 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cellar.functions.samples import FEATURES, GRADE, clean_wine_type, complete_features, present
+from cellar.functions.samples import FEATURES, GRADE, clean_wine_type, complete_features, latest_per_sample, present
 from cellar.operators import features as feat
 from cellar.session import work_dir
 from cellar.sources.storage import round_trip, try_read, write_table
-from cellar.sources.tables import WINE_SAMPLES, read_table
+from cellar.sources.tables import HOLDOUT_SAMPLES, WINE_SAMPLES, read_table
 
 # ------------------------------------------------------------- validation
 
@@ -111,6 +111,52 @@ SELECT * FROM r WHERE len(reasons) > 0
 VALIDATE_SAMPLES_SQL = _validate_sql()
 
 
+# --------------------------------------------------------- training table
+
+IMPLAUSIBLE = VALIDATION_REASONS[2:7]
+
+
+def build_training_table(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, report_path: str | None = None
+) -> DataFrame:
+    """The table to train on: current, complete, plausible samples that are no validation wines, one row per measurement.
+
+    Samples with equal measurements become one row with their most frequent
+    grade (the lowest on ties).  The table is written to ``out_dir``, the number
+    of samples left out for each reason to ``report_path``.
+    """
+    current = latest_per_sample(read_table(spark, tables_dir, WINE_SAMPLES))
+    # Adding 0.0 makes a negative zero equal to a positive one.
+    values = F.struct(*((F.col(name).cast("double") + F.lit(0.0)).alias(name) for name in FEATURES))
+    known = read_table(spark, tables_dir, HOLDOUT_SAMPLES).select(values.alias("measured")).distinct().withColumn("known", F.lit(True))
+    failed = validation_reasons(current)
+    judged = current.select("sample_id", *FEATURES, GRADE, values.alias("measured"), failed.alias("failed")).join(known, "measured", "left")
+    reason = (
+        F.when(F.arrays_overlap("failed", F.array(F.lit("missing_feature"), F.lit("missing_label"))), "incomplete")
+        .when(F.arrays_overlap("failed", F.array(*map(F.lit, IMPLAUSIBLE))), "implausible")
+        .when(F.col("known"), "in_holdout")
+    )
+    judged = round_trip(spark, judged.withColumn("reason", reason), work_dir(spark, "judged_samples"))
+    dropped = judged.where("reason IS NOT NULL").groupBy("reason").agg(F.count(F.lit(1)).alias("n_samples"))
+    write_table(dropped, report_path or work_dir(spark, "left_out_samples"))
+    # Counted by grade first, so a measurement repeated very often stays small.
+    by_grade = judged.where("reason IS NULL").groupBy("measured", GRADE).agg(F.count(F.lit(1)).alias("n"), F.min("sample_id").alias("sample_id"))
+    settled = by_grade.groupBy("measured").agg(
+        F.min("sample_id").alias("sample_id"),
+        F.max_by(F.struct(F.col(GRADE).alias("label"), "n"), F.struct("n", -F.col(GRADE))).alias("top"),
+        F.sum("n").alias("n_samples"),
+    )
+    types = dict(current.dtypes)
+    table = settled.select(
+        "sample_id",
+        *(F.col("measured")[name].cast(types[name]).alias(name) for name in FEATURES),
+        "top.label",
+        "n_samples",
+        F.col("top.n").alias("n_agreeing"),
+    )
+    return round_trip(spark, table, out_dir or work_dir(spark, "training_table"))
+
+
 # ---------------------------------------------------------------- upsert
 
 _DELIVERY_COLUMNS = [
@@ -119,7 +165,7 @@ _DELIVERY_COLUMNS = [
 ]
 
 
-N_BUCKETS = 32
+N_BUCKETS = 16
 
 
 def completed_merges(spark: SparkSession, target: str) -> DataFrame | None:
@@ -169,7 +215,10 @@ def merge_deliveries(spark: SparkSession, target: str, deliveries: DataFrame, ba
         if batch_id is None:
             before = known.withColumnRenamed("n", "known")
             changed = counts.join(before, ["sample_id", "loaded_at"], "left").where("known IS NULL OR known < n")
-    buckets = sorted(r[0] for r in changed.select(bucket.alias("bucket")).distinct().collect())
+    if current is None:
+        buckets = [] if incoming.isEmpty() else list(range(N_BUCKETS))
+    else:
+        buckets = sorted(r[0] for r in changed.select(bucket.alias("bucket")).distinct().collect())
     if current is not None and not buckets:
         return _without_bookkeeping(current)
     counts, incoming = (rows.where(bucket.isin(buckets)) for rows in (counts, incoming))

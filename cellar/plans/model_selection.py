@@ -153,3 +153,41 @@ def halving_search(spark: SparkSession, tables_dir: str, seed: int = SEED) -> Da
     finally:
         rows.unpersist()
     return spark.createDataFrame(found, "round int, max_depth int, n_trees int, n_fit bigint, f1 double, kept boolean")
+
+
+# ----------------------------------------------------- rare grades
+
+
+def rare_grade_classifier(spark: SparkSession, tables_dir: str, report_path: str | None = None) -> DataFrame:
+    """What rare grades gain and common ones lose when every grade has the same weight in training.
+
+    The logistic classifier is fitted on all graded samples twice: plainly, and
+    with each row weighing 1 / (rows of its grade).  Returns the recall of both
+    per validation grade; their weighted F1 is written to ``report_path``.
+    """
+    graded = graded_samples(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        n_train = {int(r[0]): r[1] for r in graded.groupBy(mdl.LABEL).count().collect()}
+        if not n_train:
+            raise ValueError("graded samples has no rows")
+        # Scaled to a mean of 1, which leaves the relation of the weights as it is.
+        scale = sum(n_train.values()) / len(n_train)
+        weight = F.create_map(*(F.lit(x) for grade, n in n_train.items() for x in (float(grade), scale / n)))[F.col(mdl.LABEL)]
+        weighted = graded.withColumn("weight", weight)
+        with ThreadPoolExecutor(max_workers=fit_parallelism(graded)) as pool:
+            fits = [pool.submit(feature_pipeline(c).fit, weighted) for c in (mdl.logistic(), mdl.logistic().setWeightCol("weight"))]
+            models = dict(zip(("plain", "balanced"), (sc.fitted_logistic(fit.result()) for fit in fits), strict=True))
+    finally:
+        graded.unpersist()
+    holdout = read_table(spark, tables_dir, HOLDOUT_SAMPLES)
+    both = holdout.select(GRADE, *(sc.argmax(sc.logistic_margins(model)).alias(name) for name, model in models.items()))
+    both = round_trip(spark, both, work_dir(spark, "scored_holdout"))
+    report = [(name, weighted_f1_value(both, label=GRADE, prediction=name)) for name in models]
+    write_table(spark.createDataFrame(report, "model string, weighted_f1 double"), report_path or work_dir(spark, "rare_grade_report"))
+    trained = spark.createDataFrame(list(n_train.items()), f"{GRADE} int, n_train bigint")
+    recalls = both.groupBy(GRADE).agg(
+        F.count(F.lit(1)).alias("n_holdout"), *(F.avg((F.col(name) == F.col(GRADE)).cast("double")).alias(f"recall_{name}") for name in models)
+    )
+    return recalls.join(F.broadcast(trained), GRADE, "left").select(
+        GRADE, F.coalesce("n_train", F.lit(0)).cast("bigint").alias("n_train"), "n_holdout", "recall_plain", "recall_balanced"
+    )

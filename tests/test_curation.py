@@ -1,10 +1,12 @@
 import datetime as dt
 import os
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from cellar.functions.samples import FEATURES
 from cellar.plans import curation as cu
 from cellar.sources.tables import read_table
 from oracle import assert_matches
@@ -118,3 +120,38 @@ def test_merge_that_stopped_halfway_does_not_count(spark, sf0001, scratch):
     spark.read.parquet(f"{scratch}/rows/version=1").withColumn("quality", F.lit(0)).write.partitionBy("bucket").parquet(f"{scratch}/rows/version=2")
     assert as_rows(cu.merge_deliveries(spark, scratch, first)) == before
     assert as_rows(cu.merge_deliveries(spark, scratch, second)) == as_rows(cu.merge_deliveries(spark, f"{scratch}/whole", log))
+
+
+def first_reason(r, holdout):
+    """Why a sample cannot be trained on, written out."""
+    values = [r[f] for f in FEATURES]
+    if r.quality is None or any(v is None or v != v for v in values):
+        return "incomplete"
+    plausible = min(values) >= 0 and r.pH <= 14 and 0.9 <= r.density <= 1.1 and 0 < r.alcohol <= 25
+    if not plausible or r.free_sulfur_dioxide > r.total_sulfur_dioxide:
+        return "implausible"
+    return "in_holdout" if tuple(values) in holdout else None
+
+
+@pytest.mark.parametrize("tables", ["sf001", "odd"])
+def test_training_table(spark, request, scratch, tables):
+    tables = request.getfixturevalue(tables)
+    newest = {}
+    for r in read_table(spark, tables, "wine_samples").collect():
+        if r.sample_id not in newest or newest[r.sample_id].loaded_at < r.loaded_at:
+            newest[r.sample_id] = r
+    holdout = {tuple(r[f] for f in FEATURES) for r in read_table(spark, tables, "holdout_samples").collect()}
+    reasons = {i: first_reason(r, holdout) for i, r in newest.items()}
+    same = defaultdict(list)
+    for i, r in newest.items():
+        if reasons[i] is None:
+            same[tuple(r[f] for f in FEATURES)].append(r)
+    expected = {}
+    for values, rows in same.items():
+        grades = Counter(r.quality for r in rows)
+        label = max(grades, key=lambda g: (grades[g], -g))
+        expected[min(r.sample_id for r in rows)] = (*values, label, len(rows), grades[label])
+    found = cu.build_training_table(spark, tables, report_path=f"{scratch}/report").collect()
+    assert {r.sample_id: tuple(r)[1:] for r in found} == expected and len(found) == len(expected)
+    left_out = {r.reason: r.n_samples for r in spark.read.parquet(f"{scratch}/report").collect()}
+    assert left_out == Counter(reason for reason in reasons.values() if reason)

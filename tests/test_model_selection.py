@@ -102,3 +102,15 @@ def test_halving_keeps_the_best(spark, sf001):
         assert n_fit / n_train == pytest.approx(ms.ROUNDS[number - 1], abs=0.02)
         if number > 1:
             assert {(r.max_depth, r.n_trees) for r in tried} == {(r.max_depth, r.n_trees) for r in rows if r.round == number - 1 and r.kept}
+
+
+def test_rare_grades_gain_from_equal_weights(spark, sf001, scratch):
+    rows = {r.quality: r for r in ms.rare_grade_classifier(spark, sf001, f"{scratch}/report").collect()}
+    count = Counter(r.quality for r in spark.read.parquet(f"{sf001}/holdout_samples.parquet").collect())
+    trained = Counter(int(r.label) for r in graded_samples(spark, sf001).select("label").collect())
+    assert {g: (r.n_holdout, r.n_train) for g, r in rows.items()} == {g: (n, trained[g]) for g, n in count.items()}
+    assert sum(r.recall_balanced for r in rows.values()) > sum(r.recall_plain for r in rows.values())
+    commonest = max(trained, key=trained.get)
+    assert rows[commonest].recall_balanced < rows[commonest].recall_plain
+    f1 = {r.model: r.weighted_f1 for r in spark.read.parquet(f"{scratch}/report").collect()}
+    assert f1["plain"] > f1["balanced"] > 0
