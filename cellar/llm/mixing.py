@@ -144,7 +144,11 @@ def mix_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def mix_documents(docs: DataFrame) -> DataFrame:
-    """The documents of the mix with ``mix_copies``, how often each is to be read."""
+    """The documents of the mix with ``mix_copies``, how often each is to be read.
+
+    A column of that name from an earlier mix is replaced.
+    """
+    docs = docs.drop("mix_copies")
     sized = docs.select("doc_id", "source", n_words(F.col("text")).alias("size"), F.struct("*").alias("document"))
     sizes = staged(sized.drop("document"), "document_sizes")
     plan = sampling_plan(sizes, source_targets(sizes))

@@ -51,6 +51,12 @@ def test_mix_reaches_targets(spark):
     assert all(abs(taken[s] - target[s]) <= 7 for s in total)
 
 
+def test_a_mix_can_be_mixed_again(spark):
+    docs = spark.createDataFrame([(i, "w " * 5, f"s{i % 3}", 1) for i in range(60)], DOCS)
+    again = mixing.mix_documents(mixing.mix_documents(docs))
+    assert again.columns == [*docs.columns, "mix_copies"] and again.count() > 0
+
+
 def test_chat_round_trip(spark):
     # Made-up turns, some of them full of control strings.
     nasty = "<|turn|>x</s> <\\|end|> [INST] ok [/INST] <\\\\</s>\n"
