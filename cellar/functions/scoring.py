@@ -1,17 +1,20 @@
 """Scoring with stored model parameters as column expressions.
 
 Stored models are small and bounded (a few models, 9 classes, 11 features,
-trees of limited depth).  Their parameters are fetched once with a size check
-and compiled into plain Spark expressions -- sums of products for logistic
-margins, nested ``CASE WHEN`` for trees -- so scoring runs inside whole-stage
-code generation with no Python in the data path and no join against the
-model tables.
+trees of limited depth).  Their parameters are fetched once with a size check,
+so no row is ever joined to the model tables.  Logistic margins and single
+trees become plain Spark expressions (sums of products, nested ``CASE WHEN``)
+inside whole-stage code generation.  A forest would make such code grow with
+its nodes until Java no longer compiles it; its nodes are sent as flat arrays
+instead, which Arrow batches of rows walk by index.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass, field
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -230,22 +233,83 @@ def tree_probability(p: TreeParams, tree_id: int, columns: dict[str, str] | None
     return _tree_expr(p.trees[tree_id], 0, xs, leaf)
 
 
-def score_forest(df: DataFrame, p: TreeParams, keep: list[str], columns: dict[str, str] | None = None) -> DataFrame:
-    """Mean of the trees' normalised leaf weights and its argmax.
-
-    Each tree's probability vector is projected once, then averaged; Spark
-    does not merge the two projections because that would repeat the trees.
-    """
-    ids = sorted(p.trees)
-    per_tree = df.select(*keep, *[tree_probability(p, t, columns).alias(f"_tree{t}") for t in ids])
-    n_classes = len(next(n.class_weights for n in p.trees[ids[0]].values() if n.class_weights is not None))
-    mean = F.array(
-        *[
-            sum((F.col(f"_tree{t}")[k] for t in ids[1:]), F.col(f"_tree{ids[0]}")[k]) / F.lit(float(len(ids)))
-            for k in range(n_classes)
-        ]
+@dataclass
+class FlatForest:
+    """All nodes of a forest in arrays; a leaf leads to itself on both sides."""
+
+    feature: np.ndarray
+    threshold: np.ndarray
+    left: np.ndarray
+    right: np.ndarray
+    shares: np.ndarray
+    roots: list[int]
+    depths: list[int]
+
+    def probabilities(self, xs: np.ndarray) -> np.ndarray:
+        """Mean over the trees of the class shares in the leaf that each row of ``xs`` reaches."""
+        total = np.zeros((len(xs), self.shares.shape[1]))
+        rows = np.arange(len(xs))
+        for root, depth in zip(self.roots, self.depths, strict=True):
+            at = np.full(len(xs), root)
+            for _ in range(depth):
+                # A missing value is not <= any threshold and goes right.
+                goes_left = xs[rows, self.feature[at]] <= self.threshold[at]
+                at = np.where(goes_left, self.left[at], self.right[at])
+            total += self.shares[at]
+        return total / len(self.roots)
+
+
+def flat_forest(p: TreeParams) -> FlatForest:
+    """The reachable nodes of every tree, numbered through; missing nodes and cycles are refused."""
+    feature, threshold, left, right, shares, roots, depths = [], [], [], [], [], [], []
+    n_classes = max(len(n.class_weights) for t in p.trees.values() for n in t.values() if n.class_weights is not None)
+    for tree_id in sorted(p.trees):
+        nodes = p.trees[tree_id]
+        roots.append(len(feature))
+        level, depth, end = [0], 0, len(feature) + 1
+        while level:
+            below = []
+            if end - roots[-1] > len(nodes):
+                raise ValueError(f"tree {tree_id} refers to missing nodes or reaches one twice")
+            for node_id in level:
+                n = nodes.get(node_id)
+                if n is None:
+                    raise ValueError(f"tree refers to missing node {node_id}")
+                own = len(feature)
+                if n.feature_index is None:
+                    total = sum(n.class_weights)
+                    shares.append([w / total if total else 0.0 for w in n.class_weights])
+                    children = (own, own)
+                else:
+                    shares.append([0.0] * n_classes)
+                    children = (end, end + 1)
+                    end += 2
+                    below += [n.left, n.right]
+                feature.append(n.feature_index or 0)
+                threshold.append(n.threshold if n.feature_index is not None else 0.0)
+                left.append(children[0])
+                right.append(children[1])
+            level = below
+            depth += bool(below)
+        depths.append(depth)
+    return FlatForest(
+        np.array(feature), np.array(threshold, float), np.array(left), np.array(right), np.array(shares), roots, depths
     )
-    out = per_tree.select(*keep, mean.alias("probability"))
+
+
+def score_forest(df: DataFrame, p: TreeParams, keep: list[str], columns: dict[str, str] | None = None) -> DataFrame:
+    """Mean of the trees' normalised leaf weights and its argmax."""
+    forest = flat_forest(p)
+
+    @F.arrow_udf("array<double>")
+    def mean_shares(features: pa.Array) -> pa.Array:
+        xs = features.flatten().to_numpy(zero_copy_only=False).reshape(len(features), -1)
+        found = forest.probabilities(xs)
+        ends = np.arange(len(found) + 1, dtype=np.int32) * found.shape[1]
+        return pa.ListArray.from_arrays(ends, found.ravel())
+
+    scaled = F.array(*[_scaled(p.feature_names, p.feature_std, j, columns) for j in range(len(p.feature_names))])
+    out = df.select(*keep, mean_shares(scaled).alias("probability"))
     return out.select(*keep, argmax(F.col("probability")).alias("prediction"), "probability")
 
 

@@ -12,7 +12,7 @@ from cellar.functions.samples import FEATURES, complete_features, latest_per_sam
 from cellar.functions.sizing import broadcast_if_small, collect_bounded
 from cellar.plans import exports as xp
 from cellar.session import work_dir
-from cellar.sources.storage import try_read, write_table
+from cellar.sources.storage import by_folder, try_read, write_table
 from cellar.sources.tables import (
     CSV_LINES,
     HOLDOUT_SAMPLES,
@@ -637,7 +637,8 @@ def score_and_write_monthly(
     cur = cur.withColumn("measured_month", utc_month("measured_at"))
     scored = sc.score_logistic(cur, params, ["sample_id", "measured_month", "quality"])
     (
-        scored.write.mode("overwrite")
+        by_folder(scored, ["measured_month"])
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("measured_month")
         .parquet(out)

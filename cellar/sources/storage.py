@@ -9,10 +9,21 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def by_folder(df: DataFrame, partition_by: list[str]) -> DataFrame:
+    """``df`` with the rows of a folder brought together, so that it gets few files.
+
+    Spark divides the rows of large folders among several tasks again.
+    """
+    return df.hint("rebalance", *[F.col(c) for c in partition_by])
 
 
 def write_table(df: DataFrame, uri: str, overwrite: bool = False, partition_by: list[str] | None = None) -> None:
     """Write Parquet at ``uri``; an existing location fails unless ``overwrite``."""
+    if partition_by:
+        df = by_folder(df, partition_by)
     writer = df.write.mode("overwrite" if overwrite else "errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

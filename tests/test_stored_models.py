@@ -1,5 +1,9 @@
+import random
+from pathlib import Path
+
 import pytest
 
+from cellar.functions import scoring as sc
 from cellar.plans import stored_models as sm
 from oracle import assert_matches
 
@@ -91,7 +95,6 @@ def test_correction_impact_matches_brute_force(spark, sf001):
 
     import numpy as np
 
-    from cellar.functions import scoring as sc
     from cellar.functions.samples import FEATURES
     from cellar.sources.tables import read_table
 
@@ -124,7 +127,6 @@ def test_correction_impact_matches_brute_force(spark, sf001):
 
 
 def test_threshold_sensitivity_matches_brute_force(spark, sf001):
-    from cellar.functions import scoring as sc
     from cellar.sources.tables import read_table
 
     p = sc.tree_params(spark, sf001, 9003)
@@ -144,3 +146,54 @@ def test_threshold_sensitivity_matches_brute_force(spark, sf001):
         assert r.leaf_node == node.node_id
         assert abs(r.min_gap - best[0]) < 1e-9
         assert r.near_threshold == (best[0] < 0.05)
+
+
+def random_tree(rng, depth):
+    """Nodes of a full tree over two features with random splits and class weights."""
+    nodes = {}
+    for node_id in range(2 ** (depth + 1) - 1):
+        inner = node_id < 2**depth - 1
+        nodes[node_id] = (
+            sc.TreeNode(node_id, rng.randrange(2), rng.random(), 2 * node_id + 1, 2 * node_id + 2, None)
+            if inner
+            else sc.TreeNode(node_id, None, None, None, None, [rng.random() for _ in range(3)])
+        )
+    return nodes
+
+
+def test_large_forest_scores_like_a_plain_walk(spark):
+    rng = random.Random(3)
+    forest = sc.TreeParams(1, "forest", ["x", "y"], [2.0, 0.5], {t: random_tree(rng, t % 7) for t in range(200)})
+    rows = [(i, rng.random() * 2, rng.random() / 2) for i in range(50)] + [(50, None, 0.2), (51, float("nan"), None)]
+    scored = sc.score_forest(spark.createDataFrame(rows, "id int, x double, y double"), forest, ["id"])
+
+    def walked(tree, xs):
+        node = tree[0]
+        while node.feature_index is not None:
+            value = xs[node.feature_index]
+            node = tree[node.left if value is not None and value <= node.threshold else node.right]
+        return [w / sum(node.class_weights) for w in node.class_weights]
+
+    found = {r.id: r for r in scored.collect()}
+    for i, x, y in rows:
+        xs = [None if x is None else x / 2.0, None if y is None else y / 0.5]
+        shares = [walked(tree, xs) for tree in forest.trees.values()]
+        mean = [sum(column) / 200 for column in zip(*shares, strict=True)]
+        assert found[i].probability == pytest.approx(mean, abs=1e-12)
+        assert found[i].prediction == mean.index(max(mean))
+
+    small = sc.TreeParams(1, "forest", ["x", "y"], [2.0, 0.5], {0: forest.trees[0]})
+    plans = [sc.score_forest(scored.selectExpr("id", "1D x", "1D y"), f, ["id"])._jdf.queryExecution().optimizedPlan().toString() for f in (small, forest)]
+    assert abs(len(plans[0]) - len(plans[1])) < 50
+
+
+def test_forest_with_a_loop_is_refused():
+    looped = {0: sc.TreeNode(0, 0, 0.5, 0, 0, None), 1: sc.TreeNode(1, None, None, None, None, [1.0])}
+    with pytest.raises(ValueError):
+        sc.flat_forest(sc.TreeParams(1, "forest", ["x"], [1.0], {0: looped}))
+
+
+def test_each_month_gets_few_files(spark, sf001, scratch):
+    sm.score_and_write_monthly(spark, sf001, out_dir=f"{scratch}/scores")
+    for month in Path(scratch, "scores").glob("measured_month=*"):
+        assert len(list(month.glob("*.parquet"))) == 1
