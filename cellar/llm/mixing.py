@@ -4,7 +4,8 @@ A source's share of the mix fixes how many copies each of its documents is
 expected to give.  The whole part of that number is allocated for certain; the
 fractional part is sampled: documents are ranked by their random odds divided
 by their inclusion odds and taken in that order until the source has its
-words.  Ranks are first summed in bins, so only the one bin of each source in
+words.  All documents of a source have equal odds unless the caller prefers
+some of them.  Ranks are first summed in bins, so only the one bin of each source in
 which the sample ends is ever sorted.
 """
 
@@ -33,6 +34,12 @@ def random_odds(doc_id: Column, seed: int) -> Column:
     return u / (1 - u)
 
 
+def relative_odds(odds: Column) -> Column:
+    """Inclusion odds relative to the source's others, within 1e-9 to 1e9; 1 for NULL and NaN."""
+    known = F.coalesce(F.nanvl(odds.cast("double"), F.lit(1.0)), F.lit(1.0))
+    return F.greatest(F.least(known, F.lit(1e9)), F.lit(1e-9))
+
+
 def source_targets(
     sizes: DataFrame,
     weights: tuple[float, ...] = SOURCE_WEIGHTS,
@@ -106,9 +113,15 @@ def sampling_plan(sizes: DataFrame, targets: DataFrame, seed: int = 0) -> DataFr
 
 
 def ranked_documents(docs: DataFrame, plan: DataFrame, seed: int) -> DataFrame:
-    """``docs`` with their source's plan, Pareto rank and the bin of that rank."""
+    """``docs`` with their source's plan, Pareto rank and the bin of that rank.
+
+    A column ``odds`` of ``docs`` prefers some documents of a source to others:
+    one with twice the odds is sampled with twice the inclusion odds.
+    """
     plan = plan.withColumnRenamed("source", "_plan_source")
     inclusion_odds = F.col("inclusion") / (1 - F.col("inclusion"))
+    if "odds" in docs.columns:
+        inclusion_odds = inclusion_odds * relative_odds(F.col("odds"))
     return (
         docs.join(plan, docs.source.eqNullSafe(plan._plan_source))
         .drop("_plan_source")
@@ -143,13 +156,18 @@ def mix_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def mix_documents(docs: DataFrame) -> DataFrame:
+def mix_documents(docs: DataFrame, odds: Column | None = None) -> DataFrame:
     """The documents of the mix with ``mix_copies``, how often each is to be read.
 
-    A column of that name from an earlier mix is replaced.
+    ``odds`` are the documents' inclusion odds relative to others of their
+    source, equal by default.  A column ``mix_copies`` from an earlier mix is
+    replaced.
     """
+    odds = F.lit(1.0) if odds is None else odds
     docs = docs.drop("mix_copies")
-    sized = docs.select("doc_id", "source", n_words(F.col("text")).alias("size"), F.struct("*").alias("document"))
+    sized = docs.select(
+        "doc_id", "source", n_words(F.col("text")).alias("size"), odds.alias("odds"), F.struct("*").alias("document")
+    )
     sizes = staged(sized.drop("document"), "document_sizes")
     plan = sampling_plan(sizes, source_targets(sizes))
     chosen = mixed(sized, plan).where(F.col("mix_copies") > 0)

@@ -10,10 +10,12 @@ buckets, and every link is verified on the whole texts.
 
 Large buckets never produce all their pairs.  First, every member is compared
 with one leader of its bucket, which joins nearly all true groups.  Buckets that
-still hold several groups are then cut into bounded blocks.  Every pair of
-blocks is compared by signature, and the texts of members with a likely partner
-in another group are compared inside the same task, which returns only links
-that join groups.  So every likely pair is settled, but none is written out.
+still hold several groups are then cut into bounded blocks, the largest group
+apart from the rest: its members only need to meet the rest, so a huge group
+with a few strays costs little more than its own size.  Such blocks are
+compared by signature, and the texts of members with a likely partner in
+another group are compared inside the same task, which returns only links that
+join groups.  So every likely pair is settled, but none is written out.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellar.llm.staging import staged
@@ -189,27 +191,53 @@ def joining_links(block: pa.Table) -> pa.Table:
     return pa.table({"a": pa.array(left, pa.int64()), "b": pa.array(right, pa.int64())})
 
 
+def n_blocks(n: Column, n_words: Column) -> Column:
+    return F.greatest(F.ceil(n / BLOCK), F.ceil(n_words / BLOCK_WORDS)).cast("int")
+
+
+def block_pairs(placed: DataFrame) -> DataFrame:
+    """Members of buckets with several groups, once for each block that they meet.
+
+    ``placed`` has bucket, band, doc_id, own_words and label.  Blocks hold either
+    members of the bucket's largest group or others, and two blocks of the
+    largest group never meet.  Pair (i, j) of blocks holds i as side 0 and j as
+    side 1.
+    """
+    groups = placed.groupBy("bucket", "label").agg(F.count(F.lit(1)).alias("n"), F.sum("own_words").alias("n_words"))
+    split = (
+        groups.groupBy("bucket")
+        .agg(F.max(F.struct("n", "label", "n_words")).alias("main"), F.sum("n").alias("n"), F.sum("n_words").alias("n_words"))
+        .where(F.col("n") > F.col("main.n"))
+        .select(
+            "bucket",
+            F.col("main.label").alias("main"),
+            n_blocks(F.col("main.n"), F.col("main.n_words")).alias("main_blocks"),
+            n_blocks(F.col("n") - F.col("main.n"), F.col("n_words") - F.col("main.n_words")).alias("rest_blocks"),
+        )
+    )
+    in_main, draw = F.col("label") == F.col("main"), F.xxhash64("doc_id")
+    block = F.when(in_main, F.col("rest_blocks") + F.pmod(draw, "main_blocks")).otherwise(F.pmod(draw, "rest_blocks"))
+    met = F.col("rest_blocks") + F.when(in_main, F.lit(0)).otherwise(F.col("main_blocks"))
+    return (
+        placed.join(split, "bucket")
+        .select("bucket", "band", "doc_id", "label", block.cast("int").alias("block"), F.explode(F.sequence(F.lit(0), met - 1)).alias("other"))
+        .select(
+            "bucket",
+            "band",
+            F.least("block", "other").alias("i"),
+            F.greatest("block", "other").alias("j"),
+            (F.col("block") > F.col("other")).cast("int").alias("side"),
+            "doc_id",
+            "label",
+        )
+    )
+
+
 def links_across_groups(buckets: DataFrame, labels: DataFrame, signed: DataFrame, texts: DataFrame) -> DataFrame:
     """Links (a, b) that join different groups, from all likely pairs in buckets of three or more."""
     placed = buckets.where("n > 2").join(labels, "doc_id", "left").withColumn("label", F.coalesce("label", "doc_id"))
-    placed = staged(placed.select("bucket", "band", "n", "n_words", "doc_id", "label"), "placed_members")
-    mixed_buckets = (
-        placed.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low <> high")
-    )
-    blocks = F.greatest(F.ceil(F.col("n") / BLOCK), F.ceil(F.col("n_words") / BLOCK_WORDS)).cast("int")
-    block = F.pmod(F.xxhash64("doc_id"), blocks).cast("int")
-    members = placed.join(mixed_buckets, "bucket", "left_semi").join(signed, "doc_id").withColumn("block", block)
-    # A member meets every block of its bucket: pair (i, j) of blocks holds i as side 0 and j as side 1.
-    spread = members.withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1))).select(
-        "bucket",
-        "band",
-        F.least("block", "other").alias("i"),
-        F.greatest("block", "other").alias("j"),
-        (F.col("block") > F.col("other")).cast("int").alias("side"),
-        "doc_id",
-        "label",
-        "signature",
-    )
+    placed = staged(placed.select("bucket", "band", "own_words", "doc_id", "label"), "placed_members")
+    spread = block_pairs(placed).join(signed, "doc_id").select("bucket", "band", "i", "j", "side", "doc_id", "label", "signature")
     pair = ["bucket", "band", "i", "j"]
     likely = staged(spread.groupBy(pair).applyInArrow(with_likely_partner, spread.schema), "likely_members")
     compared = likely.join(texts, "doc_id").withColumn("words", word_hashes(F.col("text"))).drop("text")
@@ -240,10 +268,10 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     banded = staged(representatives.select("doc_id", "n_words", F.posexplode(bands).alias("band", "bucket")), "bands")
     leaders = (
         banded.groupBy("bucket", "band")
-        .agg(F.min("doc_id").alias("leader"), F.count(F.lit(1)).alias("n"), F.sum("n_words").alias("n_words"))
+        .agg(F.min("doc_id").alias("leader"), F.count(F.lit(1)).alias("n"))
         .where("n > 1")
     )
-    buckets = staged(banded.drop("n_words").join(leaders, ["bucket", "band"]), "buckets")
+    buckets = staged(banded.withColumnRenamed("n_words", "own_words").join(leaders, ["bucket", "band"]), "buckets")
     to_leader = buckets.where("doc_id <> leader").select(F.col("leader").alias("a"), F.col("doc_id").alias("b")).distinct()
     to_leader = staged(to_leader, "leader_pairs")
     # Merged by sorting at every size: the ids grow with the corpus and must not be broadcast.

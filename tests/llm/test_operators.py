@@ -2,13 +2,14 @@
 
 import gzip
 import hashlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from cellar.llm import chat, decontamination, line_dedup, mixing, near_duplicates, neighbours, resampling, url_rules, warc, wrappers
+from cellar.llm.words import STEP
 
 DOCS = "doc_id long, text string, source string, rank int"
 LONG = "A line that is long enough to count"
@@ -266,3 +267,49 @@ def test_blocks_join_what_leaders_left_apart(spark, monkeypatch):
         rows.append((copy, " ".join(text), "a", 1))
     found = {r.group_id for r in near_duplicates.near_duplicate_groups(spark.createDataFrame(rows, DOCS)).collect()}
     assert found == {0}
+
+
+def test_a_huge_group_with_strays_is_hardly_copied(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK", 10)
+    rows = [(7, 0, i, 5, 0) for i in range(200)] + [(7, 0, 1000 + i, 5, 1000 + i) for i in range(3)] + [(8, 1, i, 5, 0) for i in range(50)]
+    placed = spark.createDataFrame(rows, "bucket long, band int, doc_id long, own_words int, label long")
+    spread = near_duplicates.block_pairs(placed).collect()
+    # Members of the group meet one block of strays; strays meet 20 blocks and their own.
+    assert len(spread) == 200 + 3 * 21
+    met = defaultdict(set)
+    for r in spread:
+        met[r.i, r.j].add(r.doc_id)
+    pairs = {(a, b) for ids in met.values() for a in ids for b in ids}
+    assert all((a, 1000 + k) in pairs for a in [*range(200), 1000, 1001, 1002] for k in range(3))
+
+
+def test_inclusion_follows_the_odds_of_documents(spark):
+    rows = [(i, "word", "a", i % 2) for i in range(6000)]
+    sizes = spark.createDataFrame(rows, DOCS).selectExpr("doc_id", "source", "1L AS size", "IF(rank = 1, 4D, 1D) AS odds")
+    plan = mixing.sampling_plan(sizes, mixing.source_targets(sizes, mix_share=0.5))
+    taken = [0, 0]
+    for r in mixing.mixed(sizes, plan).collect():
+        taken[r.doc_id % 2] += r.mix_copies
+    # Odds of 1/2 and 2 give shares of 1/3 and 2/3, half of all documents together.
+    assert abs(sum(taken) - 3000) <= 1
+    assert abs(taken[0] / 3000 - 1 / 3) < 0.04 and abs(taken[1] / 3000 - 2 / 3) < 0.04
+
+
+def test_resampling_models_match_plain_counts(spark):
+    texts = [(" ".join(words(i, 30)), i % 3 == 0) for i in range(40)] + [("", True), ("alone", False)]
+    docs = spark.createDataFrame(texts, "text string, target boolean")
+    docs = docs.select(resampling.word_hashes(docs.text).alias("words"), "target")
+    every, target = [Counter(), Counter()], [Counter(), Counter()]
+    for r in docs.collect():
+        own = [w % 2**64 for w in r.words]
+        pairs = [(a * int(STEP) + b) % 2**64 for a, b in zip(own, own[1:])] or own
+        for k, grams in enumerate((own, pairs)):
+            found = Counter(g % resampling.BUCKETS[k] for g in grams)
+            every[k] += found
+            target[k] += found if r.target else Counter()
+    for k, ratios in enumerate(resampling.log_ratios(docs)):
+        n = resampling.BUCKETS[k]
+        totals = [sum(c[k].values()) + n * resampling.PSEUDO_COUNT for c in (target, every)]
+        for bucket in every[k]:
+            shares = [(c[k][bucket] + resampling.PSEUDO_COUNT) / total for c, total in zip((target, every), totals, strict=True)]
+            assert abs(ratios[bucket] - np.log(shares[0] / shares[1])) < 1e-4
