@@ -5,16 +5,14 @@ trees of limited depth).  Their parameters are fetched once with a size check,
 so no row is ever joined to the model tables.  Logistic margins and single
 trees become plain Spark expressions (sums of products, nested ``CASE WHEN``)
 inside whole-stage code generation.  A forest would make such code grow with
-its nodes until Java no longer compiles it; its nodes are sent as flat arrays
-instead, which Arrow batches of rows walk by index.
+its nodes until Java no longer compiles it; its nodes are constant arrays
+instead, which built-in functions walk by index.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -235,33 +233,20 @@ def tree_probability(p: TreeParams, tree_id: int, columns: dict[str, str] | None
 
 @dataclass
 class FlatForest:
-    """All nodes of a forest in arrays; a leaf leads to itself on both sides."""
+    """All nodes of a forest in lists; a leaf leads to itself on both sides."""
 
-    feature: np.ndarray
-    threshold: np.ndarray
-    left: np.ndarray
-    right: np.ndarray
-    shares: np.ndarray
+    feature: list[int]
+    threshold: list[float]
+    left: list[int]
+    right: list[int]
+    shares: list[list[float]]
     roots: list[int]
-    depths: list[int]
-
-    def probabilities(self, xs: np.ndarray) -> np.ndarray:
-        """Mean over the trees of the class shares in the leaf that each row of ``xs`` reaches."""
-        total = np.zeros((len(xs), self.shares.shape[1]))
-        rows = np.arange(len(xs))
-        for root, depth in zip(self.roots, self.depths, strict=True):
-            at = np.full(len(xs), root)
-            for _ in range(depth):
-                # A missing value is not <= any threshold and goes right.
-                goes_left = xs[rows, self.feature[at]] <= self.threshold[at]
-                at = np.where(goes_left, self.left[at], self.right[at])
-            total += self.shares[at]
-        return total / len(self.roots)
+    depth: int
 
 
 def flat_forest(p: TreeParams) -> FlatForest:
     """The reachable nodes of every tree, numbered through; missing nodes and cycles are refused."""
-    feature, threshold, left, right, shares, roots, depths = [], [], [], [], [], [], []
+    feature, threshold, left, right, shares, roots, depths = ([] for _ in range(7))
     n_classes = max(len(n.class_weights) for t in p.trees.values() for n in t.values() if n.class_weights is not None)
     for tree_id in sorted(p.trees):
         nodes = p.trees[tree_id]
@@ -292,24 +277,39 @@ def flat_forest(p: TreeParams) -> FlatForest:
             level = below
             depth += bool(below)
         depths.append(depth)
-    return FlatForest(
-        np.array(feature), np.array(threshold, float), np.array(left), np.array(right), np.array(shares), roots, depths
-    )
+    return FlatForest(feature, threshold, left, right, shares, roots, max(depths))
+
+
+def constants(values: list, kind: str) -> Column:
+    """An array of numbers that Spark reads once, when it optimises the query."""
+    return F.split(F.lit(",".join(map(repr, values))), ",").cast(f"array<{kind}>")
 
 
 def score_forest(df: DataFrame, p: TreeParams, keep: list[str], columns: dict[str, str] | None = None) -> DataFrame:
     """Mean of the trees' normalised leaf weights and its argmax."""
     forest = flat_forest(p)
+    feature, left, right = (constants(v, "int") for v in (forest.feature, forest.left, forest.right))
+    threshold = constants(forest.threshold, "double")
+    scaled = F.array(*[_scaled(p.feature_names, p.feature_std, j, columns) for j in range(len(p.feature_names))])
 
-    @F.arrow_udf("array<double>")
-    def mean_shares(features: pa.Array) -> pa.Array:
-        xs = features.flatten().to_numpy(zero_copy_only=False).reshape(len(features), -1)
-        found = forest.probabilities(xs)
-        ends = np.arange(len(found) + 1, dtype=np.int32) * found.shape[1]
-        return pa.ListArray.from_arrays(ends, found.ravel())
+    def leaf(xs: Column, root: Column) -> Column:
+        def step(at: Column, _: Column) -> Column:
+            # A missing value is not <= any threshold and goes right.
+            goes_left = F.get(xs, F.get(feature, at)) <= F.get(threshold, at)
+            return F.when(goes_left, F.get(left, at)).otherwise(F.get(right, at))
 
-    scaled = F.array(*[_scaled(p.feature_names, p.feature_std, j, columns) for j in range(len(p.feature_names))])
-    out = df.select(*keep, mean_shares(scaled).alias("probability"))
+        return F.aggregate(F.array_repeat(F.lit(0), forest.depth), root, step)
+
+    # The outer transform over one element computes the scaled values once a row.
+    leaves = F.transform(F.array(scaled), lambda xs: F.transform(constants(forest.roots, "int"), lambda root: leaf(xs, root)))[0]
+    reached = df.select(*keep, leaves.alias("_leaves"))
+
+    def mean(shares: list[float]) -> Column:
+        of_class = constants(shares, "double")
+        total = F.aggregate("_leaves", F.lit(0.0), lambda acc, at: acc + F.get(of_class, at))
+        return total / F.lit(float(len(forest.roots)))
+
+    out = reached.select(*keep, F.array(*[mean(list(shares)) for shares in zip(*forest.shares, strict=True)]).alias("probability"))
     return out.select(*keep, argmax(F.col("probability")).alias("prediction"), "probability")
 
 

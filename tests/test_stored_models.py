@@ -183,8 +183,9 @@ def test_large_forest_scores_like_a_plain_walk(spark):
         assert found[i].prediction == mean.index(max(mean))
 
     small = sc.TreeParams(1, "forest", ["x", "y"], [2.0, 0.5], {0: forest.trees[0]})
-    plans = [sc.score_forest(scored.selectExpr("id", "1D x", "1D y"), f, ["id"])._jdf.queryExecution().optimizedPlan().toString() for f in (small, forest)]
-    assert abs(len(plans[0]) - len(plans[1])) < 50
+    one_row = spark.range(1).selectExpr("id", "1D x", "1D y")
+    plans = [sc.score_forest(one_row, f, ["id"])._jdf.queryExecution().analyzed().toString() for f in (small, forest)]
+    assert plans[0].count("CASE WHEN") == plans[1].count("CASE WHEN")
 
 
 def test_forest_with_a_loop_is_refused():
