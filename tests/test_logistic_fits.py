@@ -12,7 +12,7 @@ from cellar.functions.scoring import fitted_logistic
 from cellar.operators import models as mdl
 from cellar.operators.features import feature_pipeline
 from cellar.operators.logistic_fits import Penalty, fit_logistic_models
-from cellar.plans import training
+from cellar.plans import csv_models, sample_versions, training
 
 
 @pytest.fixture(scope="module")
@@ -69,4 +69,5 @@ def test_a_grade_missing_from_a_part_is_never_predicted(spark, tables):
 def test_param_grid_fits_only_the_best_candidate_on_its_own(spark, tables, single_fits):
     found = training.param_grid(spark, tables).collect()
     assert len(found) == 6 and sum(r["is_best"] for r in found) == 1
+    assert found[0]["avg_f1"] == found[1]["avg_f1"] and not found[1]["is_best"]
     assert len(single_fits) == 1
