@@ -71,3 +71,9 @@ def test_param_grid_fits_only_the_best_candidate_on_its_own(spark, tables, singl
     assert len(found) == 6 and sum(r["is_best"] for r in found) == 1
     assert found[0]["avg_f1"] == found[1]["avg_f1"] and not found[1]["is_best"]
     assert len(single_fits) == 1
+
+
+def test_fold_recall_fits_no_fold_on_its_own(spark, tables, single_fits):
+    found = training.fold_recall_by_grade(spark, tables).collect()
+    assert sum(r["support"] for r in found) == 1500 and {r["fold"] for r in found} == set(range(10))
+    assert not single_fits
