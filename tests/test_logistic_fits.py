@@ -77,3 +77,11 @@ def test_fold_recall_fits_no_fold_on_its_own(spark, tables, single_fits):
     found = training.fold_recall_by_grade(spark, tables).collect()
     assert sum(r["support"] for r in found) == 1500 and {r["fold"] for r in found} == set(range(10))
     assert not single_fits
+
+
+def test_training_from_files_fits_only_the_final_model_on_its_own(spark, tables, scratch, single_fits):
+    rows = spark.read.parquet(f"{tables}/wine_samples.parquet").select(*FEATURES, "quality")
+    rows.write.option("header", True).option("sep", ";").csv(f"{scratch}/samples")
+    (found,) = csv_models.train_and_score_csv_files(spark, f"{scratch}/samples", f"{scratch}/samples").collect()
+    assert found["n_rows"] == found["n_validation"] == 1500
+    assert len(single_fits) == 1
