@@ -85,3 +85,9 @@ def test_training_from_files_fits_only_the_final_model_on_its_own(spark, tables,
     (found,) = csv_models.train_and_score_csv_files(spark, f"{scratch}/samples", f"{scratch}/samples").collect()
     assert found["n_rows"] == found["n_validation"] == 1500
     assert len(single_fits) == 1
+
+
+def test_cross_validate_fits_no_fold_on_its_own(spark, tables, single_fits):
+    found = training.cross_validate(spark, tables).collect()
+    assert sum(r["n_eval"] for r in found) == 1500 and all(0.5 < r["f1"] < 1 for r in found)
+    assert not single_fits
