@@ -91,3 +91,10 @@ def test_cross_validate_fits_no_fold_on_its_own(spark, tables, single_fits):
     found = training.cross_validate(spark, tables).collect()
     assert sum(r["n_eval"] for r in found) == 1500 and all(0.5 < r["f1"] < 1 for r in found)
     assert not single_fits
+
+
+def test_backtest_fits_no_quarter_on_its_own(spark, tables, single_fits):
+    found = sample_versions.backtest_by_quarter(spark, tables).collect()
+    assert len(found) == 7 and found[0]["n_train"] + sum(r["n_test"] for r in found) == 1500
+    assert all(r["test_f1"] > r["majority_f1"] for r in found)
+    assert not single_fits
