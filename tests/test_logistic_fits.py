@@ -98,3 +98,9 @@ def test_backtest_fits_no_quarter_on_its_own(spark, tables, single_fits):
     assert len(found) == 7 and found[0]["n_train"] + sum(r["n_test"] for r in found) == 1500
     assert all(r["test_f1"] > r["majority_f1"] for r in found)
     assert not single_fits
+
+
+def test_train_and_evaluate_fits_only_the_final_model_on_its_own(spark, tables, single_fits):
+    (found,) = training.train_and_evaluate(spark, tables).collect()
+    assert found["n_train"] + found["n_test"] == 1500 and abs(found["cv_f1"] - found["test_f1"]) < 0.1
+    assert len(single_fits) == 1
