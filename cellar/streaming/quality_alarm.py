@@ -21,6 +21,8 @@ from cellar.streaming.jobs import read_stream, run_available
 BASE_DAYS = 90
 TOLERATED = 0.05
 ALARM_ABOVE = 30
+# Files per micro-batch.  Rows are shuffled into them: merging partitions instead would run the whole aggregation in one task.
+FILES = 4
 
 DAY = ["model_id", "day"]
 
@@ -75,11 +77,11 @@ def watch_models(stream: DataFrame, target: str, checkpoint: str) -> None:
         days = changed
         if (before := latest_days(spark, target, batch_id)) is not None:
             days = before.join(changed, DAY, "left_anti").unionByName(changed)
-        days.coalesce(1).write.mode("overwrite").parquet(f"{target}/days/batch_id={batch_id}")
+        days.repartition(FILES, "model_id").write.mode("overwrite").parquet(f"{target}/days/batch_id={batch_id}")
         scores = drop_scores(spark.read.parquet(f"{target}/days/batch_id={batch_id}"))
         reported = try_read(spark, f"{target}/alarms")
         reported = scores.limit(0) if reported is None else reported.where(F.col("batch_id") < batch_id)
-        new_alarms(scores, reported).coalesce(1).write.mode("overwrite").parquet(f"{target}/alarms/batch_id={batch_id}")
+        new_alarms(scores, reported).repartition(FILES, "model_id").write.mode("overwrite").parquet(f"{target}/alarms/batch_id={batch_id}")
 
     run_available(counts.writeStream.outputMode("update").foreachBatch(write), checkpoint)
 

@@ -62,3 +62,13 @@ def test_planted_drops_are_reported_once(spark, scratch):
     alarms = [(r.model_id, r.day) for r in spark.read.parquet(f"{scratch}/target/alarms").collect()]
     told = {(model, day.month if day.year == 2024 else 13) for model, day in alarms}
     assert len(alarms) == len(told) == 2 and {model for model, _ in told} == {1}
+
+
+def test_days_are_not_written_by_a_single_task(spark, scratch):
+    """Made-up scores of 40 models: their days are spread over several files."""
+    rows = [(k, k % 40, 5, 5.0, START + dt.timedelta(days=k // 40)) for k in range(400)]
+    stream = f"{scratch}/tables/scored_samples.parquet"
+    spark.createDataFrame(rows, SCHEMA).write.parquet(stream)
+    qa.model_quality_alarm(spark, f"{scratch}/tables", f"{scratch}/target", f"{scratch}/checkpoint")
+    days = spark.read.parquet(f"{scratch}/target/days")
+    assert days.count() == 400 and len(days.inputFiles()) > 1
