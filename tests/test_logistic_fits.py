@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cellar.functions.samples import FEATURES
 from cellar.functions.scoring import fitted_logistic
+from cellar.operators import logistic_fits
 from cellar.operators import models as mdl
 from cellar.operators.features import feature_pipeline
 from cellar.operators.logistic_fits import Penalty, fit_logistic_models
@@ -66,6 +67,19 @@ def test_a_grade_missing_from_a_part_is_never_predicted(spark, tables):
         fit_logistic_models(rows, list(FEATURES), "label", [F.col("label") > 7])
 
 
+def test_passes_read_few_cached_blocks(spark, tables, monkeypatch):
+    read, sums = [], logistic_fits._sums
+
+    def watched(blocks, *args):
+        read.append((blocks.storageLevel.useMemory, blocks.agg(F.count("*"), F.sum("n_rows")).first()))
+        return sums(blocks, *args)
+
+    monkeypatch.setattr(logistic_fits, "_sums", watched)
+    rows = training.graded_samples(spark, tables).coalesce(1).cache()
+    fit_logistic_models(rows, list(FEATURES), "label", [F.col("sample_id") % 2 == 0])
+    assert len(read) > 2 and set(read) == {(True, (2, 1500))}
+
+
 def test_param_grid_fits_only_the_best_candidate_on_its_own(spark, tables, single_fits):
     found = training.param_grid(spark, tables).collect()
     assert len(found) == 6 and sum(r["is_best"] for r in found) == 1
