@@ -118,3 +118,20 @@ def test_train_and_evaluate_fits_only_the_final_model_on_its_own(spark, tables,
     (found,) = training.train_and_evaluate(spark, tables).collect()
     assert found["n_train"] + found["n_test"] == 1500 and abs(found["cv_f1"] - found["test_f1"]) < 0.1
     assert len(single_fits) == 1
+
+
+def test_train_and_evaluate_reads_its_samples_once(spark, tables, monkeypatch):
+    seen, graded = spark.sparkContext.accumulator(0), training.graded_samples
+
+    def count(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    def counted(*args):
+        rows = graded(*args)
+        return rows.mapInArrow(count, rows.schema)
+
+    monkeypatch.setattr(training, "graded_samples", counted)
+    training.train_and_evaluate(spark, tables).collect()
+    assert seen.value == 1500
