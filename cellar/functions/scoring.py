streaming_score_samples: compute each class probability once a row

Symptom: Scoring a delivery with a stored logistic model took more CPU than all other steps of the stream together.
Evidence: The stage that scores 1.4 million deliveries took 34 s of task time (32 s of JVM CPU). Its softmax computed the largest margin and the sum anew for every class, and the generated code for the margins (8,273 bytes) was too long for Java to compile.
Fix: The largest margin and the sum are computed once a row, and missing measurements are tested once a row instead of in every product. Scores are the same to the last bit in a comparison over 1.4 million rows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1281 -> 502 s, shuffle 2.20 -> 1.29 GB, spill 0.00 -> 0.00 GB, read 12.70 -> 6.68 GB, longest task 16 -> 8 s, peak JVM execution memory of a task 369 -> 336 MB; at 6 GB of input CPU 5652 -> 1853 s, shuffle 13.13 -> 7.73 GB, spill 0.00 -> 0.88 GB, read 63.32 -> 39.87 GB, longest task 26 -> 15 s, peak JVM execution memory of a task 604 -> 503 MB; with hot keys, at 1 GB of input CPU 1337 -> 501 s, shuffle 2.19 -> 1.29 GB, spill 0.00 -> 0.00 GB, read 12.71 -> 6.68 GB, longest task 27 -> 7 s, peak JVM execution memory of a task 369 -> 336 MB.

@@ -12,6 +12,7 @@ instead, which built-in functions walk by index.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -137,23 +138,34 @@ def _scaled(names: list[str], std: list[float], j: int, columns: dict[str, str]
 
 
 def logistic_margins(p: LogisticParams, columns: dict[str, str] | None = None) -> Column:
-    """``array<double>`` of class margins: intercept + coefficients . (x / std)."""
-    xs = [_scaled(p.feature_names, p.feature_std, j, columns) for j in range(len(p.feature_names))]
+    """``array<double>`` of class margins: intercept + coefficients . (x / std).
+
+    A missing measurement makes every margin NULL.  That is tested once a row:
+    a test in each product makes the generated code too long for Java to compile.
+    """
+    scaled = [_scaled(p.feature_names, p.feature_std, j, columns) for j in range(len(p.feature_names))]
+    known = reduce(lambda a, b: a & b, [x.isNotNull() for x in scaled], F.lit(True))
+    null_if_missing = F.when(known, F.lit(-0.0))  # adding -0.0 changes no number
+    xs = [F.coalesce(x, F.lit(0.0)) for x in scaled]
     margins = []
     for k, b in enumerate(p.intercepts):
         m = F.lit(float(b))
         for j, w in enumerate(p.coefficients[k]):
             m = m + F.lit(float(w)) * xs[j]
-        margins.append(m)
+        margins.append(m + null_if_missing)
     return F.array(*margins)
 
 
 def softmax(margins: Column) -> Column:
-    """exp(m_k) / sum_i exp(m_i), computed shifted by the largest margin."""
-    top = F.array_max(margins)
-    exps = F.transform(margins, lambda m: F.exp(m - top))
+    """exp(m_k) / sum_i exp(m_i), computed shifted by the largest margin.
+
+    The largest margin and the sum are repeated in arrays, because Spark computes
+    what stands inside a lambda function anew for every class.
+    """
+    n = F.size(margins)
+    exps = F.zip_with(margins, F.array_repeat(F.array_max(margins), n), lambda m, top: F.exp(m - top))
     total = F.aggregate(exps, F.lit(0.0), lambda acc, x: acc + x)
-    return F.transform(exps, lambda e: e / total)
+    return F.zip_with(exps, F.array_repeat(total, n), lambda e, whole: e / whole)
 
 
 def argmax(values: Column) -> Column:

@@ -1,9 +1,13 @@
+import math
 import random
+import re
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from cellar.functions import scoring as sc
+from cellar.functions.samples import FEATURES, complete_features
 from cellar.plans import stored_models as sm
 from oracle import assert_matches
 
@@ -95,7 +99,7 @@ def test_correction_impact_matches_brute_force(spark, sf001):
 
     import numpy as np
 
-    from cellar.functions.samples import FEATURES
+    from cellar.functions.samples import FEATURES, complete_features
     from cellar.sources.tables import read_table
 
     per = sm.first_and_last_versions(read_table(spark, sf001, "wine_samples")).collect()
@@ -198,3 +202,49 @@ def test_each_month_gets_few_files(spark, sf001, scratch):
     sm.score_and_write_monthly(spark, sf001, out_dir=f"{scratch}/scores")
     for month in Path(scratch, "scores").glob("measured_month=*"):
         assert len(list(month.glob("*.parquet"))) == 1
+
+
+def nine_grades():
+    """A made-up logistic model of 9 grades; its last measurement never varied."""
+    rng = random.Random(5)
+    numbers = [[rng.uniform(-1, 1) for _ in FEATURES] for _ in range(9)]
+    return sc.LogisticParams(1, FEATURES, [*(rng.uniform(0.1, 9) for _ in FEATURES[1:]), 0.0], [rng.uniform(-1, 1) for _ in range(9)], numbers)
+
+
+def test_logistic_scores_equal_plain_sums(spark):
+    params, rng = nine_grades(), random.Random(6)
+    rows = [[i, *(rng.uniform(0, 50) for _ in FEATURES)] for i in range(40)]
+    rows += [[40, None, *rows[0][2:]], [41, *rows[0][1:-1], None], [42, math.nan, *rows[0][2:]], [43, *[0.0] * 11], rows[0]]
+    df = spark.createDataFrame(rows, "id long, " + ", ".join(f"{c} double" for c in FEATURES))
+    found = sc.score_logistic(df, params, ["id"]).collect()
+    assert sorted(r.id for r in found) == sorted(r[0] for r in rows)
+    values = {r[0]: r[1:] for r in rows}
+    for r in found:
+        if None in values[r.id]:
+            assert r.prediction is None and r.probability == [None] * 9
+            continue
+        xs = [x / s if s else 0.0 for x, s in zip(values[r.id], params.feature_std, strict=True)]
+        margins = []
+        for b, weights in zip(params.intercepts, params.coefficients, strict=True):
+            for w, x in zip(weights, xs, strict=True):
+                b += w * x
+            margins.append(b)
+        if math.isnan(margins[0]):
+            assert r.prediction == 0 and all(map(math.isnan, r.probability))
+            continue
+        exps = [math.exp(m - max(margins)) for m in margins]
+        assert r.prediction == margins.index(max(margins))
+        assert r.probability == pytest.approx([e / sum(exps) for e in exps], rel=1e-14)
+
+
+def test_logistic_margins_are_compiled(spark, sf001, capsys):
+    samples = complete_features(spark.read.parquet(f"{sf001}/wine_samples.parquet"))
+    samples.select("sample_id", sc.logistic_margins(nine_grades())).explain("codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000  # Java leaves longer methods uncompiled
+
+
+def test_probabilities_need_one_exponential_per_class(spark):
+    plan = spark.range(1).select(sc.softmax(F.array(F.rand(1), F.rand(2))))._jdf.queryExecution().analyzed().toString()
+    bodies = re.findall(r"lambdafunction\((.*?), lambda ", plan)
+    assert bodies and not any("rand" in body for body in bodies)
