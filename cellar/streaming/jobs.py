streaming_score_samples: read and shuffle only the columns that scoring needs

Symptom: Finding new deliveries moved every column of the samples, texts included, through scan, sort and shuffle, though scoring uses 13 of them.
Evidence: A micro-batch comes with all columns of its stream, because Spark has planned it before the job sees it. Removing repeated deliveries shuffled 197 MB and had to sort, since texts rule out hash aggregation.
Fix: The columns are chosen on the stream, before it is cut into batches.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1281 -> 502 s, shuffle 2.20 -> 1.29 GB, spill 0.00 -> 0.00 GB, read 12.70 -> 6.68 GB, longest task 16 -> 8 s, peak JVM execution memory of a task 369 -> 336 MB; at 6 GB of input CPU 5652 -> 1853 s, shuffle 13.13 -> 7.73 GB, spill 0.00 -> 0.88 GB, read 63.32 -> 39.87 GB, longest task 26 -> 15 s, peak JVM execution memory of a task 604 -> 503 MB; with hot keys, at 1 GB of input CPU 1337 -> 501 s, shuffle 2.19 -> 1.29 GB, spill 0.00 -> 0.00 GB, read 12.71 -> 6.68 GB, longest task 27 -> 7 s, peak JVM execution memory of a task 369 -> 336 MB.

@@ -122,7 +122,13 @@ def incremental_sample_ingest(
 
 
 def score_deliveries(stream: DataFrame, params: sc.LogisticParams, target: str, checkpoint: str) -> None:
-    """Score each distinct complete delivery; count those left unscored per batch."""
+    """Score each distinct complete delivery; count those left unscored per batch.
+
+    Columns are chosen before the stream is cut into batches: a batch comes with
+    all columns of its stream, used or not.
+    """
+    used = {*DELIVERY_KEY, *FEATURES, *params.feature_names}
+    stream = stream.select(*[c for c in stream.columns if c in used])
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = new_deliveries(batch, batch_id, f"{target}/seen").persist()

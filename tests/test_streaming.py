@@ -20,6 +20,18 @@ def test_score_samples(spark, sf001, scratch):
     assert st.unscored_count(spark, f"{scratch}/t") > 0
 
 
+def test_scoring_reads_only_what_it_needs(spark, sf0001, scratch, monkeypatch):
+    read, new_deliveries = [], st.new_deliveries
+
+    def noted(batch, *args):
+        read.append(set(batch.columns))
+        return new_deliveries(batch, *args)
+
+    monkeypatch.setattr(st, "new_deliveries", noted)
+    st.streaming_score_samples(spark, sf0001, target=f"{scratch}/t", checkpoint=f"{scratch}/c")
+    assert read and all(columns == {*st.DELIVERY_KEY, *st.FEATURES} for columns in read)
+
+
 def test_missing_profile_matches_batch(spark, sf001):
     assert_matches(st.streaming_missing_profile(spark, sf001), sf001, sp.MISSING_PROFILE_SQL)
 
