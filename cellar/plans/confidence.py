grade_sets: stop computing probabilities again to test them for NULL

Symptom: Finding the limits of 9 grades from 75,000 validation rows took most of the query's CPU, far more than scoring 1.4 million deliveries should.
Evidence: One stage over these 75,000 rows took 45 s of task time. The plan tests the bin of each row for NULL before a join, and this test held the whole model several times over (a filter of 19,000 characters).
Fix: A row's bin is never NULL now, so Spark drops the test. Values that are missing still come first in their group.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1038 -> 301 s, shuffle 0.84 -> 0.84 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 71 -> 7 s, peak JVM execution memory of a task 204 -> 204 MB; at 6 GB of input CPU 5018 -> 711 s, shuffle 5.07 -> 5.07 GB, spill 0.00 -> 0.00 GB, read 2.21 -> 2.21 GB, longest task 287 -> 13 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 1024 -> 305 s, shuffle 0.84 -> 0.84 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 67 -> 7 s, peak JVM execution memory of a task 204 -> 204 MB.

@@ -141,7 +141,8 @@ def smallest_values(df: DataFrame, group: str, value: str, wanted: Column) -> Da
     that holds the wanted place is sorted.  Returns ``group``, ``n`` and
     ``limit``; groups whose wanted place is 0 have a NULL ``limit``.
     """
-    binned = df.select(group, value, F.floor(F.col(value) * BINS).alias("bin"))
+    # A bin is never NULL. Otherwise Spark tests for NULL before the join, by computing each value several times more.
+    binned = df.select(group, value, F.coalesce(F.floor(F.col(value) * BINS), F.lit(-1)).alias("bin"))
     counts = binned.groupBy(group, "bin").agg(F.count(F.lit(1)).alias("n_bin"))
     everything = Window.partitionBy(group)
     before = F.sum("n_bin").over(everything.orderBy("bin")) - F.col("n_bin")

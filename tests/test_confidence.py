@@ -109,6 +109,23 @@ def test_grade_sets_match_sorted_lists(spark, sf001, rate):
     assert found and found == {i: [c for c in sorted(limits) if p[c] >= limits[c]] for i, p in scored.items()}
 
 
+def test_smallest_values_keep_missing_ones_first(spark):
+    rows = [(1, v) for v in (None, None, 0.5, 0.25, 1.0, 0.25)] + [(2, 0.75), (2, 0.5), (None, 0.5)]
+    df = spark.createDataFrame(rows, "kind int, v double")
+    for place, limits in ((0, (None, None)), (1, (None, 0.5)), (2, (None, 0.75)), (3, (0.25, None)), (5, (0.5, None)), (6, (1.0, None))):
+        found = {r.kind: (r.n, r.limit) for r in cf.smallest_values(df, "kind", "v", F.lit(place)).collect()}
+        assert found == {1: (6, limits[0]), 2: (2, limits[1]), None: (1, None)}
+
+
+def test_grade_limits_score_each_reading_once(spark, sf001):
+    (params,) = sc.logistic_params(spark, sf001, [9002])
+    holdout = spark.read.parquet(f"{sf001}/holdout_samples.parquet")
+    own = sc.score_logistic(holdout, params, ["quality"]).select("quality", F.coalesce(F.get("probability", "quality"), F.lit(0.0)).alias("own"))
+    plan = cf.smallest_values(own, "quality", "own", F.lit(1))._jdf.queryExecution().optimizedPlan().toString()
+    filters = [line for line in plan.splitlines() if "Filter" in line]
+    assert filters and not any("EXP" in line for line in filters)
+
+
 def known_probability(nodes, x, known, node_id=0):
     """Class probabilities when only the features of ``known`` are known, and the weight below the node."""
     node = nodes[node_id]
