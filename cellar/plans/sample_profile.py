feature_correlation: correlate one column at a time with the later ones

Symptom: Correlating 12 columns took about ten times the CPU of reading and sorting the samples.
Evidence: The stage that aggregates 1.4 million deliveries took 30 s of task time. All 66 correlations stood in one aggregation, whose generated code was too long for Java to compile.
Fix: Samples are grouped by column, and each group correlates its column with the later ones, so that the code is short. The correlations still come from Spark's corr.
Effect: at 1 GB of input CPU 603 -> 277 s, shuffle 0.84 -> 0.84 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 39 -> 11 s, peak JVM execution memory of a task 202 -> 201 MB; at 6 GB of input CPU 2507 -> 890 s, shuffle 5.01 -> 5.01 GB, spill 0.00 -> 0.00 GB, read 2.03 -> 2.03 GB, longest task 33 -> 11 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 617 -> 242 s, shuffle 0.84 -> 0.84 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 42 -> 10 s, peak JVM execution memory of a task 202 -> 201 MB.

@@ -316,28 +316,32 @@ FEATURE_SUMMARY_BY_GRADE_SQL = (
 
 
 def feature_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Pearson correlation of every pair of measurements and the grade."""
+    """Pearson correlation of every pair of measurements and the grade.
+
+    Samples are grouped by column, and each group correlates its column with
+    all later ones.  A single aggregation of all 66 pairs would make the
+    generated code too long for Java to compile.
+    """
     cur = current_samples(spark, tables_dir)
     cols = [*FEATURES, GRADE]
-    kept = cur.where(all_present(cur, cols)).select(*[F.col(c).cast("double").alias(c) for c in cols])
-    pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i + 1 :]]
-    aggs = [F.count(F.lit(1)).alias("_n")]
-    for k, (a, b) in enumerate(pairs):
-        aggs.append(F.corr(a, b).alias(f"r{k}"))
-    sds = [F.stddev_samp(c).alias(f"sd_{c}") for c in cols]
-    wide = kept.agg(*aggs, *sds)
-    entries = []
-    for k, (a, b) in enumerate(pairs):
-        constant = (F.coalesce(F.col(f"sd_{a}"), F.lit(0.0)) == 0) | (F.coalesce(F.col(f"sd_{b}"), F.lit(0.0)) == 0)
-        entries.append(
-            F.struct(
-                F.lit(a).alias("column_a"),
-                F.lit(b).alias("column_b"),
-                F.col("_n").alias("n_rows"),
-                F.when(~constant & ~F.isnan(F.col(f"r{k}")), F.col(f"r{k}")).alias("correlation"),
-            )
-        )
-    return _stack(wide, entries)
+    kept = cur.where(all_present(cur, cols)).select(F.array(*[F.col(c).cast("double") for c in cols]).alias("row"))
+    each = kept.select("row", F.posexplode("row").alias("i", "value"))
+    later = [F.corr("value", F.when(F.col("i") < j, F.get("row", F.lit(j)))).alias(f"r{j}") for j in range(1, len(cols))]
+    by_column = each.groupBy("i").agg(F.count(F.lit(1)).alias("n"), F.stddev_samp("value").alias("sd"), *later)
+    # One row with the results of all columns, also when no sample is complete.
+    results = F.collect_list(F.struct("i", F.struct("n", "sd", F.array(*[f"r{j}" for j in range(1, len(cols))]).alias("r"))))
+    wide = by_column.agg(F.map_from_entries(results).alias("found"))
+    pairs = [(i, j) for i in range(len(cols)) for j in range(i + 1, len(cols))]
+    entries = [
+        F.struct(F.lit(cols[i]).alias("column_a"), F.lit(cols[j]).alias("column_b"), F.lit(i).alias("i"), F.lit(j).alias("j"), "found")
+        for i, j in pairs
+    ]
+    a, b = F.col("found")[F.col("i")], F.col("found")[F.col("j")]
+    r = F.get(a["r"], F.col("j") - 1)
+    constant = (F.coalesce(a["sd"], F.lit(0.0)) == 0) | (F.coalesce(b["sd"], F.lit(0.0)) == 0)
+    return _stack(wide, entries).select(
+        "column_a", "column_b", F.coalesce(a["n"], F.lit(0)).alias("n_rows"), F.when(~constant & ~F.isnan(r), r).alias("correlation")
+    )
 
 
 def _corr_sql() -> str:

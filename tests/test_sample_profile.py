@@ -1,5 +1,10 @@
+import datetime as dt
+import re
+
+import numpy as np
 import pytest
 
+from cellar.functions.samples import FEATURES
 from cellar.plans import sample_profile as sp
 from oracle import assert_matches
 
@@ -59,3 +64,34 @@ def test_holdout_overlap_found(spark, sf001, scratch):
     assert n >= copied.count()
     rows = sp.holdout_training_overlap(spark, tables).collect()
     assert any(r.n_same_grade > 0 for r in rows) and any(r.n_other_grade > 0 for r in rows)
+
+
+@pytest.mark.parametrize("n", [0, 1, 30])
+def test_correlation_of_few_and_no_samples(spark, scratch, n):
+    values = np.random.default_rng(3).normal(10, 1, (n, 12))
+    values[:, 11] = np.arange(n) % 5 + 3
+    loaded = dt.datetime(2025, 1, 1)
+    rows = [(i, loaded, *map(float, v[:11]), int(v[11])) for i, v in enumerate(values)]
+    rows += [(100, loaded, None, *[1.0] * 10, 5), (101, loaded, float("nan"), *[1.0] * 10, 5), (102, loaded, *[1.0] * 11, None)]
+    schema = "sample_id long, loaded_at timestamp, " + ", ".join(f"{c} double" for c in FEATURES) + ", quality int"
+    spark.createDataFrame(rows + rows[:1], schema).write.parquet(f"{scratch}/wine_samples.parquet")
+    cols = [*FEATURES, "quality"]
+    found = {(r.column_a, r.column_b): r for r in sp.feature_correlation(spark, scratch).collect()}
+    assert list(found) == [(a, b) for i, a in enumerate(cols) for b in cols[i + 1 :]]
+    for (a, b), r in found.items():
+        i, j = cols.index(a), cols.index(b)
+        assert r.n_rows == n
+        if n < 2:
+            assert r.correlation is None
+        else:
+            assert r.correlation == pytest.approx(np.corrcoef(values[:, i], values[:, j])[0, 1], rel=1e-9)
+
+
+def test_correlation_is_compiled(spark, sf001, capsys):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # else the code is not known before the query runs
+    try:
+        sp.feature_correlation(spark, sf001).select("correlation").explain("codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(-?\d+)", capsys.readouterr().out)]
+    assert sizes and 0 < min(sizes) and max(sizes) < 8000  # Java leaves longer methods uncompiled
